@@ -40,3 +40,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Arrow UDFs defined here are pickled by reference, so executors must be able
+    to import ``vigil``.  When it is not installed there, a zip of the package
+    is written under the scratch root and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "pyfiles").replace("file:", "", 1)
+    archive = shutil.make_archive(os.path.join(target, "vigil"), "zip", os.path.dirname(pkg_dir), "vigil")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
