@@ -95,9 +95,9 @@ def pearson(x: str | Column, y: str | Column) -> tuple[Column, Column]:
     sxy = F.regr_sxy(yy, xx)
     sxx = F.regr_sxx(yy, xx)
     syy = F.regr_syy(yy, xx)
-    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    # Clamp rounding overshoot so abs(r) <= 1 holds exactly.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Clamp rounding overshoot so abs(r) <= 1 holds exactly (least/greatest skip nulls,
+    # so the clamp sits inside the defined branch).
+    r = F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
     return r, F.regr_count(yy, xx)
 
 

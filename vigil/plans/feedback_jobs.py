@@ -94,3 +94,258 @@ def active_model(spark: SparkSession, root: str) -> DataFrame:
 
 def next_version(spark: SparkSession, root: str) -> DataFrame:
     return rg.next_versions(spark, read_table(spark, root, "model_registry"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what several of these jobs return, used by the test suite as an oracle.
+
+_LABELS = """
+lab AS (
+    SELECT use_case, uid, min(outcome) AS label FROM feature_rows
+    WHERE (use_case = 'multiclass' AND outcome IS NOT NULL) OR (use_case <> 'multiclass' AND outcome IN (0, 1))
+    GROUP BY use_case, uid
+),
+pairs AS (
+    SELECT p.use_case, l.label, p.outcome AS prediction FROM predictions p JOIN lab l ON p.use_case = l.use_case AND p.uid = l.uid
+)"""
+
+BINARY_METRICS_SQL = "WITH" + _LABELS + """,
+c AS (
+    SELECT use_case, count(*) AS n,
+           sum(CASE WHEN label = prediction THEN 1 ELSE 0 END) AS ok,
+           sum(CASE WHEN label = 1 AND prediction = 1 THEN 1 ELSE 0 END) AS tp,
+           sum(CASE WHEN label <> 1 AND prediction = 1 THEN 1 ELSE 0 END) AS fp,
+           sum(CASE WHEN label = 1 AND prediction <> 1 THEN 1 ELSE 0 END) AS fn
+    FROM pairs WHERE use_case IN ('intrusion', 'malware', 'phishing') GROUP BY use_case
+)
+SELECT use_case, n, ok::DOUBLE / n AS accuracy,
+       coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS precision,
+       coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
+FROM c
+"""
+
+_PER_CLASS = _LABELS + """,
+classes AS (SELECT use_case, label AS cls FROM pairs UNION SELECT use_case, prediction FROM pairs),
+pc AS (
+    SELECT k.use_case, k.cls,
+           count(*) FILTER (WHERE p.label = k.cls) AS support,
+           count(*) FILTER (WHERE p.prediction = k.cls) AS predicted,
+           count(*) FILTER (WHERE p.label = k.cls AND p.prediction = k.cls) AS tp
+    FROM classes k JOIN pairs p ON p.use_case = k.use_case GROUP BY k.use_case, k.cls
+),
+scores AS (
+    SELECT *, coalesce(tp::DOUBLE / nullif(predicted, 0), 0) AS precision, coalesce(tp::DOUBLE / nullif(support, 0), 0) AS recall,
+           coalesce(2.0 * tp / nullif(support + predicted, 0), 0) AS f1
+    FROM pc
+)"""
+
+MACRO_METRICS_SQL = "WITH" + _PER_CLASS + """
+SELECT (SELECT count(*) FROM pairs WHERE use_case = 'multiclass') AS n,
+       (SELECT avg(CASE WHEN label = prediction THEN 1.0 ELSE 0 END) FROM pairs WHERE use_case = 'multiclass') AS accuracy,
+       avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1
+FROM scores WHERE use_case = 'multiclass'
+"""
+
+WEIGHTED_F1_SQL = "WITH" + _PER_CLASS + """
+SELECT use_case, sum(support) AS n, sum(f1 * support) / sum(support) AS weighted_f1 FROM scores GROUP BY use_case
+"""
+
+CLASSIFICATION_REPORT_SQL = "WITH" + _PER_CLASS + """
+SELECT use_case, cls::VARCHAR AS row_name, precision, recall, f1, support FROM scores
+UNION ALL
+SELECT use_case, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM scores GROUP BY use_case
+UNION ALL
+SELECT use_case, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM scores GROUP BY use_case
+UNION ALL
+SELECT use_case, 'accuracy', avg(CASE WHEN label = prediction THEN 1.0 ELSE 0 END), avg(CASE WHEN label = prediction THEN 1.0 ELSE 0 END),
+       avg(CASE WHEN label = prediction THEN 1.0 ELSE 0 END), count(*) FROM pairs GROUP BY use_case
+"""
+
+CONFUSION_MATRIX_SQL = "WITH" + _LABELS + """,
+base AS (
+    SELECT 'intrusion' AS use_case, range AS cls FROM range(2) UNION ALL SELECT 'malware', range FROM range(2)
+    UNION ALL SELECT 'phishing', range FROM range(2) UNION ALL SELECT 'multiclass', range FROM range(10)
+),
+active AS (SELECT DISTINCT use_case FROM pairs),
+classes AS (
+    SELECT b.use_case, b.cls FROM base b JOIN active a USING (use_case)
+    UNION SELECT use_case, label FROM pairs UNION SELECT use_case, prediction FROM pairs
+)
+SELECT a.use_case, a.cls::INT AS label, b.cls::INT AS prediction,
+       (SELECT count(*) FROM pairs p WHERE p.use_case = a.use_case AND p.label = a.cls AND p.prediction = b.cls) AS n
+FROM classes a JOIN classes b ON a.use_case = b.use_case
+"""
+
+_LATEST_ANY = """
+v AS (
+    SELECT use_case, uid, arg_max(lower(trim(verdict)), (reviewed_at, verdict_id)) AS verdict FROM verdicts GROUP BY use_case, uid
+)"""
+
+ONLINE_ACCURACY_SQL = "WITH" + _LATEST_ANY + """
+SELECT p.use_case, p.model_name, p.model_version, count(*) AS judged, count(*) FILTER (WHERE v.verdict = 'correct') AS correct,
+       count(*) FILTER (WHERE v.verdict = 'correct')::DOUBLE / count(*) AS accuracy
+FROM predictions p JOIN v ON p.use_case = v.use_case AND p.uid = v.uid
+WHERE p.model_name IS NOT NULL AND v.verdict IN ('correct', 'incorrect')
+GROUP BY p.use_case, p.model_name, p.model_version
+"""
+
+REVIEW_TALLY_SQL = """
+SELECT use_case, count(*) AS total,
+       count(*) FILTER (WHERE lower(trim(verdict)) = 'correct') AS correct,
+       count(*) FILTER (WHERE lower(trim(verdict)) = 'incorrect') AS incorrect,
+       count(*) FILTER (WHERE verdict IS NULL OR lower(trim(verdict)) NOT IN ('correct', 'incorrect')) AS other
+FROM verdicts GROUP BY use_case
+"""
+
+FEEDBACK_COUNTS_SQL = "WITH" + _LABELS + """,
+c AS (SELECT use_case, count(*) AS reviewed, count(*) FILTER (WHERE label <> prediction) AS wrong FROM pairs WHERE use_case <> 'image' GROUP BY use_case)
+SELECT s.use_case, coalesce(c.reviewed, 0) AS reviewed, coalesce(c.wrong, 0) AS wrong
+FROM (SELECT DISTINCT use_case FROM feature_rows WHERE use_case <> 'image') s LEFT JOIN c USING (use_case)
+"""
+
+RETRAIN_ON_COUNT_SQL = """
+WITH cases AS (SELECT unnest(['intrusion', 'malware', 'phishing', 'multiclass']) AS use_case),
+p AS (SELECT use_case, count(*) AS predictions FROM predictions GROUP BY use_case),
+r AS (SELECT DISTINCT use_case FROM model_registry)
+SELECT c.use_case, coalesce(p.predictions, 0) AS predictions, r.use_case IS NOT NULL AS has_version,
+       (coalesce(p.predictions, 0) > 0 AND coalesce(p.predictions, 0) % 5 = 0) OR r.use_case IS NULL AS triggered
+FROM cases c LEFT JOIN p USING (use_case) LEFT JOIN r ON r.use_case = c.use_case
+"""
+
+RETRAIN_ON_FEEDBACK_SQL = "WITH" + _LABELS + """,
+cases AS (SELECT unnest(['intrusion', 'malware', 'phishing', 'multiclass']) AS use_case),
+c AS (SELECT use_case, count(*) AS reviewed, count(*) FILTER (WHERE label <> prediction) AS wrong FROM pairs GROUP BY use_case),
+r AS (SELECT DISTINCT use_case FROM model_registry),
+t AS (
+    SELECT k.use_case, coalesce(c.reviewed, 0) AS reviewed, coalesce(c.wrong, 0) AS wrong, r.use_case IS NOT NULL AS has_version
+    FROM cases k LEFT JOIN c USING (use_case) LEFT JOIN r ON r.use_case = k.use_case
+)
+SELECT *, reviewed >= 10 OR wrong > 2 OR NOT has_version AS triggered,
+       CASE WHEN reviewed >= 10 THEN 'reviewed' WHEN wrong > 2 THEN 'wrong' WHEN NOT has_version THEN 'no_version' END AS reason,
+       reviewed >= 10 OR wrong > 2 AS purge
+FROM t
+"""
+
+PURGE_CONSUMED_SQL = "WITH" + _LABELS + """
+SELECT p.uid, p.use_case, p.outcome, p.model_name, p.model_version, p.scored_at FROM predictions p
+WHERE NOT EXISTS (SELECT 1 FROM lab l WHERE l.use_case = p.use_case AND l.uid = p.uid)
+"""
+
+REVIEW_QUEUE_SQL = """
+WITH cand AS (
+    SELECT DISTINCT s.use_case, s.uid FROM feature_rows s
+    WHERE (s.use_case = 'multiclass' AND s.outcome IS NULL) OR (s.use_case <> 'multiclass' AND s.outcome = 2)
+),
+latest AS (
+    SELECT use_case, uid, arg_max(outcome, (scored_at, coalesce(model_version, -9223372036854775808), outcome)) AS prediction
+    FROM predictions GROUP BY use_case, uid
+),
+decided AS (SELECT DISTINCT use_case, uid FROM verdicts WHERE lower(trim(verdict)) IN ('correct', 'incorrect')),
+q AS (
+    SELECT c.use_case, c.uid, l.prediction FROM cand c JOIN latest l USING (use_case, uid)
+    WHERE NOT EXISTS (SELECT 1 FROM decided d WHERE d.use_case = c.use_case AND d.uid = c.uid)
+)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY use_case ORDER BY uid)::INT AS rank FROM q) WHERE rank <= 50
+"""
+
+APPLY_REVIEWS_SQL = """
+WITH v AS (
+    SELECT use_case, uid, arg_max(lower(trim(verdict)), (reviewed_at, verdict_id)) AS verdict,
+           arg_max(corrected_label, (reviewed_at, verdict_id)) AS corrected_label
+    FROM verdicts WHERE lower(trim(verdict)) IN ('correct', 'incorrect') AND use_case <> 'image' GROUP BY use_case, uid
+),
+latest AS (
+    SELECT use_case, uid, arg_max(outcome, (scored_at, coalesce(model_version, -9223372036854775808), outcome)) AS prediction
+    FROM predictions GROUP BY use_case, uid
+),
+r AS (
+    SELECT DISTINCT s.use_case, s.uid, s.outcome AS old_outcome,
+           CASE WHEN v.verdict = 'correct' THEN l.prediction WHEN s.use_case = 'multiclass' THEN v.corrected_label ELSE 1 - l.prediction END AS new_outcome
+    FROM feature_rows s JOIN v USING (use_case, uid) JOIN latest l USING (use_case, uid)
+)
+SELECT * FROM r WHERE new_outcome IS NOT NULL
+"""
+
+TABLE_COUNTS_SQL = """
+WITH p AS (SELECT use_case, count(*) AS predictions FROM predictions GROUP BY use_case),
+s AS (
+    SELECT use_case,
+           count(*) FILTER (WHERE (use_case = 'multiclass' AND outcome IS NOT NULL) OR (use_case <> 'multiclass' AND outcome IN (0, 1))) AS labelled,
+           count(*) FILTER (WHERE NOT ((use_case = 'multiclass' AND outcome IS NOT NULL) OR (use_case <> 'multiclass' AND coalesce(outcome IN (0, 1), false)))) AS unlabelled
+    FROM feature_rows GROUP BY use_case
+),
+r AS (SELECT use_case, count(DISTINCT version) AS versions FROM model_registry GROUP BY use_case),
+u AS (SELECT use_case FROM p UNION SELECT use_case FROM s UNION SELECT use_case FROM r)
+SELECT u.use_case, coalesce(predictions, 0) AS predictions, coalesce(labelled, 0) AS labelled, coalesce(unlabelled, 0) AS unlabelled,
+       coalesce(versions, 0) AS versions
+FROM u LEFT JOIN p USING (use_case) LEFT JOIN s USING (use_case) LEFT JOIN r USING (use_case)
+"""
+
+REGISTER_MODELS_SQL = """
+SELECT use_case, name, version,
+       arg_min(uri, (created_at, uri, coalesce(accuracy, -1e308))) AS uri,
+       arg_min(accuracy, (created_at, uri, coalesce(accuracy, -1e308))) AS accuracy,
+       arg_min(f1, (created_at, uri, coalesce(accuracy, -1e308))) AS f1,
+       arg_min(precision, (created_at, uri, coalesce(accuracy, -1e308))) AS precision,
+       arg_min(recall, (created_at, uri, coalesce(accuracy, -1e308))) AS recall,
+       arg_min(map50, (created_at, uri, coalesce(accuracy, -1e308))) AS map50,
+       arg_min(train_time, (created_at, uri, coalesce(accuracy, -1e308))) AS train_time,
+       arg_min(test_time, (created_at, uri, coalesce(accuracy, -1e308))) AS test_time,
+       min(created_at) AS created_at
+FROM model_registry GROUP BY use_case, name, version
+"""
+
+ACTIVE_MODEL_SQL = """
+SELECT use_case, name, version, uri FROM (
+    SELECT *, row_number() OVER (PARTITION BY use_case ORDER BY created_at DESC, name ASC, version DESC) AS rk
+    FROM model_registry WHERE in_use
+) WHERE rk = 1
+"""
+
+NEXT_VERSION_SQL = """
+WITH cases AS (SELECT unnest(['intrusion', 'malware', 'phishing', 'multiclass', 'image']) AS use_case)
+SELECT c.use_case, coalesce(max(r.version), 0) + 1 AS next_version, count(r.version) > 0 AS has_version
+FROM cases c LEFT JOIN model_registry r USING (use_case) GROUP BY c.use_case
+"""
+
+_RESOLVED = """
+res AS (
+    SELECT use_case, name, version,
+           arg_min(accuracy, (created_at, uri, coalesce(accuracy, -1e308))) AS accuracy,
+           arg_min(map50, (created_at, uri, coalesce(accuracy, -1e308))) AS map50,
+           min(created_at) AS created_at
+    FROM model_registry GROUP BY use_case, name, version
+),
+newest AS (SELECT use_case, arg_max(version, (created_at, version)) AS v FROM res GROUP BY use_case),
+best AS (
+    SELECT use_case, name, version, metric FROM (
+        SELECT r.use_case, r.name, r.version, r.accuracy AS metric,
+               row_number() OVER (PARTITION BY r.use_case ORDER BY r.accuracy DESC NULLS LAST, r.name) AS rk
+        FROM res r JOIN newest n ON r.use_case = n.use_case AND r.version = n.v WHERE r.use_case <> 'image'
+    ) WHERE rk = 1
+    UNION ALL
+    SELECT use_case, name, version, metric FROM (
+        SELECT use_case, name, version, map50 AS metric,
+               row_number() OVER (PARTITION BY use_case ORDER BY map50 DESC NULLS LAST, version DESC, name) AS rk
+        FROM res WHERE use_case = 'image'
+    ) WHERE rk = 1
+)"""
+
+BEST_MODEL_SQL = "WITH" + _RESOLVED + "\nSELECT * FROM best\n"
+
+PROMOTE_MODEL_SQL = "WITH" + _RESOLVED + """,
+gates AS (SELECT * FROM (VALUES ('phishing', 0.85), ('multiclass', 0.85), ('image', 0.15), ('intrusion', NULL), ('malware', NULL)) g(use_case, gate)),
+cur AS (
+    SELECT use_case, name, version FROM (
+        SELECT *, row_number() OVER (PARTITION BY use_case ORDER BY created_at DESC, name) AS rk FROM model_registry WHERE in_use
+    ) WHERE rk = 1
+),
+cases AS (SELECT DISTINCT use_case FROM model_registry)
+SELECT c.use_case,
+       CASE WHEN b.name IS NOT NULL AND (g.gate IS NULL OR b.metric >= g.gate) THEN b.name ELSE cur.name END AS name,
+       CASE WHEN b.name IS NOT NULL AND (g.gate IS NULL OR b.metric >= g.gate) THEN b.version ELSE cur.version END AS version,
+       coalesce(b.name IS NOT NULL AND (g.gate IS NULL OR b.metric >= g.gate), false) AS promoted
+FROM cases c LEFT JOIN gates g USING (use_case) LEFT JOIN best b USING (use_case) LEFT JOIN cur USING (use_case)
+"""

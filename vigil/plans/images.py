@@ -115,3 +115,70 @@ def image_review_queue(spark: SparkSession, root: str, n: int = 20) -> DataFrame
     rank = F.row_number().over(Window.orderBy("uid"))
     # rank <= n is a top-n: Spark keeps n rows per partition before the single final sort.
     return cands.withColumn("rank", rank).where(F.col("rank") <= n).select("uid", "outcome", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB) for the test suite's oracle comparisons.
+
+COLLECT_IMAGE_PAIRS_SQL = r"""
+WITH img AS (
+    SELECT path AS image_path, length AS image_length, regexp_replace(path, '\.(jpg|png)$', '.txt') AS label_path
+    FROM image_files WHERE path LIKE '%.jpg' OR path LIKE '%.png'
+),
+lab AS (SELECT path AS label_path FROM image_files WHERE path LIKE '%.txt')
+SELECT regexp_extract(image_path, '^(.*)/[^/]*$', 1) AS folder,
+       regexp_replace(regexp_extract(image_path, '([^/]*)$', 1), '\.(jpg|png)$', '') AS stem,
+       image_path, label_path, image_length
+FROM img JOIN lab USING (label_path)
+"""
+
+NORMALIZE_BOXES_SQL = """
+SELECT image,
+       CASE WHEN x1 IS NULL OR y1 IS NULL OR x2 IS NULL OR y2 IS NULL THEN 1 ELSE 0 END AS class,
+       CASE WHEN x1 IS NULL OR y1 IS NULL OR x2 IS NULL OR y2 IS NULL THEN 0.0 ELSE (x1 + x2) / 2 / image_width END AS x_center,
+       CASE WHEN x1 IS NULL OR y1 IS NULL OR x2 IS NULL OR y2 IS NULL THEN 0.0 ELSE (y1 + y2) / 2 / image_height END AS y_center,
+       CASE WHEN x1 IS NULL OR y1 IS NULL OR x2 IS NULL OR y2 IS NULL THEN 0.0 ELSE abs(x2 - x1) / image_width END AS width,
+       CASE WHEN x1 IS NULL OR y1 IS NULL OR x2 IS NULL OR y2 IS NULL THEN 0.0 ELSE abs(y2 - y1) / image_height END AS height
+FROM box_marks
+"""
+
+IMAGE_REVIEW_QUEUE_SQL = """
+WITH latest AS (
+    SELECT uid, arg_max(outcome, (scored_at, coalesce(model_version, -9223372036854775808), outcome)) AS outcome
+    FROM predictions WHERE use_case = 'image' GROUP BY uid
+),
+q AS (
+    SELECT * FROM latest l WHERE NOT EXISTS (
+        SELECT 1 FROM verdicts v WHERE v.use_case = 'image' AND v.uid = l.uid AND lower(trim(v.verdict)) IN ('correct', 'incorrect'))
+)
+SELECT * FROM (SELECT uid, outcome, row_number() OVER (ORDER BY uid)::INT AS rank FROM q) WHERE rank <= 20
+"""
+
+IMAGE_RETRAIN_TRIGGER_SQL = """
+WITH v AS (
+    SELECT uid, arg_max(lower(trim(verdict)), (reviewed_at, verdict_id)) AS verdict FROM verdicts
+    WHERE use_case = 'image' AND lower(trim(verdict)) IN ('correct', 'incorrect') GROUP BY uid
+),
+r AS (
+    SELECT p.outcome, CASE WHEN v.verdict = 'correct' THEN p.outcome WHEN v.verdict = 'incorrect' THEN 1 - p.outcome ELSE 2 END AS confirmed
+    FROM predictions p LEFT JOIN v USING (uid) WHERE p.use_case = 'image'
+),
+a AS (
+    SELECT count(*) FILTER (WHERE confirmed <> 2) AS reviewed, count(*) FILTER (WHERE confirmed <> 2 AND confirmed <> outcome) AS wrong,
+           (SELECT count(*) > 0 FROM model_registry WHERE use_case = 'image') AS has_version
+    FROM r
+)
+SELECT reviewed, wrong, has_version, reviewed >= 4 OR wrong > 2 OR NOT has_version AS triggered, reviewed >= 4 OR wrong > 2 AS purge FROM a
+"""
+
+DETECTIONS_TO_OUTCOME_SQL = r"""
+WITH act AS (
+    SELECT version FROM (
+        SELECT *, row_number() OVER (ORDER BY created_at DESC, name, version DESC) AS rk FROM model_registry WHERE in_use AND use_case = 'image'
+    ) WHERE rk = 1
+),
+up AS (SELECT regexp_extract(path, '([^/]+)\.jpg$', 1) AS uid FROM image_files WHERE regexp_matches(path, '(^|/)incoming/[^/]+\.jpg$'))
+SELECT u.uid,
+       CASE WHEN EXISTS (SELECT 1 FROM detections d, act WHERE d.image = u.uid AND d.model_version = act.version) THEN 1 ELSE 0 END::SMALLINT AS outcome,
+       2::SMALLINT AS confirmed, (SELECT version FROM act) AS model_version
+FROM up u
+"""

@@ -101,7 +101,7 @@ class Lifecycle:
         rows = labelled_store_rows(self.store, use_case)
         state = fit_state(rows, use_case, PRESETS[use_case])
         version = 0 if experiment else (version if version is not None else self.next_version(use_case))
-        where = "experiment" if experiment else "snapshots"
+        where = "experiment/snapshots" if experiment else "snapshots"
         state.save(self.spark, f"{self.root}/{'experiment/states' if experiment else 'states'}/{use_case}/version{version}")
         snap = prepared_frame(state, rows, seed, test_fraction).select(
             F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"), "uid", "label", "features", "split")

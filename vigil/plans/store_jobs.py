@@ -55,3 +55,24 @@ def labelled_training_rows(spark: SparkSession, root: str, use_case: str = "intr
 def unpack_store_features(spark: SparkSession, root: str, use_case: str = "intrusion") -> DataFrame:
     rows = read_table(spark, root, "feature_rows").where(F.col("use_case") == use_case)
     return unpack_features(rows, infer_schema(rows), keep=("uid", "outcome"))
+
+
+# Reference SQL (DuckDB) for the test suite's oracle comparisons.
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'feature_rows' AS table_name, 'duplicate_key' AS rule, use_case, uid, count(*) AS n FROM feature_rows GROUP BY use_case, uid HAVING count(*) > 1
+UNION ALL
+SELECT 'predictions', 'duplicate_key', use_case, uid, count(*) FROM predictions GROUP BY use_case, uid HAVING count(*) > 1
+UNION ALL
+SELECT 'feature_rows', 'label_domain', use_case, uid, count(*) FROM feature_rows
+WHERE CASE WHEN use_case = 'multiclass' THEN outcome IS NOT NULL AND outcome NOT BETWEEN 0 AND 9 ELSE outcome IS NULL OR outcome NOT IN (0, 1, 2) END
+GROUP BY use_case, uid
+UNION ALL
+SELECT 'predictions', 'missing_store_row', p.use_case, p.uid, count(*) FROM predictions p
+WHERE p.use_case <> 'image' AND NOT EXISTS (SELECT 1 FROM feature_rows s WHERE s.use_case = p.use_case AND s.uid = p.uid)
+GROUP BY p.use_case, p.uid
+UNION ALL
+SELECT 'predictions', 'prediction_domain', use_case, uid, count(*) FROM predictions
+WHERE CASE WHEN use_case = 'multiclass' THEN outcome NOT BETWEEN 0 AND 9 ELSE outcome NOT IN (0, 1) END
+GROUP BY use_case, uid
+"""

@@ -297,3 +297,37 @@ def experiment_cycle(spark: SparkSession, root: str, use_case: str = "intrusion"
     data = life.read_snapshot(snap, use_case, version)
     cands = life.train_candidates(use_case, state, data, version, save=False)
     return cands.select("name", "version", "accuracy", "precision", "recall", "f1", "train_time", "test_time")
+
+
+def retrain_cycle(spark: SparkSession, root: str, use_case: str = "multiclass", rule: str = "feedback", n: int = 10) -> DataFrame:
+    """One retraining cycle: apply reviews to store labels, check the trigger, and when it
+    fires prepare the next version, train, register, promote, then purge consumed feedback."""
+    from vigil.operators import feedback as fb
+    from vigil.operators.registry import active_models
+
+    life = _lifecycle(spark, root, f"cycle-{use_case}")
+    preds, verdicts = read_table(spark, root, "predictions"), read_table(spark, root, "verdicts")
+    changes = fb.apply_reviews(life.store.where(F.col("use_case") == use_case), preds, verdicts)
+    fb.upsert_labels(life.store, changes).write.mode("overwrite").parquet(f"{life.root}/store")
+    life.store = spark.read.parquet(f"{life.root}/store")
+    reg = life.registry_view()
+    if rule == "count":
+        trig = fb.retrain_on_count(spark, preds, reg, [use_case]).first()
+        triggered, reason, purge = bool(trig["triggered"]), ("count" if trig["triggered"] else None), False
+    else:
+        trig = fb.retrain_on_feedback(spark, life.store, preds, reg, n=n, use_cases=[use_case]).first()
+        triggered, reason, purge = bool(trig["triggered"]), trig["reason"], bool(trig["purge"])
+    schema = "use_case string, triggered boolean, reason string, version bigint, active_name string, active_version bigint, promoted boolean"
+    if not triggered:
+        return spark.createDataFrame([(use_case, False, reason, None, None, None, None)], schema)
+    state, version, snap = life.prepare_version(use_case)
+    cands = life.train_candidates(use_case, state, life.read_snapshot(snap, use_case, version), version)
+    life.register(use_case, cands)
+    _, _, promoted = life.promote(use_case)
+    if purge:
+        # Only after training succeeded: log the reviewed predictions as consumed.
+        consumed = fb.scored_pairs(preds.where(F.col("use_case") == use_case), life.store).select("use_case", "uid").distinct()
+        consumed.withColumn("purged_at", F.localtimestamp()).write.mode("append").parquet(f"{life.root}/purged")
+    act = active_models(life.registry_view()).where(F.col("use_case") == use_case).first()
+    return spark.createDataFrame(
+        [(use_case, True, reason, version, act["name"] if act else None, act["version"] if act else None, promoted)], schema)
