@@ -106,7 +106,7 @@ def make_candidate(name: str, ctx: FitContext) -> Pipeline:
     if name == "lrc":
         # C = 1 on the summed loss equals an L2 strength of 1/n on Spark's mean loss.
         est = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, maxIter=1000, regParam=1.0 / n,
-                                 elasticNetParam=0.0, standardization=False, tol=1e-6)
+                                 elasticNetParam=0.0, standardization=False, tol=1e-4)
     elif name == "rfc":
         est = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=100, impurity="gini",
                                      featureSubsetStrategy="sqrt", maxDepth=30, maxBins=64, seed=ctx.seed)
