@@ -99,12 +99,15 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str], transform=None) ->
                 r = float(m[i, j])
                 rows.append((cols[i], cols[j], i, j, None if r != r else max(-1.0, min(1.0, r))))
         return spark.createDataFrame(rows, empty)
-    pairs = F.array(*[
-        F.struct(F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b"), F.col(f"_c{i}").alias("x"), F.col(f"_c{j}").alias("y"))
-        for i in range(len(cols)) for j in range(i + 1, len(cols))
-    ])
+    # The pair list is one constant array; each row's values are looked up by
+    # index, so the generated code stays the same size however many pairs there are.
+    idx = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b")) for i in range(len(cols)) for j in range(i + 1, len(cols))])
+    values = F.array(*[F.col(f"_c{i}") for i in range(len(cols))])
+    cells = F.transform(idx, lambda p: F.struct(p["a"].alias("pos_a"), p["b"].alias("pos_b"),
+                                                F.element_at(F.col("_vals"), p["a"] + 1).alias("x"),
+                                                F.element_at(F.col("_vals"), p["b"] + 1).alias("y")))
     r, _ = pearson(F.col("x"), F.col("y"))
-    agg = vals.select(F.inline(pairs)).groupBy("pos_a", "pos_b").agg(r.alias("r"))
+    agg = vals.select(values.alias("_vals")).select(F.inline(cells)).groupBy("pos_a", "pos_b").agg(r.alias("r"))
     names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "pos int, name string")
     return (
         agg.join(F.broadcast(names.toDF("pos_a", "a")), "pos_a").join(F.broadcast(names.toDF("pos_b", "b")), "pos_b")
