@@ -166,3 +166,47 @@ def feature_variance(df: DataFrame, c: str = "features") -> float:
     """Variance of all entries of the prepared matrix (the RBF 'scale' heuristic)."""
     row = df.select(F.explode(F.transform(c, lambda v: F.coalesce(v, F.lit(0.0)))).alias("v")).agg(F.var_pop("v")).first()
     return float(row[0]) if row and row[0] else 1.0
+
+
+# One-versus-rest needs at least one positive row per class it trains, so its
+# labels are re-indexed to the classes present in the training rows (sorted, so
+# ties still go to the smaller code) and predictions are mapped back.
+
+def present_classes(train: DataFrame) -> list[int]:
+    """Distinct training labels; bounded by the number of classes, not by rows."""
+    return sorted(int(r[0]) for r in train.select(F.col(LABEL).cast("int")).distinct().collect())
+
+
+def _dense(df: DataFrame, classes: list[int]) -> DataFrame:
+    arr = F.array(*[F.lit(float(c)) for c in classes])
+    return df.withColumn(LABEL, (F.array_position(arr, F.col(LABEL)) - 1).cast("double"))
+
+
+def needs_dense_labels(name: str) -> bool:
+    return name == "sgd"
+
+
+def fit_candidate(name: str, ctx: FitContext, train: DataFrame) -> tuple[PipelineModel, list[int] | None, float]:
+    classes = present_classes(train) if needs_dense_labels(name) else None
+    data = _dense(train, classes) if classes is not None else train
+    model, seconds = fit_timed(make_candidate(name, ctx), data)
+    return model, classes, seconds
+
+
+def predict_with(model: PipelineModel, classes: list[int] | None, df: DataFrame, keep=("uid", "label")) -> DataFrame:
+    out = predict(model, df, keep=keep)
+    if classes is None:
+        return out
+    arr = F.array(*[F.lit(c) for c in classes])
+    return out.withColumn("prediction", F.element_at(arr, F.col("prediction") + 1).cast("int"))
+
+
+def save_candidate(spark, model: PipelineModel, classes: list[int] | None, uri: str) -> None:
+    save_model(model, uri)
+    if classes is not None:
+        spark.createDataFrame([(c,) for c in classes], "cls int").coalesce(1).write.mode("overwrite").parquet(f"{uri}-classes")
+
+
+def load_candidate(spark, uri: str, dense: bool) -> tuple[PipelineModel, list[int] | None]:
+    classes = sorted(r[0] for r in spark.read.parquet(f"{uri}-classes").collect()) if dense else None
+    return load_model(uri), classes

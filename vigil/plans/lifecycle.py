@@ -148,12 +148,12 @@ class Lifecycle:
                 metrics = self._metrics(uc, pred)
                 test_time = max(time.perf_counter() - t1, 1e-6)
             else:
-                model, train_time = md.fit_timed(md.make_candidate(name, ctx), train)
+                model, classes, train_time = md.fit_candidate(name, ctx, train)
                 if save:
-                    md.save_model(model, uri)
-                    model = md.load_model(uri)
+                    md.save_candidate(self.spark, model, classes, uri)
+                    model, classes = md.load_candidate(self.spark, uri, classes is not None)
                 t1 = time.perf_counter()
-                pred = md.predict(model, test, keep=("uid", "label"))
+                pred = md.predict_with(model, classes, test, keep=("uid", "label"))
                 metrics = self._metrics(uc, pred)
                 test_time = max(time.perf_counter() - t1, 1e-6)
             rows.append((name, version, uri, *metrics, train_time, test_time))

@@ -86,11 +86,12 @@ def _train_and_predict(spark, root, use_case, name, keep_probability=False):
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     ctx = md.FitContext(n_train=train.count(), dim=len(state.kept), num_classes=max(USE_CASES[use_case].classes) + 1,
                         feature_variance=md.feature_variance(train))
-    model, _ = md.fit_timed(md.make_candidate(name, ctx), train)
+    model, classes, _ = md.fit_candidate(name, ctx, train)
     uri = f"{new_run_dir(spark, f'model-{use_case}-{name}')}/{name}"
-    md.save_model(model, uri)
+    md.save_candidate(spark, model, classes, uri)
     state.save(spark, f"{uri}-state")
-    out = md.predict(md.load_model(uri), test)
+    loaded, classes = md.load_candidate(spark, uri, classes is not None)
+    out = md.predict_with(loaded, classes, test)
     cols = ["uid", F.col("label").cast("int").alias("label"), "prediction"]
     if keep_probability:
         cols.append("probability")
