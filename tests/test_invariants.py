@@ -106,3 +106,21 @@ def test_image_messages_roundtrip(spark, sf01):
 def test_labelled_rows_unique(spark, sf01):
     df = labelled_store_rows(read_table(spark, sf01, "feature_rows"), "phishing")
     assert df.count() == df.select("uid").distinct().count()
+
+
+def test_constant_columns_match_brute_force(spark, sf01):
+    import os
+
+    import pandas as pd
+
+    from vigil.plans import profiling
+
+    got = {(r["table_name"], r["column"]): r["value"] for r in profiling.constant_columns(spark, sf01).collect()}
+    expected = {}
+    for t in ("connections", "flows", "binaries", "webpages"):
+        pdf = pd.read_parquet(os.path.join(sf01, f"{t}.parquet"))
+        for c in pdf.columns:
+            if pdf[c].nunique(dropna=False) == 1:
+                v = pdf[c].iloc[0]
+                expected[(t, c)] = None if pd.isna(v) else (str(int(v)) if float(v).is_integer() else str(v)) if not isinstance(v, str) else v
+    assert got == expected

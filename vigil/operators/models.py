@@ -210,3 +210,11 @@ def save_candidate(spark, model: PipelineModel, classes: list[int] | None, uri:
 def load_candidate(spark, uri: str, dense: bool) -> tuple[PipelineModel, list[int] | None]:
     classes = sorted(r[0] for r in spark.read.parquet(f"{uri}-classes").collect()) if dense else None
     return load_model(uri), classes
+
+
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+    """Fewer partitions for small training sets: iterative solvers run one job per
+    pass, so tiny partitions only add task overhead.  Large inputs keep theirs."""
+    current = df.rdd.getNumPartitions()
+    target = max(1, min(current, -(-rows // rows_per_partition)))
+    return df.coalesce(target) if target < current else df

@@ -59,13 +59,15 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Missing values (null, or NaN for floating columns) per column, with the Spark type."""
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
 
-    def build(c: str) -> dict[str, Column]:
-        missing = quoted(c).isNull()
-        if is_fractional(df, c):
-            missing = missing | F.isnan(quoted(c))
-        return {"spark_type": F.lit(types[c]), "nulls": F.count_if(missing), "rows": F.count(F.lit(1))}
+    def missing(c: str) -> Column:
+        m = quoted(c).isNull()
+        return m | F.isnan(quoted(c)) if is_fractional(df, c) else m
 
-    return per_column_rows(df, df.columns, build).select(F.lit(table_name).alias("table_name"), "*")
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("pos"), F.lit(types[c]).alias("spark_type"),
+                               missing(c).alias("m")) for i, c in enumerate(df.columns)])
+    out = df.select(F.inline(cells)).groupBy("column", "pos", "spark_type").agg(
+        F.count_if("m").alias("nulls"), F.count(F.lit(1)).alias("rows"))
+    return out.orderBy("pos").select(F.lit(table_name).alias("table_name"), "column", "spark_type", "nulls", "rows")
 
 
 def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -124,20 +126,26 @@ def class_balance(df: DataFrame, table_name: str, label: str) -> DataFrame:
 
 
 def constant_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Columns holding a single value, null counted as a value."""
-
-    def build(c: str) -> dict[str, Column]:
-        x = quoted(c)
-        return {
-            "non_null": F.count(x),
-            "rows": F.count(F.lit(1)),
-            "same": F.min(x) == F.max(x),
-            "value": plain_number_text(F.min(x), is_fractional(df, c))
-            if c in numeric_columns(df)
-            else F.min(x).cast("string"),
-        }
-
-    rows = per_column_rows(df, df.columns, build)
+    """Columns holding a single value, null counted as a value.
+
+    Numbers are compared as doubles and text as text, in the long layout; the
+    single value is printed in its shortest plain form ('0', '16', '0.5').
+    """
+    nums = numeric_columns(df)
+    frac = [c for c in nums if is_fractional(df, c)]
+    texts = [c for c in df.columns if c not in nums]
+    parts = []
+    if nums:
+        long = long_numeric(df, nums).groupBy("column", "pos").agg(
+            F.count("x").alias("non_null"), F.count(F.lit(1)).alias("rows"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        as_text = F.when(F.col("column").isin(*frac) if frac else F.lit(False), plain_number_text(F.col("lo"), True)).otherwise(
+            F.col("lo").cast("decimal(38,0)").cast("string"))
+        parts.append(long.select("column", "non_null", "rows", (F.col("lo") == F.col("hi")).alias("same"), as_text.alias("value")))
+    if texts:
+        long = column_values(df, texts).groupBy("column").agg(
+            F.count("value").alias("non_null"), F.count(F.lit(1)).alias("rows"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        parts.append(long.select("column", "non_null", "rows", (F.col("lo") == F.col("hi")).alias("same"), F.col("lo").alias("value")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     constant = (F.col("non_null") == 0) | ((F.col("non_null") == F.col("rows")) & F.col("same"))
     return rows.where(constant).select(
         F.lit(table_name).alias("table_name"),

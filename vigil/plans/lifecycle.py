@@ -127,7 +127,8 @@ class Lifecycle:
         """Fit every candidate on the cached training split and score the test split."""
         uc = USE_CASES[use_case]
         names = names or uc.candidates
-        data = md.with_label(model_input(data)).persist(StorageLevel.MEMORY_AND_DISK)
+        data = md.with_label(model_input(data))
+        data = md.right_sized(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK)
         train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
         n_train = train.count()
         ctx = md.FitContext(n_train=n_train, dim=len(state.kept), num_classes=max(uc.classes) + 1,

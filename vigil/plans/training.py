@@ -77,7 +77,7 @@ def apply_transform_state(spark: SparkSession, root: str) -> DataFrame:
 def _split_data(spark, root, use_case, test_fraction=0.3, seed=SEED):
     state, rows = fitted(spark, root, use_case)
     data = md.with_label(model_input(prepared_frame(state, rows, seed, test_fraction)))
-    return state, data
+    return state, md.right_sized(data, data.count())
 
 
 def _train_and_predict(spark, root, use_case, name, keep_probability=False):
@@ -227,7 +227,8 @@ def cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     state, rows = fitted(spark, root, "malware")
     prep = md.with_label(model_input(state.transform(rows, keep=("uid", "outcome")).withColumnRenamed("outcome", "label")))
     numbered = assign_sequential_uid(prep.withColumn("_h", unit_hash(SEED, "uid")), order=["label"], name="_seq", key="_h")
-    data = numbered.withColumn("fold", (F.col("_seq").cast("bigint") % folds + 1).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = numbered.withColumn("fold", (F.col("_seq").cast("bigint") % folds + 1).cast("int"))
+    data = md.right_sized(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     for k in range(1, folds + 1):
         train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
