@@ -122,3 +122,18 @@ def test_latest_decisive_verdict_survives_later_skip(spark):
     ).withColumn("reviewed_at", F.col("reviewed_at").cast("timestamp_ntz"))
     assert fb.latest_verdicts(v, decisive_only=True).first()["verdict"] == "correct"
     assert fb.latest_verdicts(v, decisive_only=False).first()["verdict"] == "skip"
+
+
+def test_row_helpers(spark):
+    from vigil.operators.store import dedupe_first, drop_null_columns, head_rows, shuffle_rows, union_batches
+
+    df = spark.createDataFrame([("a", 2, None), ("a", 1, 1.0), ("b", 5, 2.0)], "k string, v int, w double")
+    assert [r["v"] for r in head_rows(df, 2, ["v"]).collect()] == [1, 2]
+    first = {r["k"]: r["v"] for r in dedupe_first(df, ["k"], ["v"]).collect()}
+    assert first == {"a": 1, "b": 5}
+    assert drop_null_columns(df).columns == ["k", "v"]
+    u = union_batches([df.select("k"), df.select("k", "v")])
+    assert u.count() == 6 and u.columns == ["k", "v"]
+    a = [r["uid"] for r in shuffle_rows(df.withColumnRenamed("k", "uid"), 7).collect()]
+    b = [r["uid"] for r in shuffle_rows(df.withColumnRenamed("k", "uid").repartition(3), 7).collect()]
+    assert a == b

@@ -1,7 +1,7 @@
-"""Candidate models on Spark ML, with the reference settings made explicit.
+"""Candidate models on Spark ML, configured to the scikit-learn defaults the use cases were tuned with.
 
-Spark's defaults are smaller than the reference library's (20 trees, depth 5),
-so every estimator is configured here.  Every candidate is wrapped in a
+Spark's defaults are smaller (20 trees, depth 5), so every estimator is
+configured here.  Every candidate is wrapped in a
 ``Pipeline`` so one ``PipelineModel`` save/load path serves all of them.
 """
 
