@@ -56,18 +56,20 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Missing values (null, or NaN for floating columns) per column, with the Spark type."""
+    """Missing values (null, or NaN for floating columns) per column, with the Spark type.
+
+    One pass with one counter per column (``count_if`` keeps a single long in
+    the aggregation buffer), so the scan stays narrow even for wide tables.
+    """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
 
-    def missing(c: str) -> Column:
-        m = quoted(c).isNull()
-        return m | F.isnan(quoted(c)) if is_fractional(df, c) else m
+    def build(c: str) -> dict[str, Column]:
+        missing = quoted(c).isNull()
+        if is_fractional(df, c):
+            missing = missing | F.isnan(quoted(c))
+        return {"spark_type": F.lit(types[c]), "nulls": F.count_if(missing), "rows": F.count(F.lit(1))}
 
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("pos"), F.lit(types[c]).alias("spark_type"),
-                               missing(c).alias("m")) for i, c in enumerate(df.columns)])
-    out = df.select(F.inline(cells)).groupBy("column", "pos", "spark_type").agg(
-        F.count_if("m").alias("nulls"), F.count(F.lit(1)).alias("rows"))
-    return out.orderBy("pos").select(F.lit(table_name).alias("table_name"), "column", "spark_type", "nulls", "rows")
+    return per_column_rows(df, df.columns, build).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
