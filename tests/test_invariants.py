@@ -124,3 +124,33 @@ def test_constant_columns_match_brute_force(spark, sf01):
                 v = pdf[c].iloc[0]
                 expected[(t, c)] = None if pd.isna(v) else (str(int(v)) if float(v).is_integer() else str(v)) if not isinstance(v, str) else v
     assert got == expected
+
+
+def test_feature_drift_matches_pandas(spark, sf01):
+    import json
+    import os
+
+    import pandas as pd
+
+    from vigil.plans.monitoring import feature_drift
+
+    got = {(r["use_case"], r["column"]): r for r in feature_drift(spark, sf01).collect()}
+    pdf = pd.read_parquet(os.path.join(sf01, "feature_rows.parquet"))
+    pdf = pdf[pdf.use_case == "phishing"]
+    lab = pdf.outcome.isin([0, 1])
+    vals = pd.DataFrame([json.loads(f) for f in pdf.features])
+    for col in ("length_url", "nb_dots"):
+        x = pd.to_numeric(vals[col], errors="coerce")
+        r = got[("phishing", col)]
+        assert abs(r["train_mean"] - x[lab.values].mean()) < 1e-9
+        assert abs(r["new_mean"] - x[~lab.values].mean()) < 1e-9
+        assert r["train_rows"] == int(lab.sum()) and r["new_rows"] == int((~lab).sum())
+
+
+def test_scoring_coverage_counts(spark, sf01):
+    from vigil.plans.monitoring import scoring_coverage
+
+    out = scoring_coverage(spark, sf01).collect()
+    preds = read_table(spark, sf01, "predictions").where(F.col("use_case") != "image")
+    assert sum(r["predictions"] for r in out) == preds.count()
+    assert all(r["missing_store_row"] <= r["predictions"] for r in out)
