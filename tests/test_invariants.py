@@ -154,3 +154,30 @@ def test_scoring_coverage_counts(spark, sf01):
     preds = read_table(spark, sf01, "predictions").where(F.col("use_case") != "image")
     assert sum(r["predictions"] for r in out) == preds.count()
     assert all(r["missing_store_row"] <= r["predictions"] for r in out)
+
+
+def test_prefix_sums_match_window(spark):
+    from pyspark.sql import Window
+
+    from vigil.operators.store import prefix_sums
+
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 1000).alias("o"), F.col("id"),
+                                     (F.col("id") % 2).alias("v"))
+    got = {r["id"]: (r["cum_v"], r["cum_rows"]) for r in prefix_sums(df.repartition(5), ["g"], [F.col("o"), F.col("id")], ["v"], 6).collect()}
+    w = Window.partitionBy("g").orderBy("o", "id").rowsBetween(Window.unboundedPreceding, 0)
+    exp = {r["id"]: (r["c"], r["k"]) for r in df.select("id", F.sum("v").over(w).alias("c"), F.count(F.lit(1)).over(w).alias("k")).collect()}
+    assert got == exp
+
+
+def test_detection_map_hand_case(spark):
+    from vigil.operators.annotations import detection_map
+
+    truth = spark.createDataFrame([("img", 0, 0.5, 0.5, 0.2, 0.2)], "stem string, class int, x_center double, y_center double, width double, height double")
+    # Version 1 finds the box first, then a false positive; version 2 the other way round.
+    dets = spark.createDataFrame(
+        [("img", 1, 0, 0.5, 0.5, 0.2, 0.2, 0.9), ("img", 1, 0, 0.1, 0.1, 0.1, 0.1, 0.8),
+         ("img", 2, 0, 0.1, 0.1, 0.1, 0.1, 0.9), ("img", 2, 0, 0.5, 0.5, 0.2, 0.2, 0.8)],
+        "image string, model_version bigint, class int, x_center double, y_center double, width double, height double, confidence double")
+    out = {r["model_version"]: (r["map50"], r["map75"], r["map50_95"]) for r in detection_map(truth, dets).collect()}
+    assert out[1] == (1.0, 1.0, 1.0)
+    assert all(abs(x - 0.5) < 1e-12 for x in out[2])

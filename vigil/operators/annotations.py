@@ -169,8 +169,9 @@ def detection_map(truth: DataFrame, detections: DataFrame) -> DataFrame:
 
     Matching is per image (grouped by image, so each task sees one image's
     boxes); precision/recall come from running counts in confidence order per
-    (version, class, threshold); the interpolated envelope needs only the
-    best precision per recall percentile, 101 rows per curve.
+    (version, class, threshold), computed over range partitions so no curve
+    sits in one task; the interpolated envelope needs only the best precision
+    per recall percentile, 101 rows per curve.
     """
     ship_package(truth.sparkSession)
     gt = truth.where(~((F.col("class") == 1) & (F.col("x_center") == 0) & (F.col("y_center") == 0) & (F.col("width") == 0) & (F.col("height") == 0)))
@@ -179,8 +180,11 @@ def detection_map(truth: DataFrame, detections: DataFrame) -> DataFrame:
     dets = detections.join(images, "image", "left_semi").select("image", "model_version", "class", "x_center", "y_center", "width", "height", "confidence")
     matched = dets.groupBy("image").cogroup(gt.groupBy("image")).applyInPandas(_match_image, MATCH_SCHEMA)
     n_gt = gt.groupBy("class").agg(F.count(F.lit(1)).alias("n_gt"))
-    w = Window.partitionBy("model_version", "class", "t").orderBy(F.desc("confidence"), "image", "x_center", "y_center").rowsBetween(Window.unboundedPreceding, 0)
-    curve = matched.withColumn("_tp", F.sum("tp").over(w)).withColumn("_k", F.count(F.lit(1)).over(w)).join(n_gt, "class")
+    from vigil.operators.store import prefix_sums
+
+    order = [F.desc("confidence"), F.asc("image"), F.asc("x_center"), F.asc("y_center")]
+    running = prefix_sums(matched, ["model_version", "class", "t"], order, ["tp"])
+    curve = running.withColumnRenamed("cum_tp", "_tp").withColumnRenamed("cum_rows", "_k").join(n_gt, "class")
     curve = curve.withColumn("prec", F.col("_tp") / F.col("_k")).withColumn("lvl", F.floor(F.col("_tp") * 100 / F.col("n_gt")).cast("int"))
     best = curve.groupBy("model_version", "class", "t", "lvl").agg(F.max("prec").alias("p"))
     levels = best.select("model_version", "class", "t").distinct().withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(100))))
