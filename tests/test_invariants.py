@@ -181,3 +181,44 @@ def test_detection_map_hand_case(spark):
     out = {r["model_version"]: (r["map50"], r["map75"], r["map50_95"]) for r in detection_map(truth, dets).collect()}
     assert out[1] == (1.0, 1.0, 1.0)
     assert all(abs(x - 0.5) < 1e-12 for x in out[2])
+
+
+def test_null_counts_match_pandas(spark, odd):
+    import os
+
+    import pandas as pd
+
+    from vigil.plans import profiling
+
+    got = {(r["table_name"], r["column"]): (r["nulls"], r["rows"]) for r in profiling.null_counts(spark, odd).collect()}
+    for t in ("connections", "flows", "binaries", "webpages"):
+        pdf = pd.read_parquet(os.path.join(odd, f"{t}.parquet"))
+        for c in pdf.columns:
+            assert got[(t, c)] == (int(pdf[c].isna().sum()), len(pdf))
+
+
+def test_correlation_matrix_matches_pandas(spark, sf01):
+    import os
+
+    import pandas as pd
+
+    from vigil.plans import profiling
+
+    pdf = pd.read_parquet(os.path.join(sf01, "binaries.parquet")).drop(columns=["Name", "md5", "legitimate"]).astype(float)
+    exp = pdf.corr()
+    rows = profiling.correlation_matrix(spark, sf01).collect()
+    assert len(rows) == 54 * 53 // 2
+    for r in rows:
+        e = exp.loc[r["a"], r["b"]]
+        assert (r["r"] is None and pd.isna(e)) or abs(r["r"] - e) < 1e-6
+
+
+def test_pca_variance_laws(spark, sf01):
+    from vigil.plans import profiling
+
+    rows = profiling.pca_variance(spark, sf01).orderBy("k").collect()
+    assert abs(sum(r["ratio"] for r in rows) - 1) < 1e-9
+    assert sum(r["reaches"] for r in rows) == 1
+    first = next(r for r in rows if r["reaches"])
+    assert first["cumulative"] >= 0.96 and all(r["cumulative"] < 0.96 for r in rows if r["k"] < first["k"])
+    assert all(rows[i]["ratio"] >= rows[i + 1]["ratio"] - 1e-12 for i in range(len(rows) - 1))

@@ -141,6 +141,7 @@ class Lifecycle:
                 kept = train.select("uid", "label", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("features"))
                 if save:
                     kept.write.mode("overwrite").parquet(uri)
+                    state.save(self.spark, f"{uri}-state")
                     kept = self.spark.read.parquet(uri)
                 train_time = max(time.perf_counter() - t0, 1e-6)
                 t1 = time.perf_counter()
@@ -152,6 +153,7 @@ class Lifecycle:
                 model, classes, train_time = md.fit_candidate(name, ctx, train)
                 if save:
                     md.save_candidate(self.spark, model, classes, uri)
+                    state.save(self.spark, f"{uri}-state")
                     model, classes = md.load_candidate(self.spark, uri, classes is not None)
                 t1 = time.perf_counter()
                 pred = md.predict_with(model, classes, test, keep=("uid", "label"))
