@@ -138,16 +138,33 @@ def _numeric_stats(data: DataFrame, columns: list[str], value=None) -> dict[str,
     return {row["column"]: row.asDict() for row in rows}
 
 
-def _text_stats(data: DataFrame, columns: list[str]) -> dict[str, dict]:
-    """Per text key: non-null count, single-value flag and sorted distinct values."""
+MAX_CATEGORIES = 100_000
+
+
+def _text_stats(data: DataFrame, columns: list[str], max_categories: int = MAX_CATEGORIES) -> dict[str, dict]:
+    """Per text key: non-null count, single-value flag and sorted distinct values.
+
+    Categories reach the driver only for keys whose distinct count (a sketch
+    from the first pass) is within ``max_categories``; a key above it is an
+    identifier-like column and gets no categories, so it is dropped.
+    """
     if not columns:
         return {}
     cells = F.array(*[F.struct(F.lit(c).alias("column"), quoted(c).cast("string").alias("s")) for c in columns])
-    rows = data.select(F.inline(cells)).groupBy("column").agg(
+    long = data.select(F.inline(cells))
+    rows = long.groupBy("column").agg(
         F.count(F.lit(1)).alias("rows"), F.count("s").alias("nn"), (F.min("s") == F.max("s")).alias("same"),
-        F.array_sort(F.collect_set("s")).alias("cats"),
+        F.approx_count_distinct("s", 0.05).alias("approx"),
     ).collect()
-    return {row["column"]: row.asDict() for row in rows}
+    stats = {row["column"]: row.asDict() for row in rows}
+    small = [c for c, st in stats.items() if st["approx"] <= max_categories]
+    if small:
+        cats = long.where(F.col("column").isin(*small)).groupBy("column").agg(F.array_sort(F.collect_set("s")).alias("cats")).collect()
+        for row in cats:
+            stats[row["column"]]["cats"] = list(row["cats"])
+    for st in stats.values():
+        st.setdefault("cats", None)
+    return stats
 
 
 def _code_correlations(data: DataFrame, specs: list[FeatureSpec]) -> dict[str, float | None]:
@@ -196,10 +213,12 @@ def _fit_intrusion(data: DataFrame, use_case: str, schema, threshold: float = 0.
             s.r = None if constant else st["r"]
         else:
             st = txt[s.column]
-            s.action, s.categories = "encode", list(st["cats"])
+            s.action, s.categories = "encode", st["cats"]
             constant = _single_value(st)
         if constant:
             s.action, s.reason, s.r = "drop", "constant", None
+        elif s.kind == "categorical" and s.categories is None:
+            s.action, s.reason = "drop", "high_cardinality"
     text = [s for s in specs if s.kind == "categorical" and s.reason is None]
     rs = _code_correlations(data, text)
     for s in text:
@@ -218,11 +237,13 @@ def _fit_multiclass(data: DataFrame, use_case: str, schema, threshold: float = 0
             s.action, s.mean, s.sd, s.r = "boxcox_scale", st["mean"], st["sd"], st["r"]
         else:
             st = txt[s.column]
-            s.action, s.categories = "encode", list(st["cats"])
+            s.action, s.categories = "encode", st["cats"]
         if _single_value(st):
             s.action, s.reason, s.r = "drop", "constant", None
         elif s.column in leaks:
             s.action, s.reason, s.r = "drop", "leak", None
+        elif s.kind == "categorical" and s.categories is None:
+            s.action, s.reason = "drop", "high_cardinality"
     text = [s for s in specs if s.kind == "categorical" and s.reason is None]
     rs = _code_correlations(data, text)
     for s in text:
