@@ -188,8 +188,14 @@ def needs_dense_labels(name: str) -> bool:
 
 def fit_candidate(name: str, ctx: FitContext, train: DataFrame) -> tuple[PipelineModel, list[int] | None, float]:
     classes = present_classes(train) if needs_dense_labels(name) else None
-    data = _dense(train, classes) if classes is not None else train
+    if classes is None:
+        model, seconds = fit_timed(make_candidate(name, ctx), train)
+        return model, classes, seconds
+    # One fit per class reads the re-labelled rows; materialise them once, narrowed to the two columns used.
+    data = _dense(train, classes).select(FEATURES, LABEL).persist()
+    data.count()
     model, seconds = fit_timed(make_candidate(name, ctx), data)
+    data.unpersist()
     return model, classes, seconds
 
 
@@ -218,3 +224,18 @@ def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 200_000) ->
     current = df.rdd.getNumPartitions()
     target = max(1, min(current, -(-rows // rows_per_partition)))
     return df.coalesce(target) if target < current else df
+
+
+def split_for_training(data: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Cached (train, test) halves of a prepared frame with a ``split`` column, and the training row count.
+
+    The training rows are right-sized after the filter (Catalyst would push a
+    filter below an earlier coalesce), then cached for the many passes of the solvers.
+    """
+    from pyspark import StorageLevel
+
+    train = data.where(F.col("split") == "train")
+    n_train = train.count()
+    train = right_sized(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+    test = data.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    return train, test, n_train

@@ -128,9 +128,7 @@ class Lifecycle:
         uc = USE_CASES[use_case]
         names = names or uc.candidates
         data = md.with_label(model_input(data))
-        data = md.right_sized(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK)
-        train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-        n_train = train.count()
+        train, test, n_train = md.split_for_training(data)
         ctx = md.FitContext(n_train=n_train, dim=len(state.kept), num_classes=max(uc.classes) + 1,
                             feature_variance=md.feature_variance(train))
         rows = []
@@ -160,7 +158,8 @@ class Lifecycle:
                 metrics = self._metrics(uc, pred)
                 test_time = max(time.perf_counter() - t1, 1e-6)
             rows.append((name, version, uri, *metrics, train_time, test_time))
-        data.unpersist()
+        train.unpersist()
+        test.unpersist()
         return self.spark.createDataFrame(
             rows, "name string, version bigint, uri string, accuracy double, precision double, recall double, f1 double, train_time double, test_time double")
 

@@ -76,15 +76,13 @@ def apply_transform_state(spark: SparkSession, root: str) -> DataFrame:
 
 def _split_data(spark, root, use_case, test_fraction=0.3, seed=SEED):
     state, rows = fitted(spark, root, use_case)
-    data = md.with_label(model_input(prepared_frame(state, rows, seed, test_fraction)))
-    return state, md.right_sized(data, data.count())
+    return state, md.with_label(model_input(prepared_frame(state, rows, seed, test_fraction)))
 
 
 def _train_and_predict(spark, root, use_case, name, keep_probability=False):
     state, data = _split_data(spark, root, use_case)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    ctx = md.FitContext(n_train=train.count(), dim=len(state.kept), num_classes=max(USE_CASES[use_case].classes) + 1,
+    train, test, n_train = md.split_for_training(data)
+    ctx = md.FitContext(n_train=n_train, dim=len(state.kept), num_classes=max(USE_CASES[use_case].classes) + 1,
                         feature_variance=md.feature_variance(train))
     model, classes, _ = md.fit_candidate(name, ctx, train)
     uri = f"{new_run_dir(spark, f'model-{use_case}-{name}')}/{name}"
@@ -171,10 +169,11 @@ def mlp_history(train: DataFrame, val: DataFrame, dim: int, max_epochs: int = 30
 
 def _mlp_split(spark, root):
     state, data = _split_data(spark, root, "intrusion")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    fit_rows = data.where(F.col("split") == "train")
     val_mark = unit_hash(f"{SEED}:val", "uid") < 0.2
-    return state, data, fit_rows.where(~val_mark), fit_rows.where(val_mark), data.where(F.col("split") == "test")
+    marked = data.withColumn("split", F.when((F.col("split") == "train") & val_mark, "val").otherwise(F.col("split")))
+    train, test, _ = md.split_for_training(marked)
+    val = marked.where(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
+    return state, data, train, val, test
 
 
 def training_history(spark: SparkSession, root: str) -> DataFrame:
