@@ -220,22 +220,23 @@ def load_candidate(spark, uri: str, dense: bool) -> tuple[PipelineModel, list[in
 
 def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
     """Fewer partitions for small training sets: iterative solvers run one job per
-    pass, so tiny partitions only add task overhead.  Large inputs keep theirs."""
+    pass, so tiny partitions only add task overhead.  Large inputs keep theirs;
+    a small input is reshuffled (cheap at that size) so the cached copy is compact."""
     current = df.rdd.getNumPartitions()
     target = max(1, min(current, -(-rows // rows_per_partition)))
-    return df.coalesce(target) if target < current else df
+    return df.repartition(target) if target < current else df
 
 
 def split_for_training(data: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Cached (train, test) halves of a prepared frame with a ``split`` column, and the training row count.
 
     The training rows are right-sized after the filter (Catalyst would push a
-    filter below an earlier coalesce), then cached for the many passes of the solvers.
+    filter below an earlier coalesce) and materialised in the cache before the
+    solvers' many passes start.
     """
-    from pyspark import StorageLevel
-
     train = data.where(F.col("split") == "train")
     n_train = train.count()
-    train = right_sized(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train = right_sized(train, n_train).cache()
+    train.count()
+    test = data.where(F.col("split") == "test").cache()
     return train, test, n_train

@@ -172,7 +172,7 @@ def _mlp_split(spark, root):
     val_mark = unit_hash(f"{SEED}:val", "uid") < 0.2
     marked = data.withColumn("split", F.when((F.col("split") == "train") & val_mark, "val").otherwise(F.col("split")))
     train, test, _ = md.split_for_training(marked)
-    val = marked.where(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
+    val = marked.where(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK_DESER)
     return state, data, train, val, test
 
 
@@ -227,7 +227,7 @@ def cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     prep = md.with_label(model_input(state.transform(rows, keep=("uid", "outcome")).withColumnRenamed("outcome", "label")))
     numbered = assign_sequential_uid(prep.withColumn("_h", unit_hash(SEED, "uid")), order=["label"], name="_seq", key="_h")
     data = numbered.withColumn("fold", (F.col("_seq").cast("bigint") % folds + 1).cast("int"))
-    data = md.right_sized(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    data = md.right_sized(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     out = []
     for k in range(1, folds + 1):
         train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
