@@ -155,7 +155,7 @@ def predict(model: PipelineModel, df: DataFrame, keep=("uid", "label")) -> DataF
 
 
 def save_model(model: PipelineModel, uri: str) -> None:
-    model.write().overwrite().save(uri)
+    model.write().save(uri)
 
 
 def load_model(uri: str) -> PipelineModel:
@@ -210,7 +210,7 @@ def predict_with(model: PipelineModel, classes: list[int] | None, df: DataFrame,
 def save_candidate(spark, model: PipelineModel, classes: list[int] | None, uri: str) -> None:
     save_model(model, uri)
     if classes is not None:
-        spark.createDataFrame([(c,) for c in classes], "cls int").coalesce(1).write.mode("overwrite").parquet(f"{uri}-classes")
+        spark.createDataFrame([(c,) for c in classes], "cls int").coalesce(1).write.parquet(f"{uri}-classes")
 
 
 def load_candidate(spark, uri: str, dense: bool) -> tuple[PipelineModel, list[int] | None]:

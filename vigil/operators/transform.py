@@ -74,7 +74,7 @@ class FeatureState:
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"use_case": self.use_case, "preset": self.preset, "schema": self.schema,
                 "drop_null_rows": self.drop_null_rows, "rows_kept": self.rows_kept, "extra": self.extra}
-        self.to_frame(spark).withColumn("meta", F.lit(json.dumps(meta))).coalesce(1).write.mode("overwrite").parquet(path)
+        self.to_frame(spark).withColumn("meta", F.lit(json.dumps(meta))).coalesce(1).write.parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureState":

@@ -18,7 +18,8 @@ inputs; the folders above add to them, and views combine both.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,7 @@ class Lifecycle:
     root: str
     store: DataFrame
     registry: DataFrame
+    attempts: dict = field(default_factory=dict)
 
     # -- paths -------------------------------------------------------------
     def state_path(self, use_case: str, version: int) -> str:
@@ -103,11 +105,15 @@ class Lifecycle:
         version = 0 if experiment else (version if version is not None else self.next_version(use_case))
         where = "experiment/snapshots" if experiment else "snapshots"
         state.save(self.spark, f"{self.root}/{'experiment/states' if experiment else 'states'}/{use_case}/version{version}")
+        # Each attempt tags its rows, so a rerun of a stopped preparation appends
+        # beside the old rows instead of replacing them, and readers take only theirs.
+        attempt = uuid.uuid4().hex
         snap = prepared_frame(state, rows, seed, test_fraction).select(
-            F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"), "uid", "label", "features", "split")
+            F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"), "uid", "label", "features", "split",
+            F.lit(attempt).alias("attempt"))
         snap_path = f"{self.root}/{where}"
-        (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("use_case", "version", "split").parquet(snap_path))
+        snap.write.mode("append").partitionBy("use_case", "version", "split").parquet(snap_path)
+        self.attempts[(snap_path, use_case, version)] = attempt
         if not experiment:
             types = F.create_map(*[x for k, t in state.schema for x in (F.lit(k), F.lit(t))])
             meta = self.spark.range(1).select(
@@ -118,8 +124,10 @@ class Lifecycle:
         return state, version, snap_path
 
     def read_snapshot(self, snap_path: str, use_case: str, version: int) -> DataFrame:
-        """The prepared split of one version; partition pruning reads only its folders."""
-        return self.spark.read.parquet(snap_path).where((F.col("use_case") == use_case) & (F.col("version") == version))
+        """The prepared split of one version (its latest attempt); partition pruning reads only its folders."""
+        snap = self.spark.read.parquet(snap_path).where((F.col("use_case") == use_case) & (F.col("version") == version))
+        attempt = self.attempts.get((snap_path, use_case, version))
+        return snap.where(F.col("attempt") == attempt) if attempt else snap
 
     # -- train -------------------------------------------------------------------
     def train_candidates(self, use_case: str, state: FeatureState, data: DataFrame, version: int,
@@ -138,7 +146,7 @@ class Lifecycle:
                 t0 = time.perf_counter()
                 kept = train.select("uid", "label", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("features"))
                 if save:
-                    kept.write.mode("overwrite").parquet(uri)
+                    kept.write.parquet(uri)
                     state.save(self.spark, f"{uri}-state")
                     kept = self.spark.read.parquet(uri)
                 train_time = max(time.perf_counter() - t0, 1e-6)

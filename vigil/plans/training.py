@@ -188,7 +188,7 @@ def train_mlp(spark: SparkSession, root: str) -> DataFrame:
     state, _, train, val, test = _mlp_split(spark, root)
     hist, model = mlp_history(train, val, len(state.kept))
     uri = f"{new_run_dir(spark, 'model-intrusion-ann')}/ann"
-    PipelineModel(stages=[model]).write().overwrite().save(uri)
+    PipelineModel(stages=[model]).write().save(uri)
     spark.createDataFrame(hist, "epoch int, train_loss double, train_accuracy double, val_loss double, val_accuracy double").write.parquet(f"{uri}-history")
     out = md.predict(md.load_model(uri), test)
     return out.select("uid", F.col("label").cast("int").alias("label"), "prediction")
@@ -309,7 +309,7 @@ def retrain_cycle(spark: SparkSession, root: str, use_case: str = "multiclass",
     life = _lifecycle(spark, root, f"cycle-{use_case}")
     preds, verdicts = read_table(spark, root, "predictions"), read_table(spark, root, "verdicts")
     changes = fb.apply_reviews(life.store.where(F.col("use_case") == use_case), preds, verdicts)
-    fb.upsert_labels(life.store, changes).write.mode("overwrite").parquet(f"{life.root}/store")
+    fb.upsert_labels(life.store, changes).write.parquet(f"{life.root}/store")
     life.store = spark.read.parquet(f"{life.root}/store")
     reg = life.registry_view()
     if rule == "count":
