@@ -99,3 +99,14 @@ def test_pairwise_correlation_matches_pandas(spark):
     for r in correlation_pairs(df, list("abcde")).collect():
         e = expected.loc[r["a"], r["b"]]
         assert (r["r"] is None and np.isnan(e)) or abs(r["r"] - e) < 1e-9
+
+
+def test_stream_scores_match_message_labels(spark, sf01):
+    from vigil.streaming.messages import first_valid_messages
+
+    out = streams.stream_score_records(spark, sf01)
+    msgs = first_valid_messages(read_table(spark, sf01, "raw_messages").where(F.col("topic") == "intrusion-raw"))
+    truth = msgs.select("uid", F.get_json_object("value", "$.outcome").cast("int").alias("y")).where(F.col("y").isNotNull())
+    joined = out.join(truth, "uid")
+    assert out.count() == out.select("uid").distinct().count()
+    assert joined.select(F.avg((F.col("outcome") == F.col("y")).cast("double"))).first()[0] >= 0.9
