@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -49,17 +50,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Arrow UDFs defined here are pickled by reference, so executors must be able
-    to import ``vigil``.  When it is not installed there, a zip of the package
-    is written under the scratch root and added with ``addPyFile``.
+    to import ``vigil``.  Spark's driver serves a zip of the package to them, so no
+    shared folder is needed.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_run_dir(spark, "pyfiles").replace("file:", "", 1)
-    archive = shutil.make_archive(os.path.join(target, "vigil"), "zip", os.path.dirname(pkg_dir), "vigil")
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="vigil-"), "vigil"), "zip", parent, "vigil")
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
