@@ -26,7 +26,7 @@ BROADCAST_ROWS = 200_000
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
     """Every document's ids and its place in the queue that its source has within the partition."""
-    dtype = "<u2" if loaded(ByteTokenizer, tokenizer_path).dtype == np.uint16 else "<u4"
+    dtype = "<u2" if loaded(ByteTokenizer, tokenizer_path).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, filled = loaded(ByteTokenizer, tokenizer_path), {}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import attention
-from vigil.llm.subwords import ByteTokenizer, loaded
+from vigil.llm.subwords import ByteTokenizer, byte_characters, loaded
 from vigil.llm.tables import saved, text_or_empty
 from vigil.llm.words import word_parts
 from vigil.session import ship_package
@@ -53,11 +53,10 @@ def spelled(counts: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each distinct word's subword ids; it is read as if a space stood before it."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = loaded(ByteTokenizer, tokenizer_path).tokenizer
+        tokenizer = loaded(ByteTokenizer, tokenizer_path)
         for batch in batches:
             texts = [" " + bytes(w).decode("utf-8", "replace") for w in batch["word"]]
-            ids = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-            yield batch.assign(letter=[w[0] if w else 0 for w in batch["word"]], ids=ids)
+            yield batch.assign(letter=[w[0] if w else 0 for w in batch["word"]], ids=[tokenizer.encode(t).astype(np.int32) for t in texts])
 
     return counts.mapInPandas(encode, "word binary, c long, letter int, ids array<int>")
 
@@ -204,13 +203,6 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
         add("score", "rare_score").alias("score"))
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself where printable, else one from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 def document_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Scores of the table documents; ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

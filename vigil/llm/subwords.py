@@ -1,13 +1,12 @@
-"""Token ids and counts of whole texts, with each distinct word encoded once.
+"""Token ids and token counts of whole texts.
 
-Both tokenizers used here never join characters across the start of a word that follows one
-space, nor across a single line break.  So a text is cut there, each distinct piece is encoded
-once, and its result is looked up afterwards.  Texts with any other white space, or with the
-tokenizer's special strings, are encoded as a whole.
+Both kinds of tokenizer never join characters across the start of a word that follows one space,
+so very long texts can be cut there without a change to the result.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +37,32 @@ def _plain(word: str) -> bool:
     return body != "" and not any(map(str.isspace, body))
 
 
+#: How byte-level BPE splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself where printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
+def fast_encoding(path: str):
+    """The same vocabulary for the faster library tiktoken, or None if the file doesn't number merges in their order."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    byte = {c: b for b, c in enumerate(byte_characters())}
+    vocab = {t: i for t, i in model["vocab"].items() if all(c in byte for c in t)}
+    merged = [vocab.get("".join(m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if i < 256 + len(merged)}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class ByteTokenizer:
     """Ids of a byte-level BPE file of the library tokenizers, special tokens handled as it does."""
 
@@ -46,63 +71,22 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._forget()
-
-    def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids = np.empty(1 << 16, self.dtype)
-        self.ends = np.zeros(1 << 16, np.int64)  # ends[code + 1] closes the ids of a code
-        self.odd: set[int] = set()
-
-    def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        self.fast = fast_encoding(path)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        if not text or any(s in text for s in self.special):
-            return self.whole(text)
-        parts = [self._part(p, i == 0) for i, p in enumerate(text_parts(text))]
+        if self.fast is None or any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        parts = [self.fast.encode_to_numpy(part, disallowed_special=()) for part in text_parts(text)]
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
-    def _part(self, text: str, first: bool) -> np.ndarray:
-        if len(self.codes) > REMEMBERED:
-            self._forget()
-        # the first word has no space before it: it is looked up as if after a line break
-        words = (("\n" + text) if first else text).replace("\n", " \n").split(" ")[1:]
-        codes = list(map(self.codes.get, words))
-        if None in codes:
-            self._learn([w for w, c in zip(words, codes) if c is None])
-            codes = list(map(self.codes.get, words))
-        if self.odd and not self.odd.isdisjoint(codes):
-            return self.whole(text)
-        found = np.array(codes)
-        begin = self.ends[found]
-        length = self.ends[found + 1] - begin
-        before = np.cumsum(length) - length
-        out = self.ids[np.repeat(begin - before, length) + np.arange(int(length.sum()))]
-        return out[1:] if first else out
-
-    def _learn(self, words: list[str]) -> None:
-        new = list(dict.fromkeys(words))
-        encoded = self.tokenizer.encode_batch([w if w[:1] == "\n" else " " + w for w in new], add_special_tokens=False)
-        lists = [e.ids for e in encoded]
-        at, n = len(self.codes), int(self.ends[len(self.codes)])
-        flat = np.fromiter((i for ids in lists for i in ids), self.dtype)
-        if n + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), len(flat)), self.dtype)])
-        if at + len(new) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(new) + 1), np.int64)])
-        self.ids[n : n + len(flat)] = flat
-        self.ends[at + 1 : at + 1 + len(new)] = n + np.cumsum([len(ids) for ids in lists])
-        for code, word in enumerate(new, at):
-            self.codes[word] = code
-            if not _plain(word):
-                self.odd.add(code)
-
 
 class PieceCounter:
-    """Token counts by a sentencepiece model, without begin or end tokens."""
+    """Token counts by a sentencepiece model, without begin or end tokens.
+
+    Each distinct word is counted once and looked up afterwards.  Texts with other white space
+    than single spaces and line breaks between words are encoded as a whole.
+    """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor

@@ -38,14 +38,14 @@ def syncmers(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The 64 smallest distinct anchor hashes in hex, 16 digits each and in order: a sample of the text's anchors.
+    """The 64 smallest distinct anchor hashes in hex, 8 digits each and in order: a sample of the text's anchors.
 
     Equal texts have equal fingerprints; null and empty texts have the empty one.
     """
-    # without the sign bit, hashes sort alike as numbers and in hex
-    anchors = F.transform(syncmers(F.coalesce(text, F.lit(""))), lambda h: F.shiftrightunsigned(h, 1))
+    # half a hash tells a document's anchors apart; without the sign it sorts alike as number and in hex
+    anchors = F.transform(syncmers(F.coalesce(text, F.lit(""))), lambda h: F.shiftrightunsigned(h, 32))
     smallest = F.slice(F.array_sort(F.array_distinct(anchors)), 1, KEPT)
-    return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -56,7 +56,7 @@ def likeness(a: Column, b: Column) -> Column:
     """
 
     def hashes(f: Column) -> Column:
-        return F.filter(F.split(F.regexp_replace(f, "(.{16})", "$1 "), " "), lambda h: h != "")
+        return F.filter(F.split(F.regexp_replace(f, "(.{8})", "$1 "), " "), lambda h: h != "")
 
     def share(pair: Column) -> Column:
         both = F.array_intersect(pair[0], pair[1])
