@@ -157,7 +157,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
     letters -= np.bincount(top["letter"].to_numpy(np.int64), top["c"].to_numpy(np.float64), 256)
     kinds -= np.bincount(top["letter"].to_numpy(np.int64), minlength=256)
     byte_ids = np.array([tokenizer.token_to_id(c) for c in byte_characters()])
-    counts = np.bincount(top["first"].to_numpy(np.int64), top["c"].to_numpy(np.float64), size)
+    counts = np.bincount(top["first"].to_numpy(np.int64), top["c"].to_numpy(np.float64), size).astype(np.float64)
     top["inner"] = np.log10(top["c"] / counts[top["first"]])
     counts[byte_ids] += letters
     counts[end] = rows.where("word = X''").agg(F.sum("c")).first()[0] or 0
