@@ -22,22 +22,29 @@ def feature_map(c: str | Column = "features") -> Column:
     return F.from_json(F.col(c) if isinstance(c, str) else c, FEATURE_MAP)
 
 
-def value_kind(v: Column) -> Column:
-    """'int' for a number without fraction or exponent, 'frac' for other numbers,
-    'text' for anything else, null for JSON null."""
+def value_kind(v: Column, text: Column) -> Column:
+    """'int' for a number written without fraction or exponent, 'frac' for other numbers,
+    'text' for anything else, null for JSON null.
+
+    The variant ``v`` tells numbers from strings; it drops trailing zeros, so whether a number has
+    a fraction is read from its ``text``: 1.0 has one.
+    """
     t = F.schema_of_variant(v)
+    number = t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(None))
-        .when(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("int"))
-        .when(t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit("frac"))
+        .when(number, F.when(text.rlike("[.eE]"), F.lit("frac")).otherwise(F.lit("int")))
         .otherwise(F.lit("text"))
     )
 
 
 def explode_features(df: DataFrame, keep: Sequence[str] = ("use_case", "uid"), c: str = "features") -> DataFrame:
     """One row per (record, key): position of the key in the text, value, kind."""
-    exploded = df.select(*keep, F.posexplode(feature_map(c)).alias("pos", "key", "value"))
-    return exploded.withColumn("kind", value_kind(F.col("value")))
+    parsed = df.select(*keep, feature_map(c).alias("_v"), F.from_json(F.col(c), "map<string,string>").alias("_t"))
+    cells = F.arrays_zip(F.map_keys("_v").alias("key"), F.map_values("_v").alias("value"), F.map_values("_t").alias("text"))
+    exploded = parsed.select(*keep, F.posexplode(cells).alias("pos", "_c"))
+    return exploded.select(*keep, "pos", F.col("_c.key").alias("key"), F.col("_c.value").alias("value"),
+                           value_kind(F.col("_c.value"), F.col("_c.text")).alias("kind"))
 
 
 def key_profile(exploded: DataFrame, group: Sequence[str] = ("use_case",)) -> DataFrame:

@@ -19,12 +19,12 @@ def collect_image_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_image_pairs(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 42, out: str | None = None) -> DataFrame:
-    """Assign pairs to train or test and copy both files under train_split/ or test_split/."""
+    """Assign pairs to train or test and copy both files, with their folders, under train_split/ or test_split/."""
     files = read_table(spark, root, "image_files")
     split = an.split_pairs(an.image_pairs(files), test_share, seed)
     target = out or new_run_dir(spark, "image-split")
     placed = files.join(split, "path").select(
-        F.concat(F.lit(target + "/"), F.col("split"), F.lit("_split/"), F.regexp_extract("path", r"([^/]*)$", 1)).alias("_dest"), "content")
+        F.concat(F.lit(target + "/"), F.col("split"), F.lit("_split/"), F.regexp_extract("path", r"((?:[^/]+/){0,2}[^/]*)$", 1)).alias("_dest"), "content")
     write_files(placed, "_dest", "content")
     return split
 

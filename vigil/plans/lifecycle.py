@@ -32,6 +32,7 @@ from vigil.operators.neighbours import exact_neighbours, vote
 from vigil.operators.registry import next_versions, register_candidates
 from vigil.operators.transform import FeatureState, fit_state, model_input
 from vigil.plans.usecases import USE_CASES
+from vigil.sources.tables import read_or_empty
 
 PRESETS = {"intrusion": "intrusion", "multiclass": "multiclass", "malware": "malware", "phishing": "phishing"}
 REGISTRY_SCHEMA = (
@@ -75,10 +76,7 @@ class Lifecycle:
         return f"{self.root}/models/{use_case}/version{version}/{name}-version{version}-model"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.root}/{name}", schema)
 
     # -- views ---------------------------------------------------------------
     def registry_view(self) -> DataFrame:
@@ -107,7 +105,7 @@ class Lifecycle:
         state.save(self.spark, f"{self.root}/{'experiment/states' if experiment else 'states'}/{use_case}/version{version}")
         # Each attempt tags its rows, so a rerun of a stopped preparation appends
         # beside the old rows instead of replacing them, and readers take only theirs.
-        attempt = uuid.uuid4().hex
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         snap = prepared_frame(state, rows, seed, test_fraction).select(
             F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"), "uid", "label", "features", "split",
             F.lit(attempt).alias("attempt"))
@@ -126,8 +124,8 @@ class Lifecycle:
     def read_snapshot(self, snap_path: str, use_case: str, version: int) -> DataFrame:
         """The prepared split of one version (its latest attempt); partition pruning reads only its folders."""
         snap = self.spark.read.parquet(snap_path).where((F.col("use_case") == use_case) & (F.col("version") == version))
-        attempt = self.attempts.get((snap_path, use_case, version))
-        return snap.where(F.col("attempt") == attempt) if attempt else snap
+        attempt = self.attempts.get((snap_path, use_case, version)) or snap.agg(F.max("attempt")).first()[0]
+        return snap.where(F.col("attempt") == attempt)
 
     # -- train -------------------------------------------------------------------
     def train_candidates(self, use_case: str, state: FeatureState, data: DataFrame, version: int,

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 from collections.abc import Sequence
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,15 @@ def unzip_members(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(members, "path string, length long, content binary")
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that a path or URI names, and the path in it; an unknown scheme is an error."""
+    found = re.match(r"(\w[\w+.-]*)://([^/]*)(/.*)", path)
+    if not found or found[1] == "file":
+        return fs.LocalFileSystem(), found[3] if found else path.removeprefix("file:")
+    store, base = fs.FileSystem.from_uri(f"{found[1]}://{found[2]}/")
+    return store, base.rstrip("/") + found[3]
+
+
 def write_files(df: DataFrame, path_col: str, content_col: str) -> int:
     """Write each row's bytes to the file named by ``path_col`` (a path every executor can reach).
 
@@ -98,10 +109,10 @@ def write_files(df: DataFrame, path_col: str, content_col: str) -> int:
         for pdf in batches:
             n = 0
             for dest, data in zip(pdf["_dest"], pdf["_data"]):
-                local = dest.replace("file:", "", 1)
-                os.makedirs(os.path.dirname(local), exist_ok=True)
-                with open(local, "wb") as fh:
-                    fh.write(bytes(data) if data is not None else b"")
+                store, path = file_system(dest)
+                store.create_dir(os.path.dirname(path), recursive=True)
+                with store.open_output_stream(path) as out:
+                    out.write(bytes(data) if data is not None else b"")
                 n += 1
             yield pd.DataFrame({"n": [n]})
 
