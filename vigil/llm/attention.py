@@ -90,6 +90,9 @@ def classes_of(ids: np.ndarray, counts: np.ndarray, random: np.random.Generator)
     np.add.at(seen, (ids[1:][after], place[ids[:-1]][after]), 1)
     size = seen.sum(axis=1)
     points = np.flatnonzero(size)
+    kind = np.full(len(counts), CLASSES - 1)
+    if not len(points):
+        return kind
     vectors = np.sqrt(seen[points] / size[points, None])
     often = np.flatnonzero(size[points] >= np.sort(size[points])[-min(len(points), 2000)])
     centres = vectors[random.choice(often, min(CLASSES - 1, len(often)), replace=False)]
@@ -97,7 +100,6 @@ def classes_of(ids: np.ndarray, counts: np.ndarray, random: np.random.Generator)
         nearest = (vectors[often] @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
         for c in np.unique(nearest):
             centres[c] = np.average(vectors[often][nearest == c], axis=0, weights=size[points][often][nearest == c])
-    kind = np.full(len(counts), CLASSES - 1)
     kind[points] = (vectors @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
     return kind
 
