@@ -1,27 +1,20 @@
 """The retraining loop as Spark jobs: prepare a version, snapshot it, train and
 register candidates, promote the best, and purge consumed feedback.
 
-State lives in append-only Parquet folders under one lifecycle root:
-
-    snapshots/use_case=/version=/split=/   prepared rows (uid, label, features)
-    states/<use_case>/version<v>/          fitted preprocessing
-    datasets/                              one row per dataset version
-    models/<use_case>/version<v>/<name>-version<v>-model
-    registry/                              registered candidates (appended)
-    promotions/                            promotion decisions (appended)
-    purged/                                consumed prediction keys (appended)
-
-The stored base tables (feature store, registry, predictions) are read-only
-inputs; the folders above add to them, and views combine both.
+State lives in append-only Parquet folders under one root, each split by run (``RunState``):
+
+    labels, snapshots, datasets, registry, promotions, purged
+    files/<run>/    saved preprocessing and models
+    runs            finished runs
+
+The base tables (feature store, registry, predictions) are only read; views add the
+rows above to them.  A root given again continues where the last finished run ended.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
-from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +22,11 @@ from vigil.functions.columns import unit_hash
 from vigil.operators import models as md
 from vigil.operators import metrics as mt
 from vigil.operators.neighbours import exact_neighbours, vote
-from vigil.operators.registry import next_versions, register_candidates
+from vigil.operators.feedback import upsert_labels
+from vigil.operators.registry import next_versions, promote, register_candidates
 from vigil.operators.transform import FeatureState, fit_state, model_input
+from vigil.plans.state import RunState
 from vigil.plans.usecases import USE_CASES
-from vigil.sources.tables import read_or_empty
 
 PRESETS = {"intrusion": "intrusion", "multiclass": "multiclass", "malware": "malware", "phishing": "phishing"}
 REGISTRY_SCHEMA = (
@@ -40,6 +34,9 @@ REGISTRY_SCHEMA = (
     "precision double, recall double, map50_95 double, map50 double, map75 double, train_time double, "
     "test_time double, created_at timestamp_ntz"
 )
+PROMOTIONS_SCHEMA = "use_case string, name string, version bigint, promoted_at timestamp_ntz"
+LABELS_SCHEMA = "use_case string, uid string, old_outcome int, new_outcome int"
+SNAPSHOT_SCHEMA = "uid string, label int, features array<double>, use_case string, version bigint, split string"
 
 
 def split_column(seed: int, test_fraction: float, key: str = "uid"):
@@ -60,31 +57,40 @@ def prepared_frame(state: FeatureState, rows: DataFrame, seed: int, test_fractio
     return out.withColumn("split", split_column(seed, test_fraction))
 
 
-@dataclass
 class Lifecycle:
-    spark: SparkSession
-    root: str
-    store: DataFrame
-    registry: DataFrame
-    attempts: dict = field(default_factory=dict)
+    """One use case's loop over the base tables and the state under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, store: DataFrame, registry: DataFrame):
+        self.spark, self.base_store, self.base_registry = spark, store, registry
+        self.state = RunState(spark, root)
 
     # -- paths -------------------------------------------------------------
     def state_path(self, use_case: str, version: int) -> str:
-        return f"{self.root}/states/{use_case}/version{version}"
+        return f"{self.state.root}/files/{self.state.run}/states/{use_case}/version{version}"
 
     def model_uri(self, use_case: str, version: int, name: str) -> str:
-        return f"{self.root}/models/{use_case}/version{version}/{name}-version{version}-model"
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/{name}", schema)
+        return f"{self.state.root}/files/{self.state.run}/models/{use_case}/version{version}/{name}-version{version}-model"
 
     # -- views ---------------------------------------------------------------
+    @property
+    def store(self) -> DataFrame:
+        """The feature store with the labels that reviews gave; the latest run's label counts."""
+        labels = self.state.read("labels", LABELS_SCHEMA)
+        return upsert_labels(self.base_store, labels.groupBy("use_case", "uid").agg(F.max_by("new_outcome", "run").alias("new_outcome")))
+
+    def unconsumed(self, predictions: DataFrame) -> DataFrame:
+        """The predictions that no finished run purged."""
+        gone = self.state.read("purged", predictions.schema).select(
+            *[F.col(c).alias(f"_{c}") for c in predictions.columns]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in predictions.columns]
+        return predictions.join(gone, same, "left_anti")
+
     def registry_view(self) -> DataFrame:
         """Base registry plus registered candidates, with in_use derived from the promotion log."""
-        added = self._read("registry", REGISTRY_SCHEMA)
-        reg = self.registry.select(added.columns).unionByName(added)
-        promos = self._read("promotions", "use_case string, name string, version bigint, promoted_at timestamp_ntz, seq bigint")
-        latest = promos.groupBy("use_case").agg(F.max_by(F.struct("name", "version"), F.struct("promoted_at", "seq")).alias("_p"))
+        added = self.state.read("registry", REGISTRY_SCHEMA).drop("run")
+        reg = self.base_registry.select(added.columns).unionByName(added)
+        promos = self.state.read("promotions", PROMOTIONS_SCHEMA)
+        latest = promos.groupBy("use_case").agg(F.max_by(F.struct("name", "version"), "run").alias("_p"))
         latest = latest.select("use_case", F.col("_p.name").alias("_pn"), F.col("_p.version").alias("_pv"))
         joined = reg.join(latest, "use_case", "left")
         in_use = F.when(F.col("_pn").isNull(), F.col("in_use")).otherwise((F.col("name") == F.col("_pn")) & (F.col("version") == F.col("_pv")))
@@ -95,37 +101,28 @@ class Lifecycle:
         return int(row["next_version"])
 
     # -- prepare ---------------------------------------------------------------
-    def prepare_version(self, use_case: str, version: int | None = None, seed: int = 42, test_fraction: float = 0.2,
-                        experiment: bool = False) -> tuple[FeatureState, int, str]:
+    def prepare_version(self, use_case: str, seed: int = 42, test_fraction: float = 0.2,
+                        experiment: bool = False) -> tuple[FeatureState, int]:
         """Fit the preset on the labelled rows, write the state, the snapshot and a dataset version row."""
         rows = labelled_store_rows(self.store, use_case)
         state = fit_state(rows, use_case, PRESETS[use_case])
-        version = 0 if experiment else (version if version is not None else self.next_version(use_case))
-        where = "experiment/snapshots" if experiment else "snapshots"
-        state.save(self.spark, f"{self.root}/{'experiment/states' if experiment else 'states'}/{use_case}/version{version}")
-        # Each attempt tags its rows, so a rerun of a stopped preparation appends
-        # beside the old rows instead of replacing them, and readers take only theirs.
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        version = 0 if experiment else self.next_version(use_case)
+        state.save(self.spark, self.state_path(use_case, version))
         snap = prepared_frame(state, rows, seed, test_fraction).select(
-            F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"), "uid", "label", "features", "split",
-            F.lit(attempt).alias("attempt"))
-        snap_path = f"{self.root}/{where}"
-        snap.write.mode("append").partitionBy("use_case", "version", "split").parquet(snap_path)
-        self.attempts[(snap_path, use_case, version)] = attempt
+            "uid", "label", "features", F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"), "split")
+        self.state.append("snapshots", snap, by=("use_case", "version", "split"))
         if not experiment:
             types = F.create_map(*[x for k, t in state.schema for x in (F.lit(k), F.lit(t))])
-            meta = self.spark.range(1).select(
+            self.state.append("datasets", self.spark.range(1).select(
                 F.lit(use_case).alias("use_case"), F.lit(version).cast("bigint").alias("version"),
                 F.localtimestamp().alias("date"), F.lit(len(state.kept)).alias("features"), types.alias("types"),
-                F.lit(self.state_path(use_case, version)).alias("state_uri"))
-            meta.write.mode("append").parquet(f"{self.root}/datasets")
-        return state, version, snap_path
+                F.lit(self.state_path(use_case, version)).alias("state_uri")))
+        return state, version
 
-    def read_snapshot(self, snap_path: str, use_case: str, version: int) -> DataFrame:
-        """The prepared split of one version (its latest attempt); partition pruning reads only its folders."""
-        snap = self.spark.read.parquet(snap_path).where((F.col("use_case") == use_case) & (F.col("version") == version))
-        attempt = self.attempts.get((snap_path, use_case, version)) or snap.agg(F.max("attempt")).first()[0]
-        return snap.where(F.col("attempt") == attempt)
+    def read_snapshot(self, use_case: str, version: int) -> DataFrame:
+        """The prepared rows of one version; partition pruning reads only its folders."""
+        snap = self.state.read("snapshots", SNAPSHOT_SCHEMA)
+        return snap.where((F.col("use_case") == use_case) & (F.col("version") == version)).drop("run")
 
     # -- train -------------------------------------------------------------------
     def train_candidates(self, use_case: str, state: FeatureState, data: DataFrame, version: int,
@@ -189,19 +186,16 @@ class Lifecycle:
         # are materialised first; a rerun finds them registered and adds nothing.
         new = register_candidates(self.registry_view(), rows).collect()
         if new:
-            self.spark.createDataFrame(new, REGISTRY_SCHEMA).write.mode("append").parquet(f"{self.root}/registry")
+            self.state.append("registry", self.spark.createDataFrame(new, REGISTRY_SCHEMA))
         return rows
 
     def promote(self, use_case: str) -> tuple[str | None, int | None, bool]:
         """Promote the best candidate of the use case if it passes the gate; log the decision."""
-        from vigil.operators.registry import promote
-
         dec = promote(self.registry_view().where(F.col("use_case") == use_case)).first()
         if dec is None:
             return None, None, False
         if dec["promoted"]:
-            log = self.spark.range(1).select(
+            self.state.append("promotions", self.spark.range(1).select(
                 F.lit(use_case).alias("use_case"), F.lit(dec["name"]).alias("name"), F.lit(dec["version"]).cast("bigint").alias("version"),
-                F.localtimestamp().alias("promoted_at"), F.lit(time.time_ns()).cast("bigint").alias("seq"))
-            log.write.mode("append").parquet(f"{self.root}/promotions")
+                F.localtimestamp().alias("promoted_at")))
         return dec["name"], dec["version"], bool(dec["promoted"])

@@ -25,8 +25,9 @@ from vigil.streaming.messages import first_valid_messages
 SEED = 42
 
 
-def _lifecycle(spark: SparkSession, root: str, label: str) -> Lifecycle:
-    return Lifecycle(spark, new_run_dir(spark, label), read_table(spark, root, "feature_rows"), read_table(spark, root, "model_registry"))
+def loop_of(spark: SparkSession, root: str, label: str, state_dir: str | None = None) -> Lifecycle:
+    """The retraining loop over the tables in ``root``: continued from ``state_dir``, or else in a new folder."""
+    return Lifecycle(spark, state_dir or new_run_dir(spark, label), read_table(spark, root, "feature_rows"), read_table(spark, root, "model_registry"))
 
 
 def fitted(spark: SparkSession, root: str, use_case: str) -> tuple[FeatureState, DataFrame]:
@@ -37,8 +38,8 @@ def fitted(spark: SparkSession, root: str, use_case: str) -> tuple[FeatureState,
 # ----------------------------------------------------------------- prepare ---
 
 def _prepare(spark, root, use_case, columns):
-    life = _lifecycle(spark, root, f"prepare-{use_case}")
-    state, version, _ = life.prepare_version(use_case)
+    life = loop_of(spark, root, f"prepare-{use_case}")
+    state, _ = life.prepare_version(use_case)
     frame = state.to_frame(spark)
     if "rows_kept" in columns:
         frame = frame.withColumn("rows_kept", F.lit(state.rows_kept).cast("bigint"))
@@ -258,20 +259,20 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """All seven candidate types on one prepared phishing split, without registering them."""
     state, rows = fitted(spark, root, "phishing")
     data = prepared_frame(state, rows, SEED, 0.2)
-    life = _lifecycle(spark, root, "compare-phishing")
+    life = loop_of(spark, root, "compare-phishing")
     out = life.train_candidates("phishing", state, data, version=0, names=USE_CASES["phishing"].candidates, save=False)
     return out.select(F.col("name").alias("model"), "accuracy", "precision", "recall", "f1", "train_time", "test_time")
 
 
 # ---------------------------------------------------------------- cycles ---
 
-def train_use_case_candidates(spark: SparkSession, root: str, use_case: str) -> DataFrame:
+def train_use_case_candidates(spark: SparkSession, root: str, use_case: str, state_dir: str | None = None) -> DataFrame:
     """Prepare the next version, train its candidates on the snapshot, save and register them."""
-    life = _lifecycle(spark, root, f"train-{use_case}")
-    state, version, snap = life.prepare_version(use_case)
-    data = life.read_snapshot(snap, use_case, version)
-    cands = life.train_candidates(use_case, state, data, version)
+    life = loop_of(spark, root, f"train-{use_case}", state_dir)
+    state, version = life.prepare_version(use_case)
+    cands = life.train_candidates(use_case, state, life.read_snapshot(use_case, version), version)
     life.register(use_case, cands)
+    life.state.finish(f"train {use_case} {version}")
     return cands.select("name", "version", "uri", "accuracy", "precision", "recall", "f1", "train_time", "test_time")
 
 
@@ -293,42 +294,8 @@ def train_multiclass_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def experiment_cycle(spark: SparkSession, root: str, use_case: str = "intrusion") -> DataFrame:
     """Prepare and train as version 0 under an experiment folder; nothing is registered or promoted."""
-    life = _lifecycle(spark, root, f"experiment-{use_case}")
-    state, version, snap = life.prepare_version(use_case, experiment=True)
-    data = life.read_snapshot(snap, use_case, version)
+    life = loop_of(spark, root, f"experiment-{use_case}")
+    state, version = life.prepare_version(use_case, experiment=True)
+    data = life.read_snapshot(use_case, version)
     cands = life.train_candidates(use_case, state, data, version, save=False)
     return cands.select("name", "version", "accuracy", "precision", "recall", "f1", "train_time", "test_time")
-
-
-def retrain_cycle(spark: SparkSession, root: str, use_case: str = "multiclass", rule: str = "feedback", n: int = 10) -> DataFrame:
-    """One retraining cycle: apply reviews to store labels, check the trigger, and when it
-    fires prepare the next version, train, register, promote, then purge consumed feedback."""
-    from vigil.operators import feedback as fb
-    from vigil.operators.registry import active_models
-
-    life = _lifecycle(spark, root, f"cycle-{use_case}")
-    preds, verdicts = read_table(spark, root, "predictions"), read_table(spark, root, "verdicts")
-    changes = fb.apply_reviews(life.store.where(F.col("use_case") == use_case), preds, verdicts)
-    fb.upsert_labels(life.store, changes).write.parquet(f"{life.root}/store")
-    life.store = spark.read.parquet(f"{life.root}/store")
-    reg = life.registry_view()
-    if rule == "count":
-        trig = fb.retrain_on_count(spark, preds, reg, [use_case]).first()
-        triggered, reason, purge = bool(trig["triggered"]), ("count" if trig["triggered"] else None), False
-    else:
-        trig = fb.retrain_on_feedback(spark, life.store, preds, reg, n=n, use_cases=[use_case]).first()
-        triggered, reason, purge = bool(trig["triggered"]), trig["reason"], bool(trig["purge"])
-    schema = "use_case string, triggered boolean, reason string, version bigint, active_name string, active_version bigint, promoted boolean"
-    if not triggered:
-        return spark.createDataFrame([(use_case, False, reason, None, None, None, None)], schema)
-    state, version, snap = life.prepare_version(use_case)
-    cands = life.train_candidates(use_case, state, life.read_snapshot(snap, use_case, version), version)
-    life.register(use_case, cands)
-    _, _, promoted = life.promote(use_case)
-    if purge:
-        # Only after training succeeded: log the reviewed predictions as consumed.
-        consumed = fb.scored_pairs(preds.where(F.col("use_case") == use_case), life.store).select("use_case", "uid").distinct()
-        consumed.withColumn("purged_at", F.localtimestamp()).write.mode("append").parquet(f"{life.root}/purged")
-    act = active_models(life.registry_view()).where(F.col("use_case") == use_case).first()
-    return spark.createDataFrame(
-        [(use_case, True, reason, version, act["name"] if act else None, act["version"] if act else None, promoted)], schema)

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet folder, or no rows if nothing was written there yet.  Other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
