@@ -156,6 +156,21 @@ def online_accuracy(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
     ).withColumn("accuracy", F.col("correct") / F.col("judged"))
 
 
+def reviewer_agreement(verdicts: DataFrame) -> DataFrame:
+    """How often each reviewer agrees with all others who judged the same record.
+
+    A reviewer's latest decisive verdict on a record counts.
+    """
+    v = verdicts.where(is_decisive()).select(*KEY, "reviewer", verdict_text("verdict").alias("verdict"), "reviewed_at", "verdict_id")
+    own = v.groupBy(*KEY, "reviewer").agg((F.max_by("verdict", F.struct("reviewed_at", "verdict_id")) == "incorrect").alias("no"))
+    record = Window.partitionBy(*KEY)
+    judges, against = F.count(F.lit(1)).over(record), F.count_if("no").over(record)
+    seen = own.select("reviewer", "no", (judges > 1).alias("shared"), ((judges > 1) & against.isin(F.lit(0), judges)).alias("agreed"))
+    return seen.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("judged"), F.count_if("no").alias("rejected"), F.count_if("shared").alias("shared"),
+        F.count_if("agreed").alias("agreed")).withColumn("agreement", F.try_divide("agreed", "shared"))
+
+
 def table_counts(store: DataFrame, predictions: DataFrame, registry: DataFrame) -> DataFrame:
     """Counts the triggers read: predictions, labelled and unlabelled store rows, versions."""
     p = predictions.groupBy("use_case").agg(F.count(F.lit(1)).alias("predictions"))

@@ -75,6 +75,10 @@ def purge_consumed(spark: SparkSession, root: str) -> DataFrame:
     return fb.purge_consumed(*_tables(spark, root, "feature_rows", "predictions"))
 
 
+def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return fb.reviewer_agreement(read_table(spark, root, "verdicts"))
+
+
 def register_models(spark: SparkSession, root: str) -> DataFrame:
     out = rg.resolve_registry(read_table(spark, root, "model_registry"))
     return out.select("use_case", "name", "version", "uri", "accuracy", "f1", "precision", "recall", "map50", "train_time", "test_time", "created_at")
@@ -349,3 +353,20 @@ SELECT c.use_case,
        coalesce(b.name IS NOT NULL AND (g.gate IS NULL OR b.metric >= g.gate), false) AS promoted
 FROM cases c LEFT JOIN gates g USING (use_case) LEFT JOIN best b USING (use_case) LEFT JOIN cur USING (use_case)
 """
+
+REVIEWER_AGREEMENT_SQL = """
+WITH own AS (
+    SELECT use_case, uid, reviewer, lower(trim(verdict)) AS verdict FROM verdicts
+    WHERE lower(trim(verdict)) IN ('correct', 'incorrect')
+    QUALIFY row_number() OVER (PARTITION BY use_case, uid, reviewer ORDER BY reviewed_at DESC, verdict_id DESC) = 1
+),
+judged AS (
+    SELECT a.reviewer, a.verdict, count(b.reviewer) AS others, count(b.reviewer) FILTER (WHERE b.verdict <> a.verdict) AS against
+    FROM own a LEFT JOIN own b ON a.use_case = b.use_case AND a.uid = b.uid AND a.reviewer <> b.reviewer
+    GROUP BY a.use_case, a.uid, a.reviewer, a.verdict
+)
+SELECT reviewer, count(*) AS judged, count(*) FILTER (WHERE verdict = 'incorrect') AS rejected,
+       count(*) FILTER (WHERE others > 0) AS shared, count(*) FILTER (WHERE others > 0 AND against = 0) AS agreed,
+       count(*) FILTER (WHERE others > 0 AND against = 0) / nullif(count(*) FILTER (WHERE others > 0), 0) AS agreement
+FROM judged GROUP BY reviewer
+"""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import binarize_label, map_label
 from vigil.functions.json_features import infer_schema, unpack_features
-from vigil.operators.store import check_constraints, labelled_rows, load_feature_store
+from vigil.operators.store import STORE_COLUMNS, check_constraints, labelled_rows, load_feature_store
+from vigil.plans.state import RunState
 from vigil.plans.usecases import ATTACK_CLASSES
+from vigil.session import new_run_dir
 from vigil.sources.tables import read_table
 
 # Status text of the phishing source mapped to its binary label.
@@ -17,31 +19,55 @@ PHISHING_STATUS = {"legitimate": 0, "phishing": 1}
 FLOW_FILE_ORDER = ("training", "testing")
 
 
-def load_intrusion_store(spark: SparkSession, root: str) -> DataFrame:
+def load_intrusion_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     df = read_table(spark, root, "connections")
     features = [c for c in df.columns if c != "outcome"]
-    return load_feature_store(df, "intrusion", binarize_label("outcome", "normal."), features)
+    return load_feature_store(df, "intrusion", binarize_label("outcome", "normal."), features, uid_start)
 
 
-def load_multiclass_store(spark: SparkSession, root: str) -> DataFrame:
+def load_multiclass_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     """Training-file rows get the first uids, testing-file rows continue after them."""
     df = read_table(spark, root, "flows")
     features = [c for c in df.columns if c not in ("source_file", "attack_cat")]
     file_rank = F.when(F.lower("source_file").contains(FLOW_FILE_ORDER[0]), 0).otherwise(1)
     codes = {name: i for i, name in enumerate(ATTACK_CLASSES)}
-    return load_feature_store(df, "multiclass", map_label("attack_cat", codes), features, order=[file_rank.alias("_file")])
+    return load_feature_store(df, "multiclass", map_label("attack_cat", codes), features, uid_start, order=[file_rank.alias("_file")])
 
 
-def load_malware_store(spark: SparkSession, root: str) -> DataFrame:
+def load_malware_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     df = read_table(spark, root, "binaries")
     features = [c for c in df.columns if c != "legitimate"]
-    return load_feature_store(df, "malware", F.col("legitimate").cast("int"), features)
+    return load_feature_store(df, "malware", F.col("legitimate").cast("int"), features, uid_start)
 
 
-def load_phishing_store(spark: SparkSession, root: str) -> DataFrame:
+def load_phishing_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     df = read_table(spark, root, "webpages")
     features = [c for c in df.columns if c != "status"]
-    return load_feature_store(df, "phishing", map_label("status", PHISHING_STATUS), features)
+    return load_feature_store(df, "phishing", map_label("status", PHISHING_STATUS), features, uid_start)
+
+
+LOADERS = {"intrusion": load_intrusion_store, "multiclass": load_multiclass_store, "malware": load_malware_store, "phishing": load_phishing_store}
+STORE_SCHEMA = "uid string, features string, outcome int, timestamp timestamp_ntz, use_case string"
+
+
+def incremental_store_load(spark: SparkSession, root: str, state_dir: str | None = None, delivery: str = "first") -> DataFrame:
+    """Append the delivered raw tables to the feature store; returns the whole store.
+
+    Uids continue after each use case's highest decimal one.  ``state_dir`` keeps the appended rows; a
+    use case's file of a ``delivery`` that it already holds is not loaded again.
+    """
+    state = RunState(spark, state_dir or new_run_dir(spark, "store-load"))
+    base = read_table(spark, root, "feature_rows").select(*STORE_COLUMNS)
+    for use_case, load in LOADERS.items():
+        step = f"load {delivery} {use_case}"
+        if step in state.results():
+            continue
+        number = F.when(F.col("uid").rlike("^[0-9]+$"), F.expr("try_cast(uid AS decimal(38, 0))"))
+        stored = base.unionByName(state.read("store", STORE_SCHEMA).drop("run")).where(F.col("use_case") == use_case)
+        highest = stored.agg(F.max(number)).first()[0]
+        state.append("store", load(spark, root, int(highest or 0) + 1))
+        state.finish(step)
+    return base.unionByName(state.read("store", STORE_SCHEMA).drop("run"))
 
 
 def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
