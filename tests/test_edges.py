@@ -11,6 +11,8 @@ from vigil.operators import metrics as mt
 from vigil.operators import profile as prof
 from vigil.operators import registry as rg
 from vigil.operators import annotations as an
+from vigil.operators.transform import FeatureState, fit_state
+from vigil.session import new_run_dir
 
 
 def test_zscore_skips_nulls(spark):
@@ -30,12 +32,14 @@ def test_boxcox_fixed_lambda(spark):
 
 
 def test_encode_unseen_value_gets_next_code(spark):
-    fit = spark.createDataFrame([("udp",), ("tcp",), ("icmp",)], "proto string")
-    codes = feat.ordinal_codes(fit, ["proto"]).orderBy("code").collect()
-    cats = [r["value"] for r in codes]
-    assert cats == ["icmp", "tcp", "udp"]
-    new = spark.createDataFrame([("udp",), ("gre",)], "proto string")
-    assert [r[0] for r in new.select(feat.encode_with(cats, "proto")).collect()] == [2.0, 3.0]
+    rows = [("1", 0, '{"proto": "udp"}'), ("2", 1, '{"proto": "tcp"}'), ("3", 1, '{"proto": "icmp"}'), ("4", 0, '{"proto": null}')]
+    state = fit_state(spark.createDataFrame(rows, "uid string, outcome int, features string"), "intrusion", "intrusion")
+    assert state.to_frame(spark).first()["categories"] == ["icmp", "tcp", "udp"]
+    path = f"{new_run_dir(spark, 'state')}/state"
+    state.save(spark, path)
+    new = spark.createDataFrame([("a", '{"proto": "udp"}'), ("b", '{"proto": "gre"}'), ("c", "{}")], "uid string, features string")
+    for s in (state, FeatureState.load(spark, path)):
+        assert dict(s.transform(new, keep=("uid",)).collect()) == {"a": [2.0], "b": [3.0], "c": [None]}
 
 
 def test_constant_columns_count_null_as_value(spark):

@@ -49,14 +49,6 @@ def ordinal_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("column", "value", code.cast("int").alias("code"), "n")
 
 
-def encode_with(categories: Sequence[str], c: str | Column) -> Column:
-    """Index of the value among fitted categories; an unseen value gets len(categories)."""
-    x = F.col(c) if isinstance(c, str) else c
-    arr = F.array(*[F.lit(v) for v in categories]) if categories else F.array().cast("array<string>")
-    pos = F.array_position(arr, x.cast("string"))
-    return F.when(x.isNull(), F.lit(None)).when(pos > 0, pos - 1).otherwise(F.lit(len(categories))).cast("double")
-
-
 def target_correlation(df: DataFrame, columns: Sequence[str], label: Column) -> DataFrame:
     """(column, r, n): Pearson r of each column with the label over pairwise non-null rows."""
     from vigil.operators.profile import long_numeric

@@ -97,7 +97,8 @@ class FitContext:
     num_classes: int
     feature_variance: float = 1.0
     seed: int = 42
-    max_iter: int = 100
+    max_iter: int = 1000
+    penalty: float = 1.0  # of the logistic regression; 1 is the usual strength
 
 
 def make_candidate(name: str, ctx: FitContext) -> Pipeline:
@@ -105,7 +106,7 @@ def make_candidate(name: str, ctx: FitContext) -> Pipeline:
     n = max(ctx.n_train, 1)
     if name == "lrc":
         # C = 1 on the summed loss equals an L2 strength of 1/n on Spark's mean loss.
-        est = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, maxIter=1000, regParam=1.0 / n,
+        est = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, maxIter=1000, regParam=ctx.penalty / n,
                                  elasticNetParam=0.0, standardization=False, tol=1e-4)
     elif name == "rfc":
         est = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=100, impurity="gini",
@@ -124,7 +125,7 @@ def make_candidate(name: str, ctx: FitContext) -> Pipeline:
         return Pipeline(stages=[rff, svm])
     elif name == "sgd":
         # Hinge loss is not smooth, so L-BFGS rarely meets tol early; the one-against-rest
-        # fits run in parallel and are capped at ctx.max_iter passes.
+        # fits run in parallel.
         base = LinearSVC(featuresCol=FEATURES, labelCol=LABEL, regParam=1e-4, tol=1e-3, maxIter=ctx.max_iter)
         est = OneVsRest(classifier=base, featuresCol=FEATURES, labelCol=LABEL, parallelism=max(ctx.num_classes, 1))
     elif name == "ann":

@@ -1,18 +1,18 @@
 """Versioned preprocessing state: fitted once per dataset version, replayed on
 new batches and streams.
 
-The state is one row per feature key (position, action, fitted numbers,
-categories, drop reason).  Fitting costs one aggregate over the labelled rows
-(two when text keys need their codes correlated, three for malware's
-collinearity pass), and only per-key numbers reach the driver.  Applying the
-state is a single projection with the numbers as literals, identical for batch
-and streaming frames.
+The state is one row per feature key (position, action, fitted numbers, drop
+reason) and a table of the text values' codes.  Fitting costs one aggregate over
+the labelled rows (two when text keys need their codes correlated, three for
+malware's collinearity pass), and only per-key numbers reach the driver.
+Applying the state is a projection with the numbers as literals after a join
+with each text key's codes, whatever their number.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import astuple, dataclass, fields
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import boxcox, pearson, quoted
 from vigil.functions.json_features import infer_schema, unpack_features
-from vigil.operators.features import correlation_pairs, encode_with
+from vigil.operators.features import correlation_pairs, ordinal_codes
+from vigil.session import new_run_dir
 
 STATE_SCHEMA = (
     "column string, position int, kind string, action string, mean double, sd double, "
-    "categories array<string>, r double, reason string, partner string"
+    "seen bigint, r double, reason string, partner string"
 )
 
 
@@ -36,7 +37,7 @@ class FeatureSpec:
     action: str = "drop"  # 'scale', 'encode', 'boxcox_scale' or 'drop'
     mean: float | None = None
     sd: float | None = None
-    categories: list[str] | None = None
+    seen: int | None = None  # distinct values of a text key; an unseen value gets this code
     r: float | None = None
     reason: str | None = None
     partner: str | None = None
@@ -50,7 +51,7 @@ class FeatureState:
     specs: list[FeatureSpec]
     drop_null_rows: bool = False
     rows_kept: int | None = None
-    extra: dict = field(default_factory=dict)
+    codes: DataFrame | None = None  # column, value, code of the text keys
 
     @property
     def kept(self) -> list[FeatureSpec]:
@@ -60,12 +61,18 @@ class FeatureState:
     def kept_names(self) -> list[str]:
         return [s.column for s in self.kept]
 
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([astuple(s) for s in sorted(self.specs, key=lambda s: s.position)], STATE_SCHEMA)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (s.column, s.position, s.kind, s.action, s.mean, s.sd, s.categories, s.r, s.reason, s.partner)
-            for s in sorted(self.specs, key=lambda s: s.position)
-        ]
-        return spark.createDataFrame(rows, STATE_SCHEMA)
+        """One row per key, with the text keys' categories in the order of their codes."""
+        rows = self._rows(spark)
+        if self.codes is None:
+            return rows.withColumn("categories", F.lit(None).cast("array<string>")).drop("seen")
+        pairs = F.array_sort(F.collect_list(F.struct("code", "value")))
+        lists = self.codes.groupBy("column").agg(F.transform(pairs, lambda p: p["value"]).alias("categories"))
+        categories = F.when(F.col("seen").isNotNull(), F.coalesce("categories", F.array().cast("array<string>")))
+        return rows.join(lists, "column", "left").withColumn("categories", categories).drop("seen").orderBy("position")
 
     def types(self) -> dict[str, str]:
         return dict(self.schema)
@@ -73,30 +80,32 @@ class FeatureState:
     # -- persistence -----------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"use_case": self.use_case, "preset": self.preset, "schema": self.schema,
-                "drop_null_rows": self.drop_null_rows, "rows_kept": self.rows_kept, "extra": self.extra}
-        self.to_frame(spark).withColumn("meta", F.lit(json.dumps(meta))).coalesce(1).write.parquet(path)
+                "drop_null_rows": self.drop_null_rows, "rows_kept": self.rows_kept, "codes": self.codes is not None}
+        if self.codes is not None:
+            self.codes.write.parquet(f"{path}-codes")
+        self._rows(spark).withColumn("meta", F.lit(json.dumps(meta))).coalesce(1).write.parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureState":
         rows = spark.read.parquet(path).collect()
         meta = json.loads(rows[0]["meta"])
-        specs = [FeatureSpec(r["column"], r["position"], r["kind"], r["action"], r["mean"], r["sd"],
-                             list(r["categories"]) if r["categories"] is not None else None, r["r"], r["reason"], r["partner"])
-                 for r in rows]
+        specs = [FeatureSpec(*[r[f.name] for f in fields(FeatureSpec)]) for r in rows]
+        codes = spark.read.parquet(f"{path}-codes") if meta["codes"] else None
         return FeatureState(meta["use_case"], meta["preset"], [tuple(x) for x in meta["schema"]], specs,
-                            meta["drop_null_rows"], meta["rows_kept"], meta.get("extra", {}))
+                            meta["drop_null_rows"], meta["rows_kept"], codes)
 
     # -- application -----------------------------------------------------
     def value_expr(self, s: FeatureSpec, src: Column) -> Column:
         if s.action == "encode":
-            return encode_with(s.categories or [], src)
+            return F.when(src.isNotNull(), F.coalesce(quoted(code_name(s.column)), F.lit(s.seen))).cast("double")
         x = boxcox(src) if s.action == "boxcox_scale" else src.cast("double")
         if s.mean is None or s.sd is None or s.sd == 0:
             return F.lit(None).cast("double")
         return (x - F.lit(float(s.mean))) / F.lit(float(s.sd))
 
     def unpack(self, df: DataFrame, keep: Sequence[str] = ("uid", "outcome"), c: str = "features") -> DataFrame:
-        return unpack_features(df, self.schema, keep=keep, c=c)
+        """Typed columns of every key, and the codes of the text keys that are kept."""
+        return with_codes(unpack_features(df, self.schema, keep=keep, c=c), self.codes, [s.column for s in self.kept if s.action == "encode"])
 
     def transform_unpacked(self, df: DataFrame, keep: Sequence[str] = ("uid", "outcome")) -> DataFrame:
         """Kept keys' transformed values in position order, as array<double> ``features``."""
@@ -110,6 +119,18 @@ class FeatureState:
         return self.transform_unpacked(self.unpack(df, keep=keep, c=c), keep=keep)
 
 
+def code_name(column: str) -> str:
+    return f"code of {column}"
+
+
+def with_codes(df: DataFrame, codes: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+    """``df`` with each text column's code beside it, null for a value that has none."""
+    for c in columns:
+        own = codes.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("code").alias(code_name(c)))
+        df = df.join(own, quoted(c).cast("string") == F.col("_value"), "left").drop("_value")
+    return df
+
+
 def model_input(df: DataFrame, c: str = "features", out: str = "vec") -> DataFrame:
     """Vector column for Spark ML; a null prepared value counts as 0."""
     from pyspark.ml.functions import array_to_vector
@@ -138,43 +159,20 @@ def _numeric_stats(data: DataFrame, columns: list[str], value=None) -> dict[str,
     return {row["column"]: row.asDict() for row in rows}
 
 
-MAX_CATEGORIES = 100_000
-
-
-def _text_stats(data: DataFrame, columns: list[str], max_categories: int = MAX_CATEGORIES) -> dict[str, dict]:
-    """Per text key: non-null count, single-value flag and sorted distinct values.
-
-    Categories reach the driver only for keys whose distinct count (a sketch
-    from the first pass) is within ``max_categories``; a key above it is an
-    identifier-like column and gets no categories, so it is dropped.
-    """
+def _text_stats(data: DataFrame, columns: list[str]) -> tuple[dict[str, dict], DataFrame | None]:
+    """Per text key: non-null count, single-value flag, distinct values and r of its codes with the outcome; and the codes."""
     if not columns:
-        return {}
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), quoted(c).cast("string").alias("s")) for c in columns])
-    long = data.select(F.inline(cells))
-    rows = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("s").alias("nn"), (F.min("s") == F.max("s")).alias("same"),
-        F.approx_count_distinct("s", 0.05).alias("approx"),
-    ).collect()
-    stats = {row["column"]: row.asDict() for row in rows}
-    small = [c for c, st in stats.items() if st["approx"] <= max_categories]
-    if small:
-        cats = long.where(F.col("column").isin(*small)).groupBy("column").agg(F.array_sort(F.collect_set("s")).alias("cats")).collect()
-        for row in cats:
-            stats[row["column"]]["cats"] = list(row["cats"])
-    for st in stats.values():
-        st.setdefault("cats", None)
-    return stats
-
-
-def _code_correlations(data: DataFrame, specs: list[FeatureSpec]) -> dict[str, float | None]:
-    """r of each text key's fitted codes with the outcome (needs the categories, hence a second pass)."""
-    if not specs:
-        return {}
-    cells = F.array(*[F.struct(F.lit(s.column).alias("column"), encode_with(s.categories or [], quoted(s.column)).alias("t")) for s in specs])
+        return {}, None
+    path = f"{new_run_dir(data.sparkSession, 'codes')}/table"
+    ordinal_codes(data, columns).write.parquet(path)
+    codes = data.sparkSession.read.parquet(path).select("column", "value", "code")
+    seen = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), quoted(code_name(c)).alias("t")) for c in columns])
+    long = with_codes(data, codes, columns).select(F.col("outcome").cast("double").alias("y"), F.inline(cells))
     r, _ = pearson(F.col("t"), F.col("y"))
-    rows = data.select(F.col("outcome").cast("double").alias("y"), F.inline(cells)).groupBy("column").agg(r.alias("r")).collect()
-    return {row["column"]: row["r"] for row in rows}
+    rows = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("t").alias("nn"), (F.min("t") == F.max("t")).alias("same"), r.alias("r")).collect()
+    return {row["column"]: row.asDict() | {"seen": seen.get(row["column"], 0)} for row in rows}, codes
 
 
 def _single_value(st: dict) -> bool:
@@ -203,7 +201,7 @@ def _weak(specs: list[FeatureSpec], threshold: float) -> None:
 def _fit_intrusion(data: DataFrame, use_case: str, schema, threshold: float = 0.05) -> FeatureState:
     specs = _specs(schema)
     num = _numeric_stats(data, [s.column for s in specs if s.kind == "numeric"])
-    txt = _text_stats(data, [s.column for s in specs if s.kind == "categorical"])
+    txt, codes = _text_stats(data, [s.column for s in specs if s.kind == "categorical"])
     for s in specs:
         if s.kind == "numeric":
             st = num[s.column]
@@ -213,43 +211,31 @@ def _fit_intrusion(data: DataFrame, use_case: str, schema, threshold: float = 0.
             s.r = None if constant else st["r"]
         else:
             st = txt[s.column]
-            s.action, s.categories = "encode", st["cats"]
+            s.action, s.seen, s.r = "encode", st["seen"], st["r"]
             constant = _single_value(st)
         if constant:
             s.action, s.reason, s.r = "drop", "constant", None
-        elif s.kind == "categorical" and s.categories is None:
-            s.action, s.reason = "drop", "high_cardinality"
-    text = [s for s in specs if s.kind == "categorical" and s.reason is None]
-    rs = _code_correlations(data, text)
-    for s in text:
-        s.r = rs[s.column]
     _weak(specs, threshold)
-    return FeatureState(use_case, "intrusion", list(schema), specs)
+    return FeatureState(use_case, "intrusion", list(schema), specs, codes=codes)
 
 
 def _fit_multiclass(data: DataFrame, use_case: str, schema, threshold: float = 0.05, leaks=("label",)) -> FeatureState:
     specs = _specs(schema)
     num = _numeric_stats(data, [s.column for s in specs if s.kind == "numeric"], value=boxcox)
-    txt = _text_stats(data, [s.column for s in specs if s.kind == "categorical"])
+    txt, codes = _text_stats(data, [s.column for s in specs if s.kind == "categorical"])
     for s in specs:
         if s.kind == "numeric":
             st = num[s.column]
             s.action, s.mean, s.sd, s.r = "boxcox_scale", st["mean"], st["sd"], st["r"]
         else:
             st = txt[s.column]
-            s.action, s.categories = "encode", st["cats"]
+            s.action, s.seen, s.r = "encode", st["seen"], st["r"]
         if _single_value(st):
             s.action, s.reason, s.r = "drop", "constant", None
         elif s.column in leaks:
             s.action, s.reason, s.r = "drop", "leak", None
-        elif s.kind == "categorical" and s.categories is None:
-            s.action, s.reason = "drop", "high_cardinality"
-    text = [s for s in specs if s.kind == "categorical" and s.reason is None]
-    rs = _code_correlations(data, text)
-    for s in text:
-        s.r = rs[s.column]
     _weak(specs, threshold)
-    return FeatureState(use_case, "multiclass", list(schema), specs)
+    return FeatureState(use_case, "multiclass", list(schema), specs, codes=codes)
 
 
 def _fit_malware(data: DataFrame, use_case: str, schema, identifiers=("name", "md5"), threshold: float = 0.6) -> FeatureState:

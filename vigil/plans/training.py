@@ -220,19 +220,18 @@ def approx_knn_classify(spark: SparkSession, root: str) -> DataFrame:
 def cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """Stratified k-fold accuracy of logistic regression on prepared malware rows.
 
-    Within each class rows get consecutive numbers (bucketed by a hash of uid,
-    never sorted on one task), and fold = number mod k, so fold sizes per class
-    differ by at most one.
+    Within each class rows get consecutive numbers in an order that depends on uid
+    alone, and fold = number mod k, so fold sizes per class differ by at most one.
     """
     state, rows = fitted(spark, root, "malware")
     prep = md.with_label(model_input(state.transform(rows, keep=("uid", "outcome")).withColumnRenamed("outcome", "label")))
-    numbered = assign_sequential_uid(prep.withColumn("_h", unit_hash(SEED, "uid")), order=["label"], name="_seq", key="_h")
+    numbered = assign_sequential_uid(prep.withColumn("_h", F.concat(F.md5("uid"), "uid")), order=["label"], buckets=256, name="_seq", key="_h")
     data = numbered.withColumn("fold", (F.col("_seq").cast("bigint") % folds + 1).cast("int"))
     data = md.right_sized(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     out = []
     for k in range(1, folds + 1):
         train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-        ctx = md.FitContext(n_train=train.count(), dim=len(state.kept), num_classes=2)
+        ctx = md.FitContext(n_train=train.count(), dim=len(state.kept), num_classes=2, penalty=0.01)
         model, _ = md.fit_timed(md.make_candidate("lrc", ctx), train)
         m = mt.binary_metrics(md.predict(model, test).withColumn("_g", F.lit(1)), ["_g"]).first()
         out.append((k, int(m["n"]), float(m["accuracy"]), None))
