@@ -9,6 +9,7 @@ from vigil.functions.columns import LONG_MIN, is_decisive
 from vigil.operators import annotations as an
 from vigil.operators.feedback import latest_verdicts
 from vigil.operators.registry import active_models
+from vigil.plans.training import loop_of
 from vigil.session import new_run_dir
 from vigil.sources.files import write_files
 from vigil.sources.tables import read_table
@@ -63,10 +64,14 @@ def detections_to_outcome(spark: SparkSession, root: str) -> DataFrame:
     return an.detections_to_outcome(read_table(spark, root, "image_files"), read_table(spark, root, "detections"), _image_version(spark, root))
 
 
-def detection_map(spark: SparkSession, root: str) -> DataFrame:
+def detection_scores(spark: SparkSession, root: str, detections: DataFrame) -> DataFrame:
+    """Mean average precision of ``detections`` on the annotated test images."""
     lines = an.annotation_lines(read_table(spark, root, "image_files")).where(F.col("label_path").contains("/test/"))
-    truth = lines.withColumn("stem", F.regexp_extract("label_path", r"([^/]+)\.txt$", 1))
-    return an.detection_map(truth, read_table(spark, root, "detections"))
+    return an.detection_map(lines.withColumn("stem", F.regexp_extract("label_path", r"([^/]+)\.txt$", 1)), detections)
+
+
+def detection_map(spark: SparkSession, root: str) -> DataFrame:
+    return detection_scores(spark, root, read_table(spark, root, "detections"))
 
 
 def promote_confirmed_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -92,18 +97,61 @@ def _image_rows(spark, root):
     return preds, v
 
 
-def image_retrain_trigger(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
-    preds, v = _image_rows(spark, root)
-    rows = preds.join(v.select("uid", "verdict"), "uid", "left")
+def image_trigger(preds: DataFrame, verdicts: DataFrame, registry: DataFrame, n: int = 4) -> DataFrame:
+    """Whether image predictions, with their latest decisive verdicts, call for a new detector."""
+    rows = preds.join(verdicts.select("uid", "verdict"), "uid", "left")
     confirmed = F.when(F.col("verdict") == "correct", F.col("outcome")).when(F.col("verdict") == "incorrect", 1 - F.col("outcome")).otherwise(2)
     rows = rows.withColumn("confirmed", confirmed)
     agg = rows.agg(F.count_if(F.col("confirmed") != 2).alias("reviewed"),
                    F.count_if((F.col("confirmed") != 2) & (F.col("confirmed") != F.col("outcome"))).alias("wrong"))
-    has = read_table(spark, root, "model_registry").where(F.col("use_case") == "image").limit(1).count() > 0
+    has = registry.where(F.col("use_case") == "image").limit(1).count() > 0
     purge = (F.col("reviewed") >= n) | (F.col("wrong") > 2)
     return agg.select("reviewed", "wrong", F.lit(has).alias("has_version"), (purge | F.lit(not has)).alias("triggered"), purge.alias("purge"))
 
 
+def image_retrain_trigger(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    return image_trigger(*_image_rows(spark, root), read_table(spark, root, "model_registry"), n)
+
+
+def image_retrain_cycle(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """One cycle of the image detector: check the trigger, register the new detector's measured precision,
+    promote the best version and purge reviewed predictions.
+
+    The detector is trained elsewhere; the detections of the highest model version are the new one's.
+    Given ``state_dir`` again, a cycle continues from what the last one left there.
+    """
+    life = loop_of(spark, root, "cycle-image", state_dir)
+    preds, verdicts = _image_rows(spark, root)
+    preds = life.unconsumed(preds)
+    trig = image_trigger(preds, verdicts, life.registry_view()).first()
+    version, measured, promoted, purged = None, (None, None, None), False, 0
+    if trig["triggered"]:
+        version = life.next_version("image")
+        images = f"{life.state.root}/files/{life.state.run}/images"
+        life.state.append("image_datasets", promote_confirmed_images(spark, root, images).select(
+            F.lit(version).cast("bigint").alias("version"), "uid", F.concat(F.lit(f"{images}/"), "image_path").alias("path")))
+        detections = read_table(spark, root, "detections")
+        newest = detections.agg(F.max("model_version")).first()[0]
+        scores = detection_scores(spark, root, detections.where(F.col("model_version") == newest)).first()
+        measured = (scores["map50"], scores["map75"], scores["map50_95"]) if scores else measured
+        life.state.append("registry", spark.createDataFrame(
+            [("image", "detector", version, f"detections/version{newest}", False, *measured)],
+            "use_case string, name string, version bigint, uri string, in_use boolean, map50 double, map75 double, map50_95 double"
+        ).withColumn("created_at", F.localtimestamp()))
+        promoted = life.promote("image")[2]
+        if trig["purge"]:
+            used = preds.join(verdicts.select("uid"), "uid", "left_semi").select(preds.columns)
+            purged = used.count()
+            life.state.append("purged", used)
+    remaining = life.unconsumed(preds).count()
+    active = active_models(life.registry_view().where(F.col("use_case") == "image")).first()
+    life.state.finish("cycle image")
+    return spark.createDataFrame(
+        [(trig["triggered"], version, *measured, promoted, active["version"] if active else None, purged, remaining)],
+        "triggered boolean, version bigint, map50 double, map75 double, map50_95 double, promoted boolean, active_version bigint, "
+        "purged bigint, remaining bigint")
+
+
 def image_review_queue(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     from pyspark.sql import Window
 
