@@ -26,6 +26,10 @@ PAIRS, FITTED = 500_000, 1_500
 GATHERED = 300_000
 #: What each rare word's count gives up to unseen spellings.
 DISCOUNT = 0.7
+#: What each pair of subword ids gives up to ids that were not seen after the first.
+PAIR_DISCOUNT = 0.5
+#: Rare words of one first byte after which a text's own words weigh as much as the corpus.
+RECALL = 100
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -61,27 +65,34 @@ def spelled(counts: DataFrame, tokenizer_path: str) -> DataFrame:
     return counts.mapInPandas(encode, "word binary, c long, letter int, ids array<int>")
 
 
-def spelling_pairs(words: DataFrame) -> pd.DataFrame:
-    """How many distinct words have one id after another, with the first one's total.
+def spelling_pairs(spark: SparkSession, words: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """How many distinct words have one id after another, with the first one's total; and how many ids each one follows.
 
     -1 ends a word, and -2 less its first byte begins it.
     """
     pairs = words.where("word <> X'' AND c > 0").select(F.explode(F.expr(
         "transform(sequence(0, size(ids)), i -> struct(coalesce(get(ids, i - 1), -2 - letter) AS before, coalesce(get(ids, i), -1) AS after))")).alias("pair"))
-    counted = pairs.groupBy("pair.before", "pair.after").count()
+    counted = saved(spark, pairs.groupBy("pair.before", "pair.after").count(), "spelling-pairs")
     totals = counted.groupBy("before").agg(F.sum("count").alias("total"))
-    return counted.join(totals, "before").orderBy(F.desc("count"), "before", "after").limit(PAIRS).toPandas()
+    most = counted.join(totals, "before").orderBy(F.desc("count"), "before", "after").limit(PAIRS)
+    return most.toPandas(), counted.groupBy("after").agg(F.count("*").alias("follows")).toPandas()
 
 
-def priced(words: DataFrame, pairs: pd.DataFrame, size: int) -> DataFrame:
-    """Add ``spelling``: the probability of a word's ids, one after the other, given its first byte."""
+def priced(words: DataFrame, pairs: pd.DataFrame, follows: pd.DataFrame, size: int) -> DataFrame:
+    """Add ``spelling``: the probability of a word's ids, one after the other, given its first byte.
+
+    What the pairs of an id give up goes to all ids, by the number of different ids they follow.
+    """
     key = pairs["before"].to_numpy(np.int64) * (size + 1) + pairs["after"].to_numpy(np.int64) + 1
     order = np.argsort(key)
-    share = ((pairs["count"] - 0.5) / pairs["total"]).to_numpy()[order]
-    sent = words.sparkSession.sparkContext.broadcast((np.append(key[order], np.iinfo(np.int64).max), np.append(share, 0)))
+    share = ((pairs["count"] - PAIR_DISCOUNT) / pairs["total"]).to_numpy(np.float64)
+    left = 1 - np.bincount(pairs["before"].to_numpy(np.int64) + 257, share, size + 257)
+    alone = np.bincount(follows["after"].to_numpy(np.int64) + 1, follows["follows"].to_numpy(np.float64), size + 1) + 0.01
+    sent = words.sparkSession.sparkContext.broadcast(
+        (np.append(key[order], np.iinfo(np.int64).max), np.append(share[order], 0), np.maximum(left, 1e-9), alone / alone.sum()))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, shares = sent.value
+        keys, shares, left, alone = sent.value
         for batch in batches:
             # each word as one run: its first byte's sign, its ids, and -1
             runs = [np.concatenate([[-2 - letter], ids, [-1]]) for letter, ids in zip(batch["letter"], batch["ids"])]
@@ -89,7 +100,7 @@ def priced(words: DataFrame, pairs: pd.DataFrame, size: int) -> DataFrame:
             flat = np.concatenate(runs).astype(np.int64)
             wanted = flat[:-1] * (size + 1) + flat[1:] + 1
             at = np.searchsorted(keys, wanted)
-            logs = np.log(np.where(keys[at] == wanted, shares[at], 0) + 1e-3 / size)
+            logs = np.log(np.where(keys[at] == wanted, shares[at], 0) + left[flat[:-1] + 257] * alone[np.maximum(flat[1:], -1) + 1])
             logs[ends[:-1]] = 0  # from one word to the next
             total = np.concatenate([[0], np.cumsum(logs)])
             spelling = np.exp(np.diff(total[ends], prepend=0))
@@ -98,6 +109,20 @@ def priced(words: DataFrame, pairs: pd.DataFrame, size: int) -> DataFrame:
     return words.mapInPandas(spell, "word binary, c long, letter int, first long, spelling double")
 
 
+def recalled(rare: list[bytes]) -> tuple[float, Counter]:
+    """How far a text repeats its own rare words, as a log10 probability, and how often it has each.
+
+    A word that the text had before is drawn from its rare words with the same first byte.  A new
+    one leaves them for the corpus, which gives its probability elsewhere.
+    """
+    times, letters, ratio = Counter(), Counter(), []
+    for word in rare:
+        ratio.append((times[word] or RECALL) / (letters[word[0]] + RECALL))
+        times[word] += 1
+        letters[word[0]] += 1
+    return float(np.log10(ratio).sum()), times
+
+
 class Reader:
     """Turns texts into the ids that the attention model reads.
 
@@ -132,7 +157,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
     Documents whose CRC-32 of the id is divisible by ten are held out.  Texts are lower-cased in
     A-Z and read as words and one end.  The model gives a word the probability of its first id,
     by causal self-attention over the ids before, times that of the word given this id, from its
-    count in the training documents and its spelling.  Word counts and spellings cover all
+    count in the training documents and its spelling or, for a rare word, from the text before it.  Word counts and spellings cover all
     training documents; the attention model is fitted on at most FITTED whole documents.
 
     Returns doc_id, held_out, n_tokens (words and end), n_known (those seen in training),
@@ -148,7 +173,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
 
     words = saved(spark, spelled(word_counts(docs), tokenizer_path), "spelled-words")
     known, seen = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    rows = saved(spark, priced(words, spelling_pairs(words), size), "words")
+    rows = saved(spark, priced(words, *spelling_pairs(spark, words), size), "words")
     top = saved(spark, rows.where("c > 1 AND word <> X''").orderBy(F.desc("c"), "word").limit(FREQUENT), "frequent-words").toPandas()
     # rare words share the id of their first byte: what all words with it have, less the frequent ones
     letters, kinds = np.zeros(256), np.zeros(256)
@@ -177,14 +202,16 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
             for part in (batch[i : i + 200] for i in range(0, len(batch), 200)):
                 read = [reader.value.read(t) for t in part["text"]]
                 found = [codes[codes >= 0] for _, codes, _ in read]
+                own = [recalled(rare) for _, _, rare in read]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "held_out": part["held_out"],
                     "n_tokens": [len(ids) + 1 for ids, _, _ in read], "n_known": [len(f) for f in found],
                     "base": [np.log10(reader.value.c[f] + 0.1).sum() for f in found],
-                    "score": attention.log_probabilities(model.value, [ids for ids, _, _ in read], end) + [reader.value.inner[f].sum() for f in found],
-                    "rare": [rare for _, _, rare in read]})
+                    "score": attention.log_probabilities(model.value, [ids for ids, _, _ in read], end)
+                    + [reader.value.inner[f].sum() + repeats for f, (repeats, _) in zip(found, own)],
+                    "rare": [list(times) for _, times in own], "times": [list(times.values()) for _, times in own]})
 
-    schema = "doc_id string, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<binary>"
+    schema = "doc_id string, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<binary>, times array<long>"
     keyed = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
     partly = saved(spark, keyed.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "frequent-scores")
     totals = spark.createDataFrame([(i, float(n), float(k)) for i, (n, k) in enumerate(zip(letters, kinds))], "letter int, total double, kinds double")
@@ -192,11 +219,13 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
     unseen = DISCOUNT * (F.col("kinds") + 0.5) * F.col("spelling")
     rare = rows.join(F.broadcast(totals), "letter").select(
         "word", "c", F.log10((F.greatest(F.col("c") - DISCOUNT, F.lit(0)) + unseen) / (F.col("total") + 0.5 * DISCOUNT)).alias("inner"))
-    others = partly.select("row", F.explode("rare").alias("word")).join(rare, "word").groupBy("row").agg(
-        F.sum(F.log10(F.col("c") + 0.1)).alias("rare_base"), F.sum("inner").alias("rare_score"), F.count_if(F.col("c") > 0).alias("rare_known"))
+    others = partly.select("row", F.explode(F.arrays_zip("rare", "times")).alias("said")).select(
+        "row", F.col("said.rare").alias("word"), "said.times").join(rare, "word").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(F.col("c") + 0.1)).alias("rare_base"), F.sum("inner").alias("rare_score"),
+        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("rare_known"))
     ends = float(counts[end])
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return partly.drop("rare").join(others, "row", "left").select(
+    return partly.drop("rare", "times").join(others, "row", "left").select(
         F.col("doc_id").cast("long").alias("doc_id"), "held_out", "n_tokens",
         (add("n_known", "rare_known") + int(ends > 0)).alias("n_known"), F.lit(int(known)).cast("long").alias("train_tokens"),
         (add("base", "rare_base") + float(np.log10(ends + 0.1)) - F.col("n_tokens") * float(np.log10(floor))).alias("base_score"),
