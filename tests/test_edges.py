@@ -11,6 +11,7 @@ from vigil.operators import metrics as mt
 from vigil.operators import profile as prof
 from vigil.operators import registry as rg
 from vigil.operators import annotations as an
+from vigil.operators.neighbours import approx_neighbours, exact_neighbours
 from vigil.operators.transform import FeatureState, fit_state
 from vigil.session import new_run_dir
 
@@ -141,3 +142,16 @@ def test_row_helpers(spark):
     a = [r["uid"] for r in shuffle_rows(df.withColumnRenamed("k", "uid"), 7).collect()]
     b = [r["uid"] for r in shuffle_rows(df.withColumnRenamed("k", "uid").repartition(3), 7).collect()]
     assert a == b
+
+
+def test_approximate_neighbours_of_copies_and_small_tables(spark):
+    schema = "uid string, label int, features array<double>"
+    copies = [(f"c{i:03}", 1, [0.0, 0.0]) for i in range(300)]
+    others = [(f"o{i:03}", 2, [10.0 + i, float(i % 7)]) for i in range(100)]
+    train = spark.createDataFrame(copies + others, schema)
+    test = spark.createDataFrame([("a", 1, [0.1, 0.0]), ("b", 2, [50.2, 5.0])], schema)
+    near = {r.uid: [(n.n_uid, n.n_label) for n in r.nb] for r in approx_neighbours(test, train).collect()}
+    exact = {r.uid: [(n.n_uid, n.n_label) for n in r.nb] for r in exact_neighbours(test, train).collect()}
+    assert near == exact and near["a"] == [("c000", 1), ("c001", 1)]
+    assert [len(r.nb) for r in approx_neighbours(test, train.limit(1)).collect()] == [1, 1]
+    assert approx_neighbours(test, train.limit(0)).count() == 0

@@ -6,11 +6,11 @@ NumPy and emits only each test row's k best, and a final aggregate keeps the k
 best over blocks.  The work is quadratic by nature; the memory per task and the
 shuffled rows are bounded by the block size.
 
-The approximate search hashes rows with random projections (Spark ML's
-``BucketedRandomProjectionLSH``) and searches only rows sharing a bucket in some
-hash table, with oversized buckets cut into blocks like the exact search.  Test
-rows left with fewer than k candidates fall back to the exact search, so every
-test row gets k true neighbours' worth of candidates.
+The approximate search cuts the training rows into cells, one around each of about
+sqrt(n) training rows, and compares a test row with the cells nearest to it only.
+The pairs compared per test row grow with sqrt(n).  Oversized cells are cut into
+blocks like the exact search.  Test rows left with fewer than k candidates fall
+back to the exact search, so every test row gets k neighbours.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.session import ship_package
+from vigil.session import new_run_dir, ship_package
 
 CAND_SCHEMA = "uid string, n_uid string, n_label int, d double"
 
@@ -92,33 +92,50 @@ def exact_neighbours(test: DataFrame, train: DataFrame, k: int = 2, block_rows:
     return _best_k(_blocked(test, train, k, [], tblocks, rblocks), k)
 
 
-def approx_neighbours(test: DataFrame, train: DataFrame, k: int = 2, bucket_length: float = 2.0, tables: int = 8,
-                      block_rows: int = 2048, seed: int = 42) -> DataFrame:
-    """k near neighbours from rows sharing an LSH bucket; exact fallback for rows short of candidates."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    lsh = BucketedRandomProjectionLSH(inputCol="_v", outputCol="_h", bucketLength=bucket_length, numHashTables=tables, seed=seed)
-    tr = train.select("uid", "label", F.col("features").alias("x")).withColumn("_v", array_to_vector("x"))
-    te = test.select("uid", F.col("features").alias("x")).withColumn("_v", array_to_vector("x"))
-    model = lsh.fit(tr)
-
-    from pyspark.ml.functions import vector_to_array
-
-    def buckets(df, cols):
-        h = model.transform(df).select(*cols, F.posexplode("_h").alias("_t", "_hv"))
-        return h.withColumn("_bk", F.concat_ws(":", F.col("_t").cast("string"), vector_to_array("_hv")[0].cast("bigint").cast("string")))
-
-    trb = buckets(tr, ["uid", "label", "x"])
-    teb = buckets(te, ["uid", "x"])
-    # Oversized buckets are cut into blocks of block_rows training rows.
+def nearest_cells(pivots: np.ndarray, rows: np.ndarray, cells: int) -> np.ndarray:
+    """The numbers of the ``cells`` nearest pivots of each row, nearest first."""
+    d = (pivots ** 2).sum(axis=1) - 2 * rows @ pivots.T  # the row's own length does not change the order
+    return np.argsort(d, axis=1, kind="stable")[:, :cells]
+
+
+def approx_neighbours(test: DataFrame, train: DataFrame, k: int = 2, probes: int = 8, block_rows: int = 2048) -> DataFrame:
+    """k near neighbours from the ``probes`` nearest cells; exact fallback for rows short of candidates.
+
+    Of training rows with equal features only the k smallest uids can be neighbours, so the others
+    are left out before the search and no cell fills up with copies.
+    """
+    spark = test.sparkSession
+    ship_package(spark)
+    copies = Window.partitionBy("x").orderBy("uid")
+    tr = train.select("uid", "label", F.col("features").alias("x")).withColumn("_r", F.row_number().over(copies)).where(F.col("_r") <= k).drop("_r")
+    path = new_run_dir(spark, "neighbours") + "/train"  # written once, as the steps below read it several times
+    tr.write.parquet(path)
+    tr = spark.read.schema(tr.schema).parquet(path)
+    te = test.select("uid", F.col("features").alias("x"))
+    wanted = math.ceil(math.sqrt(tr.count()))
+    picked = tr.select("x", "uid").orderBy(F.xxhash64("uid"), "uid").limit(wanted).collect()
+    if not picked:
+        return exact_neighbours(test, train, k, block_rows)
+    pivots = spark.sparkContext.broadcast(np.unique(np.array([r.x for r in picked], np.float64), axis=0))
+
+    def in_cells(df: DataFrame, cells: int) -> DataFrame:
+        @F.pandas_udf("array<int>")
+        def nearest(x: pd.Series) -> pd.Series:
+            # a few rows at a time, so that the distances to many pivots stay small
+            step = max(1, 4_000_000 // len(pivots.value))
+            parts = [nearest_cells(pivots.value, np.stack(x.iloc[i:i + step].to_numpy()), cells) for i in range(0, len(x), step)]
+            return pd.Series([row.astype(np.int32) for part in parts for row in part], dtype=object)
+
+        return df.withColumn("_bk", F.explode(nearest("x")))
+
+    trb, teb = in_cells(tr, 1), in_cells(te, probes)
+    # Oversized cells are cut into blocks of block_rows training rows.
     sizes = trb.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n")).withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int"))
     trb = trb.join(sizes, "_bk").withColumn("_rb", F.pmod(F.xxhash64("uid"), F.col("_nb"))).withColumn("_tb", F.lit(0))
     teb = teb.join(sizes, "_bk").withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).withColumn("_tb", F.lit(0))
     keys = ["_bk", "_tb", "_rb"]
     trb = _fresh(trb.select(*keys, "uid", "label", "x"))
     teb = _fresh(teb.select(*keys, "uid", "x"))
-    ship_package(test.sparkSession)
     cands = teb.groupBy(*keys).cogroup(trb.groupBy(*keys)).applyInPandas(_top_k_in_block(k), CAND_SCHEMA)
     best = _best_k(cands, k)
     short = test.select("uid").join(best.where(F.size("nb") >= k).select("uid"), "uid", "left_anti")

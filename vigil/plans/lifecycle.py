@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import unit_hash
 from vigil.operators import models as md
 from vigil.operators import metrics as mt
-from vigil.operators.neighbours import exact_neighbours, vote
+from vigil.operators.neighbours import approx_neighbours, vote
 from vigil.operators.feedback import upsert_labels
 from vigil.operators.registry import next_versions, promote, register_candidates
 from vigil.operators.transform import FeatureState, fit_state, model_input
@@ -147,7 +147,7 @@ class Lifecycle:
                 train_time = max(time.perf_counter() - t0, 1e-6)
                 t1 = time.perf_counter()
                 q = test.select("uid", "label", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("features"))
-                pred = vote(exact_neighbours(q, kept), q).select("uid", "label", "prediction")
+                pred = vote(approx_neighbours(q, kept), q).select("uid", "label", "prediction")
                 metrics = self._metrics(uc, pred)
                 test_time = max(time.perf_counter() - t1, 1e-6)
             else:
