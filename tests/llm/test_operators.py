@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from vigil.llm import chat_format, decontamination, line_dedup, packing, page_text, quality, scoring, simhash, syncmers, token_counts
+from vigil.llm import attention, chat_format, decontamination, line_dedup, packing, page_text, quality, scoring, simhash, syncmers, token_counts
 from vigil.sources.tables import read_table
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -186,3 +187,19 @@ def test_base_scores_equal_the_formula_and_all_texts_are_scored(spark, docs, tex
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in words))
         assert np.isfinite(r.score) and r.score < 0
     assert scoring.score_documents(spark, empty, BPE).count() == 0
+
+
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "START", 1)
+    size = 600
+    ids = [r.doc_id for r in spark.range(300).selectExpr("string(id) AS doc_id").orderBy(F.xxhash64("doc_id")).collect()]
+    # only the text that the model starts from lacks the pattern of the others, ids that count up
+    pick = random.Random(1)
+    told = lambda: [(n := pick.randrange(440)) + i for i in range(60)]
+    rows = [(d, told() if i else [7] * 60) for i, d in enumerate(ids)]
+    counts = np.bincount([u for _, units in rows for u in units], minlength=size).astype(float)
+    counts[size - 1] = len(rows)
+    learn = lambda rows: scoring.learned(spark, spark.createDataFrame(rows, "doc_id string, units array<int>").repartition(2), counts, size - 1)
+    unseen = [np.array(told()) for _ in range(30)]
+    few, all_of_them = (attention.log_probabilities(learn(r), unseen, size - 1).sum() for r in (rows[:1], rows))
+    assert all_of_them > few + 100

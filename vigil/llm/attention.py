@@ -10,22 +10,30 @@ import numpy as np
 WINDOW, OVERLAP = 32, 8
 #: Width of the embeddings, classes of ids that the model chooses from, and ids with an embedding of their own.
 WIDTH, CLASSES, SLOTS = 16, 48, 4096
-#: Windows that are scored at once.
-BATCH = 256
+#: Windows that are scored at once, and that are learned from in one step.
+BATCH, LEARNED = 256, 64
+#: The most frequent ids, by which ids are told apart when they are grouped into classes.
+CONTEXTS = 256
 
 
 @dataclass
-class Model:
-    """Tables by slot (an id's embedding number) and by id; log probabilities are natural."""
+class Tables:
+    """What follows from counts over all texts; log probabilities are natural."""
 
-    slot: np.ndarray  # of each id
+    slot: np.ndarray  # embedding number of each id
     kind: np.ndarray  # class of each id
     within: np.ndarray  # log probability of each id in its class
+    direct: np.ndarray  # class scores that follow from the current slot alone
+
+
+@dataclass
+class Model(Tables):
+    """The tables, and what was learned, by slot."""
+
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
     output: np.ndarray
-    direct: np.ndarray  # class scores that follow from the current slot alone
     recency: np.ndarray  # attention score by distance
 
 
@@ -79,18 +87,17 @@ def log_probabilities(model: Model, texts: list[np.ndarray], end: int) -> np.nda
     return total / np.log(10)
 
 
-def classes_of(ids: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Group ids that follow alike ids (k-means on the ids before them); unseen ids share a class."""
-    common = np.argsort(-counts, kind="stable")[:SLOTS]
-    place = np.full(len(counts), -1)
-    place[common] = np.arange(len(common))
-    contexts = 256
-    seen = np.zeros((len(counts), contexts), np.float32)
-    after = (place[ids[:-1]] >= 0) & (place[ids[:-1]] < contexts)
-    np.add.at(seen, (ids[1:][after], place[ids[:-1]][after]), 1)
+def frequent_ids(counts: np.ndarray) -> np.ndarray:
+    """The ids that serve as contexts in ``classes_of``."""
+    return np.argsort(-counts, kind="stable")[:CONTEXTS]
+
+
+def classes_of(seen: np.ndarray) -> np.ndarray:
+    """Group ids that follow alike ids (k-means on how often each follows the frequent ones); unseen ids share a class."""
+    random = np.random.default_rng(0)
     size = seen.sum(axis=1)
     points = np.flatnonzero(size)
-    kind = np.full(len(counts), CLASSES - 1)
+    kind = np.full(len(seen), CLASSES - 1)
     if not len(points):
         return kind
     vectors = np.sqrt(seen[points] / size[points, None])
@@ -104,36 +111,69 @@ def classes_of(ids: np.ndarray, counts: np.ndarray, random: np.random.Generator)
     return kind
 
 
-def train(texts: list[np.ndarray], counts: np.ndarray, end: int, steps: int = 500, batch: int = 64) -> Model:
-    """Fit the model to sample ``texts``; ``counts`` of every id over the whole corpus set the odds within classes."""
-    random = np.random.default_rng(0)
-    texts = texts or [np.zeros(0, np.int64)]
-    ids = np.concatenate([np.append(t, end) for t in texts]).astype(np.int64)
-    before = np.concatenate([[end], ids[:-1]])
-    kind = classes_of(ids, counts, random)
-    within = np.log((counts + 0.1) / np.bincount(kind, counts + 0.1, CLASSES)[kind]).astype(np.float32)
+def slots_of(counts: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The embedding number of each id; rare ids share their class's."""
     common = np.argsort(-counts, kind="stable")[: SLOTS - CLASSES]
-    slot = SLOTS - CLASSES + kind  # rare ids share their class's embedding
+    slot = SLOTS - CLASSES + kind
     slot[common] = np.arange(len(common))
-    x, y = slot[before], kind[ids]
-    follows = np.bincount(x * CLASSES + y, minlength=SLOTS * CLASSES).reshape(SLOTS, CLASSES)
+    return slot
+
+
+def tables(counts: np.ndarray, kind: np.ndarray, slot: np.ndarray, follows: np.ndarray) -> Tables:
+    """``counts`` of every id set the odds within classes; ``follows`` counts classes after slots."""
+    within = np.log((counts + 0.1) / np.bincount(kind, counts + 0.1, CLASSES)[kind]).astype(np.float32)
     share = (follows.sum(axis=0) + 1) / (follows.sum() + CLASSES)
     direct = np.log((follows + 20 * share) / (follows.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
+    return Tables(slot, kind, within, direct)
+
 
-    normal = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
-    p = {"e": normal(SLOTS, WIDTH), "q": normal(WIDTH, WIDTH), "k": normal(WIDTH, WIDTH), "v": normal(WIDTH, WIDTH),
-         "o": np.zeros((WIDTH, CLASSES), np.float32), "r": np.zeros(WINDOW, np.float32)}
-    first, second = ({n: np.zeros_like(w) for n, w in p.items()} for _ in range(2))
-    distance = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :], 0)
-    scale = np.float32(WIDTH**-0.5)
-    for step in range(1, steps + 1 if len(ids) > WINDOW else 0):
-        at = random.integers(0, len(ids) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        s, target = x[at], y[at].reshape(-1)
+#: Shapes of the learned parameters: embeddings, query, key, value, output and recency.
+SHAPES = {"e": (SLOTS, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "o": (WIDTH, CLASSES), "r": (WINDOW,)}
+
+
+def untrained() -> dict[str, np.ndarray]:
+    random = np.random.default_rng(0)
+    return {n: (random.normal(0, 0.3, s) if n in "eqkv" else np.zeros(s)).astype(np.float32) for n, s in SHAPES.items()}
+
+
+def flat(p: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([p[n].reshape(-1) for n in SHAPES])
+
+
+def unflat(values: np.ndarray) -> dict[str, np.ndarray]:
+    parts = np.split(values.astype(np.float32), np.cumsum([np.prod(s) for s in SHAPES.values()])[:-1])
+    return {n: part.reshape(s) for part, (n, s) in zip(parts, SHAPES.items())}
+
+
+class Learner:
+    """Fits parameters by Adam, one batch of windows after another."""
+
+    def __init__(self, known: Tables, p: dict[str, np.ndarray]):
+        self.known, self.p, self.steps = known, {n: w.copy() for n, w in p.items()}, 0
+        self.first, self.second = ({n: np.zeros_like(w) for n, w in p.items()} for _ in range(2))
+
+    def read(self, texts: list[np.ndarray], end: int, rate: float) -> int:
+        """Learn once from every id of ``texts`` and their ends, in windows of a fixed random order; returns how many there were."""
+        ids = np.concatenate([np.append(t, end) for t in texts]).astype(np.int64)
+        windows = -(-len(ids) // WINDOW)
+        # the last window is filled up from the beginning
+        x = np.resize(self.known.slot[np.append(end, ids[:-1])], (windows, WINDOW))
+        y = np.resize(self.known.kind[ids], (windows, WINDOW))
+        order = np.random.default_rng(self.steps).permutation(windows)
+        for at in range(0, windows, LEARNED):
+            part = order[at : at + LEARNED]
+            self.step(x[part], y[part].reshape(-1), rate * len(part) / LEARNED)
+        return len(ids)
+
+    def step(self, s: np.ndarray, target: np.ndarray, rate: float) -> None:
+        p, scale = self.p, np.float32(WIDTH**-0.5)
         e = p["e"][s]
-        q, k, v = e @ p["q"] * scale, e @ p["k"], e @ p["v"]
+        rows = lambda m: m.reshape(-1, WIDTH)
+        q, k, v = ((rows(e) @ p[n]).reshape(e.shape) for n in "qkv")
+        q *= scale
         a = _attend(q @ k.transpose(0, 2, 1), _mask(p["r"]))
-        c = (a @ v).reshape(-1, WIDTH)
-        z = np.exp(c @ p["o"] + direct[s.reshape(-1)])
+        c = rows(a @ v)
+        z = np.exp(c @ p["o"] + self.known.direct[s.reshape(-1)])
         z /= z.sum(axis=1, keepdims=True)
         z[np.arange(len(z)), target] -= 1
         z /= len(z)
@@ -141,15 +181,27 @@ def train(texts: list[np.ndarray], counts: np.ndarray, end: int, steps: int = 50
         da = dc @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=2, keepdims=True))
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
-        flat = lambda m: m.reshape(-1, WIDTH)
-        g = {"o": c.T @ z, "q": flat(e).T @ flat(dq), "k": flat(e).T @ flat(dk), "v": flat(e).T @ flat(dv)}
-        g["r"] = np.bincount(distance.reshape(-1), np.tril(ds.sum(axis=0)).reshape(-1), WINDOW).astype(np.float32)
-        g["e"] = np.zeros_like(p["e"])
-        np.add.at(g["e"], s.reshape(-1), flat(dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T))
-        rate = 0.01 * (1 - step / (steps + 1))
+        g = {"o": c.T @ z, "q": rows(e).T @ rows(dq), "k": rows(e).T @ rows(dk), "v": rows(e).T @ rows(dv)}
+        by_place = ds.sum(axis=0)
+        g["r"] = np.array([np.trace(by_place, -d) for d in range(WINDOW)], np.float32)
+        de = rows(dq) @ p["q"].T + rows(dk) @ p["k"].T + rows(dv) @ p["v"].T
+        at = (s.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).reshape(-1)
+        g["e"] = np.bincount(at, de.reshape(-1), SLOTS * WIDTH).reshape(SLOTS, WIDTH).astype(np.float32)
+        self.steps += 1
         for n in p:  # Adam
-            first[n] += 0.1 * (g[n] - first[n])
-            second[n] += 0.01 * (g[n] ** 2 - second[n])
-            p[n] -= rate * (first[n] / (1 - 0.9**step)) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)
+            self.first[n] += 0.1 * (g[n] - self.first[n])
+            self.second[n] += 0.01 * (g[n] ** 2 - self.second[n])
+            p[n] -= np.float32(rate / (1 - 0.9**self.steps)) * self.first[n] / (np.sqrt(self.second[n] / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
+
+
+def begun(known: Tables, texts: list[np.ndarray], end: int, steps: int = 500) -> dict[str, np.ndarray]:
+    """Parameters to start from: ``texts`` are read again and again, for about ``steps`` steps at a falling rate."""
+    learner = Learner(known, untrained())
+    while texts and learner.steps < steps:
+        learner.read(texts, end, 0.01 * (1 - learner.steps / (steps + 1)))
+    return learner.p
+
+
+def model(known: Tables, p: dict[str, np.ndarray]) -> Model:
     e = p["e"]
-    return Model(slot, kind, within, e @ p["q"] * scale, e @ p["k"], e @ p["v"], p["o"], direct, p["r"])
+    return Model(known.slot, known.kind, known.within, known.direct, e @ p["q"] * np.float32(WIDTH**-0.5), e @ p["k"], e @ p["v"], p["o"], p["r"])

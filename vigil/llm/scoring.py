@@ -20,8 +20,12 @@ from vigil.sources.tables import read_table
 
 #: Most frequent words, seen twice at least, that every executor holds (about 40 MB a worker); all others are joined by a shuffle.
 FREQUENT = 150_000
-#: Pairs of subword ids that spell rare words, at most, and whole training documents that the attention model is fitted on.
-PAIRS, FITTED = 500_000, 1_500
+#: Pairs of subword ids that spell rare words, at most.
+PAIRS = 500_000
+#: Whole training documents from which the attention model starts, before it learns from all of them.
+START = 1_500
+#: How far the model moves at each step when it learns from all documents.
+RATE = 0.002
 #: Distinct words that a task gathers before it hands them on.
 GATHERED = 300_000
 #: What each rare word's count gives up to unseen spellings.
@@ -151,14 +155,68 @@ class Reader:
         return np.concatenate(units), np.concatenate(codes), rare
 
 
+def following(texts: DataFrame, size: int, end: int) -> DataFrame:
+    """(before, after, n): how often one id follows another in all ``texts``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = np.concatenate([np.append(u, end) for u in batch["units"]] or [np.zeros(0)]).astype(np.int64)
+            pairs, n = np.unique(np.append(end, ids[:-1])[: len(ids)] * size + ids, return_counts=True)
+            yield pd.DataFrame({"before": pairs // size, "after": pairs % size, "n": n})
+
+    return texts.select("units").mapInPandas(count, "before int, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
+def learned(spark: SparkSession, texts: DataFrame, counts: np.ndarray, end: int) -> attention.Model:
+    """The attention model of all ``texts`` (doc_id, units).
+
+    It starts from some of them.  From there each task learns once from every id of its texts, and
+    the results are averaged by the number of ids.
+    """
+    size = len(counts)
+    pairs = saved(spark, following(texts, size, end), "following-ids")
+    often = attention.frequent_ids(counts)
+    near = pairs.where(F.col("before").isin(often.tolist())).toPandas()
+    place = np.zeros(size, np.int64)
+    place[often] = np.arange(len(often))
+    seen = np.zeros((size, attention.CONTEXTS), np.float32)
+    seen[near["after"], place[near["before"]]] = near["n"]
+    kind = attention.classes_of(seen)
+    slot = attention.slots_of(counts, kind)
+    groups = spark.createDataFrame(pd.DataFrame({"id": np.arange(size), "slot": slot, "kind": kind}))
+    sums = pairs.join(F.broadcast(groups.select(F.col("id").alias("before"), "slot")), "before").join(
+        F.broadcast(groups.select(F.col("id").alias("after"), "kind")), "after").groupBy("slot", "kind").agg(F.sum("n").alias("n")).toPandas()
+    follows = np.zeros((attention.SLOTS, attention.CLASSES))
+    follows[sums["slot"].to_numpy(np.int64), sums["kind"].to_numpy(np.int64)] = sums["n"]
+    known = attention.tables(counts, kind, slot, follows)
+
+    picked = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(START)
+    sample = texts.join(F.broadcast(picked), "doc_id").orderBy("doc_id", "units")
+    start = attention.begun(known, [np.array(r.units, np.int64) for r in sample.select("units").toLocalIterator()], end)
+    sent = spark.sparkContext.broadcast((known, start))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learner, n = attention.Learner(*sent.value), 0
+        for batch in batches:
+            if len(batch):
+                n += learner.read(list(batch["units"]), end, RATE)
+        if n:
+            values = attention.flat(learner.p).astype(np.float64)
+            yield pd.DataFrame({"place": np.arange(len(values)), "value": values * n, "n": n})
+
+    sums = texts.select("units").mapInPandas(learn, "place int, value double, n long").groupBy("place").agg(
+        (F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place")
+    return attention.model(known, attention.unflat(sums["value"].to_numpy()) if len(sums) else start)
+
+
 def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Score every text of ``docs`` under a language model learned from nine tenths of them.
 
     Documents whose CRC-32 of the id is divisible by ten are held out.  Texts are lower-cased in
     A-Z and read as words and one end.  The model gives a word the probability of its first id,
     by causal self-attention over the ids before, times that of the word given this id, from its
-    count in the training documents and its spelling or, for a rare word, from the text before it.  Word counts and spellings cover all
-    training documents; the attention model is fitted on at most FITTED whole documents.
+    count in the training documents and its spelling or, for a rare word, from the text before it.  All parts are learned from all
+    training documents.
 
     Returns doc_id, held_out, n_tokens (words and end), n_known (those seen in training),
     train_tokens, base_score (smoothed word frequencies) and score, both as log10 probabilities
@@ -192,9 +250,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
     def units(texts: pd.Series) -> pd.Series:
         return pd.Series([reader.value.read(t)[0].astype(np.int32) for t in texts])
 
-    picked = docs.where("NOT held_out").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)
-    sample = docs.join(F.broadcast(picked), "doc_id").select("doc_id", units("text").alias("units")).orderBy("doc_id", "units")
-    model = spark.sparkContext.broadcast(attention.train([np.array(r.units, np.int64) for r in sample.toLocalIterator()], counts, end))
+    texts = saved(spark, docs.where("NOT held_out").select("doc_id", units("text").alias("units")), "read-texts")
+    model = spark.sparkContext.broadcast(learned(spark, texts, counts, end))
     floor = known + 0.1 * (seen + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
