@@ -203,3 +203,10 @@ def test_attention_learns_from_every_text(spark, monkeypatch):
     unseen = [np.array(told()) for _ in range(30)]
     few, all_of_them = (attention.log_probabilities(learn(r), unseen, size - 1).sum() for r in (rows[:1], rows))
     assert all_of_them > few + 100
+
+
+def test_scores_do_not_depend_on_the_words_held_in_memory(spark, docs):
+    few, many = ({r.doc_id: r for r in scoring.score_documents(spark, docs, BPE, held=n).collect()} for n in (5, 10_000))
+    for i, row in many.items():
+        assert few[i].score == pytest.approx(row.score, rel=1e-6) and few[i].base_score == pytest.approx(row.base_score)
+        assert few[i].n_known == row.n_known

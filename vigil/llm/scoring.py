@@ -12,27 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import attention
-from vigil.llm.subwords import ByteTokenizer, byte_characters, loaded
+from vigil.llm.subwords import REMEMBERED, ByteTokenizer, loaded
 from vigil.llm.tables import saved, text_or_empty
 from vigil.llm.words import word_parts
 from vigil.session import ship_package
 from vigil.sources.tables import read_table
 
-#: Most frequent words, seen twice at least, that every executor holds (about 40 MB a worker); all others are joined by a shuffle.
-FREQUENT = 150_000
-#: Pairs of subword ids that spell rare words, at most.
-PAIRS = 500_000
+#: Most frequent words that every executor holds (about 40 MB a worker).  All others are joined by a shuffle, to the same scores.
+HELD = 150_000
 #: Whole training documents from which the attention model starts, before it learns from all of them.
 START = 1_500
 #: How far the model moves at each step when it learns from all documents.
 RATE = 0.002
-#: Distinct words that a task gathers before it hands them on.
+#: Distinct words, or pairs of ids, that a task gathers before it hands them on.
 GATHERED = 300_000
-#: What each rare word's count gives up to unseen spellings.
+#: What each word's count gives up to unseen spellings.
 DISCOUNT = 0.7
 #: What each pair of subword ids gives up to ids that were not seen after the first.
 PAIR_DISCOUNT = 0.5
-#: Rare words of one first byte after which a text's own words weigh as much as the corpus.
+#: Words of one first id after which a text's own words weigh as much as the corpus.
 RECALL = 100
 
 
@@ -57,102 +55,100 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "held_out").mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def ids_of(word: bytes, tokenizer: ByteTokenizer) -> np.ndarray:
+    """A word's subword ids; it is read as if a space stood before it."""
+    return tokenizer.encode(" " + word.decode("utf-8", "replace"))
+
+
 def spelled(counts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add each distinct word's subword ids; it is read as if a space stood before it."""
+    """Add each distinct word's subword ids, and the first of them."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = loaded(ByteTokenizer, tokenizer_path)
         for batch in batches:
-            texts = [" " + bytes(w).decode("utf-8", "replace") for w in batch["word"]]
-            yield batch.assign(letter=[w[0] if w else 0 for w in batch["word"]], ids=[tokenizer.encode(t).astype(np.int32) for t in texts])
+            ids = [ids_of(bytes(w), tokenizer).astype(np.int32) for w in batch["word"]]
+            yield batch.assign(first=[i[0] for i in ids], ids=ids)
 
-    return counts.mapInPandas(encode, "word binary, c long, letter int, ids array<int>")
+    return counts.where("word <> X''").mapInPandas(encode, "word binary, c long, first int, ids array<int>")
 
 
-def spelling_pairs(spark: SparkSession, words: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """How many distinct words have one id after another, with the first one's total; and how many ids each one follows.
+def priced(spark: SparkSession, words: DataFrame, size: int) -> DataFrame:
+    """(word, c, first, chance): each word's probability, given its first subword id.
 
-    -1 ends a word, and -2 less its first byte begins it.
+    It follows from the word's count.  What the counts give up goes to all spellings: one id after
+    another, by how many distinct words have the pair.  What the pairs of an id give up goes to all
+    ids, by the number of different ids they follow.  -1 ends a word.
     """
-    pairs = words.where("word <> X'' AND c > 0").select(F.explode(F.expr(
-        "transform(sequence(0, size(ids)), i -> struct(coalesce(get(ids, i - 1), -2 - letter) AS before, coalesce(get(ids, i), -1) AS after))")).alias("pair"))
-    counted = saved(spark, pairs.groupBy("pair.before", "pair.after").count(), "spelling-pairs")
-    totals = counted.groupBy("before").agg(F.sum("count").alias("total"))
-    most = counted.join(totals, "before").orderBy(F.desc("count"), "before", "after").limit(PAIRS)
-    return most.toPandas(), counted.groupBy("after").agg(F.count("*").alias("follows")).toPandas()
+    steps = words.select("word", "c", F.explode(F.expr(
+        "transform(ids, (x, i) -> struct(x AS before, coalesce(get(ids, i + 1), -1) AS after))")).alias("step")).select("word", "c", "step.*")
+    pairs = saved(spark, steps.where("c > 0").groupBy("before", "after").count(), "spelling-pairs")
+    before = pairs.groupBy("before").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    after = pairs.groupBy("after").agg(F.count("*").alias("follows"))
+    alone = (F.coalesce("follows", F.lit(0)) + 0.01) / (pairs.count() + 0.01 * (size + 1))
+    seen = F.greatest(F.coalesce("count", F.lit(0)) - PAIR_DISCOUNT, F.lit(0)) + PAIR_DISCOUNT * F.col("kinds") * alone
+    chance = F.coalesce(seen / F.col("total"), alone)
+    joined = steps.join(pairs, ["before", "after"], "left").join(F.broadcast(before), "before", "left").join(F.broadcast(after), "after", "left")
+    spelling = joined.groupBy("word").agg(F.exp(F.sum(F.log(chance))).alias("spelling"))
+    firsts = words.groupBy("first").agg(F.sum("c").alias("total"), F.count_if(F.col("c") > 0).alias("kinds"))
+    # absolute discounting; half a kind more keeps an id that begins no training word from having no mass
+    given = F.greatest(F.col("c") - DISCOUNT, F.lit(0)) + DISCOUNT * (F.col("kinds") + 0.5) * F.col("spelling")
+    return words.join(spelling, "word").join(F.broadcast(firsts), "first").select(
+        "word", "c", "first", F.greatest(given / (F.col("total") + 0.5 * DISCOUNT), F.lit(1e-300)).alias("chance"))
 
 
-def priced(words: DataFrame, pairs: pd.DataFrame, follows: pd.DataFrame, size: int) -> DataFrame:
-    """Add ``spelling``: the probability of a word's ids, one after the other, given its first byte.
-
-    What the pairs of an id give up goes to all ids, by the number of different ids they follow.
-    """
-    key = pairs["before"].to_numpy(np.int64) * (size + 1) + pairs["after"].to_numpy(np.int64) + 1
-    order = np.argsort(key)
-    share = ((pairs["count"] - PAIR_DISCOUNT) / pairs["total"]).to_numpy(np.float64)
-    left = 1 - np.bincount(pairs["before"].to_numpy(np.int64) + 257, share, size + 257)
-    alone = np.bincount(follows["after"].to_numpy(np.int64) + 1, follows["follows"].to_numpy(np.float64), size + 1) + 0.01
-    sent = words.sparkSession.sparkContext.broadcast(
-        (np.append(key[order], np.iinfo(np.int64).max), np.append(share[order], 0), np.maximum(left, 1e-9), alone / alone.sum()))
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, shares, left, alone = sent.value
-        for batch in batches:
-            # each word as one run: its first byte's sign, its ids, and -1
-            runs = [np.concatenate([[-2 - letter], ids, [-1]]) for letter, ids in zip(batch["letter"], batch["ids"])]
-            ends = np.cumsum([len(r) for r in runs]) - 1
-            flat = np.concatenate(runs).astype(np.int64)
-            wanted = flat[:-1] * (size + 1) + flat[1:] + 1
-            at = np.searchsorted(keys, wanted)
-            logs = np.log(np.where(keys[at] == wanted, shares[at], 0) + left[flat[:-1] + 257] * alone[np.maximum(flat[1:], -1) + 1])
-            logs[ends[:-1]] = 0  # from one word to the next
-            total = np.concatenate([[0], np.cumsum(logs)])
-            spelling = np.exp(np.diff(total[ends], prepend=0))
-            yield pd.DataFrame({"word": batch["word"], "c": batch["c"], "letter": batch["letter"], "first": [r[1] for r in runs], "spelling": spelling})
-
-    return words.mapInPandas(spell, "word binary, c long, letter int, first long, spelling double")
-
-
-def recalled(rare: list[bytes]) -> tuple[float, Counter]:
-    """How far a text repeats its own rare words, as a log10 probability, and how often it has each.
-
-    A word that the text had before is drawn from its rare words with the same first byte.  A new
-    one leaves them for the corpus, which gives its probability elsewhere.
-    """
-    times, letters, ratio = Counter(), Counter(), []
-    for word in rare:
-        ratio.append((times[word] or RECALL) / (letters[word[0]] + RECALL))
-        times[word] += 1
-        letters[word[0]] += 1
-    return float(np.log10(ratio).sum()), times
+def drawn(weight: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """log10 of weight * (weight + 1) * ... with ``times`` factors."""
 
+    def log_gamma(x: np.ndarray) -> np.ndarray:  # Stirling's series, eight places further on
+        y = x + 8
+        return (y - 0.5) * np.log(y) - y + 1 / (12 * y) - 1 / (360 * y**3) - sum(np.log(x + i) for i in range(8))
 
-class Reader:
-    """Turns texts into the ids that the attention model reads.
+    return (log_gamma(weight + times) - log_gamma(weight)) / np.log(10)
 
-    A frequent word enters by its first subword id, any other by the id of its first byte.
-    """
 
-    def __init__(self, frequent: pd.DataFrame, byte_ids: np.ndarray, end: int):
-        self.code = {bytes(w): i for i, w in enumerate(frequent["word"])}
-        self.unit = np.append(frequent["first"].to_numpy(np.int64), end)
-        self.c = np.append(frequent["c"].to_numpy(np.float64), 0)
-        self.inner = np.append(frequent["inner"].to_numpy(np.float64), 0)
-        self.byte_ids = byte_ids
-
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Ids, places in the table of frequent words (-1: none), and the other words."""
-        codes, rare, units = [], [], []
+class Reader:
+    """Turns texts into the ids that the attention model reads, each word's first, and counts their words."""
+
+    def __init__(self, held: pd.DataFrame, tokenizer_path: str):
+        self.code = {bytes(w): i for i, w in enumerate(held["word"])}
+        self.first = np.append(held["first"].to_numpy(np.int64), 0)
+        self.c = held["c"].to_numpy(np.float64)
+        self.chance = held["chance"].to_numpy(np.float64)
+        self.path = tokenizer_path
+        self.firsts: dict[bytes, int] = {}
+
+    def first_of(self, word: bytes) -> int:
+        if word not in self.firsts:
+            if len(self.firsts) >= REMEMBERED:
+                self.firsts = {}
+            self.firsts[word] = int(ids_of(word, loaded(ByteTokenizer, self.path))[0])
+        return self.firsts[word]
+
+    def read(self, text: str) -> dict:
+        """Ids, what the held words add to the scores, and how often the text has each other word.
+
+        A text draws each word from its own words with the same first id or from the corpus; the
+        more of them it had, the rather from its own.  The order of the draws doesn't matter.
+        """
+        units, codes, others = [], [], Counter()
         for words in word_parts(text):
             found = np.array([self.code.get(w, -1) for w in words], np.int64)
-            other = np.flatnonzero(found < 0)
-            missing = [words[i] for i in other]
-            unit = self.unit[found]
-            unit[other] = self.byte_ids[[w[0] for w in missing]]
-            codes.append(found)
+            unit = self.first[found]
+            for i in np.flatnonzero(found < 0):
+                unit[i] = self.first_of(words[i])
+                others[words[i]] += 1
             units.append(unit)
-            rare += missing
-        return np.concatenate(units), np.concatenate(codes), rare
+            codes.append(found[found >= 0])
+        ids = np.concatenate(units)
+        held, times = np.unique(np.concatenate(codes), return_counts=True)
+        same = np.unique(ids, return_counts=True)[1]
+        return {
+            "n_tokens": len(ids) + 1, "n_known": int(times[self.c[held] > 0].sum()), "base": float((times * np.log10(self.c[held] + 0.1)).sum()),
+            "inner": float(drawn(RECALL * self.chance[held], times).sum() - drawn(np.full(len(same), float(RECALL)), same).sum()),
+            "units": ids.astype(np.int32), "others": list(others), "times": list(others.values())}
+
+
+READ = "n_tokens long, n_known long, base double, inner double, units array<int>, others array<binary>, times array<long>"
 
 
 def following(texts: DataFrame, size: int, end: int) -> DataFrame:
@@ -209,14 +205,15 @@ def learned(spark: SparkSession, texts: DataFrame, counts: np.ndarray, end: int)
     return attention.model(known, attention.unflat(sums["value"].to_numpy()) if len(sums) else start)
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, held: int = HELD) -> DataFrame:
     """Score every text of ``docs`` under a language model learned from nine tenths of them.
 
     Documents whose CRC-32 of the id is divisible by ten are held out.  Texts are lower-cased in
     A-Z and read as words and one end.  The model gives a word the probability of its first id,
     by causal self-attention over the ids before, times that of the word given this id, from its
-    count in the training documents and its spelling or, for a rare word, from the text before it.  All parts are learned from all
-    training documents.
+    count in the training documents, its spelling and the text's own words.  All parts are learned
+    from all training documents.  ``held`` words are looked up in memory, the others joined; that
+    doesn't change their scores.
 
     Returns doc_id, held_out, n_tokens (words and end), n_known (those seen in training),
     train_tokens, base_score (smoothed word frequencies) and score, both as log10 probabilities
@@ -227,66 +224,50 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str) -
     tokenizer = loaded(ByteTokenizer, tokenizer_path).tokenizer
     size, end = tokenizer.get_vocab_size(), tokenizer.get_vocab_size() - 1
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    docs = docs.select("doc_id", held_out.alias("held_out"), text_or_empty().alias("text"))
-
-    words = saved(spark, spelled(word_counts(docs), tokenizer_path), "spelled-words")
-    known, seen = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    rows = saved(spark, priced(words, *spelling_pairs(spark, words), size), "words")
-    top = saved(spark, rows.where("c > 1 AND word <> X''").orderBy(F.desc("c"), "word").limit(FREQUENT), "frequent-words").toPandas()
-    # rare words share the id of their first byte: what all words with it have, less the frequent ones
-    letters, kinds = np.zeros(256), np.zeros(256)
-    for row in rows.where("word <> X''").groupBy("letter").agg(F.sum("c").alias("c"), F.count_if(F.col("c") > 0).alias("kinds")).collect():
-        letters[row.letter], kinds[row.letter] = row.c, row.kinds
-    letters -= np.bincount(top["letter"].to_numpy(np.int64), top["c"].to_numpy(np.float64), 256)
-    kinds -= np.bincount(top["letter"].to_numpy(np.int64), minlength=256)
-    byte_ids = np.array([tokenizer.token_to_id(c) for c in byte_characters()])
-    counts = np.bincount(top["first"].to_numpy(np.int64), top["c"].to_numpy(np.float64), size).astype(np.float64)
-    top["inner"] = np.log10(top["c"] / counts[top["first"]])
-    counts[byte_ids] += letters
-    counts[end] = rows.where("word = X''").agg(F.sum("c")).first()[0] or 0
-    reader = spark.sparkContext.broadcast(Reader(top, byte_ids, end))
-
-    @F.pandas_udf("array<int>")
-    def units(texts: pd.Series) -> pd.Series:
-        return pd.Series([reader.value.read(t)[0].astype(np.int32) for t in texts])
-
-    texts = saved(spark, docs.where("NOT held_out").select("doc_id", units("text").alias("units")), "read-texts")
-    model = spark.sparkContext.broadcast(learned(spark, texts, counts, end))
-    floor = known + 0.1 * (seen + 1)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), held_out.alias("held_out"), text_or_empty().alias("text"))
+
+    counted = saved(spark, word_counts(docs), "word-counts")
+    known, seen, ends = counted.agg(
+        F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.coalesce(F.sum(F.when(F.expr("word = X''"), F.col("c"))), F.lit(0))).first()
+    words = saved(spark, priced(spark, saved(spark, spelled(counted, tokenizer_path), "spelled-words"), size), "words")
+    top = saved(spark, words.where("c > 1").orderBy(F.desc("c"), "word").limit(held), "held-words").toPandas()
+    counts = np.zeros(size)
+    for row in words.groupBy("first").agg(F.sum("c").alias("c")).collect():
+        counts[row["first"]] = row.c
+    counts[end] = ends
+    reader = spark.sparkContext.broadcast(Reader(top, tokenizer_path))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in (batch[i : i + 200] for i in range(0, len(batch), 200)):
-                read = [reader.value.read(t) for t in part["text"]]
-                found = [codes[codes >= 0] for _, codes, _ in read]
-                own = [recalled(rare) for _, _, rare in read]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "held_out": part["held_out"],
-                    "n_tokens": [len(ids) + 1 for ids, _, _ in read], "n_known": [len(f) for f in found],
-                    "base": [np.log10(reader.value.c[f] + 0.1).sum() for f in found],
-                    "score": attention.log_probabilities(model.value, [ids for ids, _, _ in read], end)
-                    + [reader.value.inner[f].sum() + repeats for f, (repeats, _) in zip(found, own)],
-                    "rare": [list(times) for _, times in own], "times": [list(times.values()) for _, times in own]})
-
-    schema = "doc_id string, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<binary>, times array<long>"
-    keyed = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
-    partly = saved(spark, keyed.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "frequent-scores")
-    totals = spark.createDataFrame([(i, float(n), float(k)) for i, (n, k) in enumerate(zip(letters, kinds))], "letter int, total double, kinds double")
-    # absolute discounting; half a kind more keeps a letter without rare words in training from having no mass
-    unseen = DISCOUNT * (F.col("kinds") + 0.5) * F.col("spelling")
-    rare = rows.join(F.broadcast(totals), "letter").select(
-        "word", "c", F.log10((F.greatest(F.col("c") - DISCOUNT, F.lit(0)) + unseen) / (F.col("total") + 0.5 * DISCOUNT)).alias("inner"))
-    others = partly.select("row", F.explode(F.arrays_zip("rare", "times")).alias("said")).select(
-        "row", F.col("said.rare").alias("word"), "said.times").join(rare, "word").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.col("c") + 0.1)).alias("rare_base"), F.sum("inner").alias("rare_score"),
-        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("rare_known"))
-    ends = float(counts[end])
+                found = pd.DataFrame([reader.value.read(t) for t in part["text"]], index=part.index)
+                yield pd.concat([part[["doc_id", "held_out"]], found], axis=1)
+
+    texts = saved(spark, docs.mapInPandas(read, f"doc_id string, held_out boolean, {READ}").withColumn("row", F.monotonically_increasing_id()), "read-texts")
+    model = spark.sparkContext.broadcast(learned(spark, texts.where("NOT held_out").select("doc_id", "units"), counts, end))
+
+    @F.pandas_udf("double")
+    def attended(units: pd.Series) -> pd.Series:
+        parts = [attention.log_probabilities(model.value, list(units[i : i + 200]), end) for i in range(0, len(units), 200)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
+
+    @F.pandas_udf("double")
+    def recalled(chance: pd.Series, times: pd.Series) -> pd.Series:
+        return pd.Series(drawn(RECALL * chance.to_numpy(), times.to_numpy()))
+
+    others = texts.select("row", F.explode(F.arrays_zip("others", "times")).alias("said")).select(
+        "row", F.col("said.others").alias("word"), "said.times").join(words, "word").select(
+        "row", "c", "times", recalled("chance", "times").alias("inner")).groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(F.col("c") + 0.1)).alias("other_base"), F.sum("inner").alias("other_inner"),
+        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("other_known"))
+    floor = known + 0.1 * (seen + 1)
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return partly.drop("rare", "times").join(others, "row", "left").select(
+    scored = texts.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base", "inner", attended("units").alias("attended"))
+    return scored.join(others, "row", "left").select(
         F.col("doc_id").cast("long").alias("doc_id"), "held_out", "n_tokens",
-        (add("n_known", "rare_known") + int(ends > 0)).alias("n_known"), F.lit(int(known)).cast("long").alias("train_tokens"),
-        (add("base", "rare_base") + float(np.log10(ends + 0.1)) - F.col("n_tokens") * float(np.log10(floor))).alias("base_score"),
-        add("score", "rare_score").alias("score"))
+        (add("n_known", "other_known") + int(ends > 0)).alias("n_known"), F.lit(int(known)).cast("long").alias("train_tokens"),
+        (add("base", "other_base") + float(np.log10(ends + 0.1)) - F.col("n_tokens") * float(np.log10(floor))).alias("base_score"),
+        (add("inner", "other_inner") + F.col("attended")).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
