@@ -146,6 +146,14 @@ def test_lines_of_many_sites_are_cut(spark, empty):
     assert line_dedup.remove_boilerplate(spark, empty).count() == 0
 
 
+def test_short_pages_lose_their_boilerplate_too(spark):
+    notice = "This notice is much longer than all else that the page has to say, and many other sites show it."
+    copied = "The first line of a story.\nThe second line of it."
+    rows = [(i, f"page {i}\n{notice}", f"s{i}", "en", "") for i in range(12)] + [(20 + i, f"{copied}\n{notice}", f"s{i}", "en", "") for i in range(12)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark, spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: f"page {i}" if i < 20 else copied for i, *_ in rows}
+
+
 def test_contained_items_equal_brute_force(spark, docs, texts, empty):
     items = [(i, " ".join((texts[i] or "").split()[:n]).upper()) for i, n in enumerate([30, 12, 7, 4, 1, 60])] + [(90, None), (91, "?!")]
     runs = lambda t: {" ".join(w[i : i + 5]) for w in [[x for x in "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()]] if w for i in range(max(1, len(w) - 4))}
