@@ -184,6 +184,10 @@ def test_quality_on_held_out_labels(spark, sf01, empty):
     assert unlabelled.where("keep").count() == docs.count()
 
 
+def test_capitals_are_counted_in_the_whole_text():
+    assert quality.features("Ab" * 2000)[1][5] == quality.features("Ab")[1][5] == 0.5
+
+
 def test_base_scores_equal_the_formula_and_all_texts_are_scored(spark, docs, texts, empty):
     tokens = [(t or "").encode().lower().split() + [b""] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(texts))]

@@ -38,7 +38,7 @@ def shape(text: str, counts: Counter) -> list[float]:
     top = max(counts.values(), default=0)
     chars = max(1, len(text))
     symbols = sum(k * len(w) for w, k in counts.items() if not (w[0].isalnum() or w[0] == "_"))
-    capitals = sum(map(str.isupper, text[:: max(1, chars // 2000)])) / len(text[:: max(1, chars // 2000)] or " ")
+    capitals = sum(map(str.isupper, text)) / chars
     digits = sum(k * len(w) for w, k in counts.items() if w.isdigit())
     return [1.0, np.log1p(n) / 10, 1 - len(counts) / n, top / n, symbols / chars, capitals, digits / chars]
 
