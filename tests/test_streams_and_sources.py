@@ -12,6 +12,7 @@ from vigil.operators.features import correlation_pairs
 from vigil.sources.files import names_from_side_file, scan_csv, scan_csv_named, scan_zipped_csv
 from vigil.sources.tables import read_table
 from vigil.streaming import jobs as streams
+from vigil.streaming.first_messages import with_firsts
 from vigil.streaming.messages import classify_messages
 
 
@@ -29,18 +30,16 @@ def test_every_message_stored_or_quarantined(spark, sf01):
 
 
 def test_restart_adds_nothing(spark, sf01, tmp_path):
-    sink = streams.IngestSink(spark, read_table(spark, sf01, "feature_rows"), str(tmp_path))
+    sink = streams.IngestSink(str(tmp_path))
     for _ in range(2):
-        q = (streams.message_stream(spark, sf01).writeStream.foreachBatch(sink)
-             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-        streams.run_to_end(q)
+        streams.run_batches(with_firsts(streams.message_stream(spark, sf01), streams.store_stream(spark, sf01)), sink, str(tmp_path))
     stored = spark.read.parquet(sink.store_path)
     assert stored.count() == stored.select("use_case", "uid").distinct().count()
 
 
 def test_replayed_batch_overwrites_itself(spark, sf01, tmp_path):
-    sink = streams.IngestSink(spark, read_table(spark, sf01, "feature_rows"), str(tmp_path))
-    msgs = read_table(spark, sf01, "raw_messages")
+    sink = streams.IngestSink(str(tmp_path))
+    msgs = with_firsts(read_table(spark, sf01, "raw_messages"), read_table(spark, sf01, "feature_rows"))
     sink(msgs, 0)
     first = spark.read.parquet(sink.store_path).count()
     sink(msgs, 0)

@@ -39,6 +39,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
         return spark.createDataFrame([], schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(found)
+
+
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name``, whether it is a folder of files or a single one.
 
