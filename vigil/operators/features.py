@@ -7,8 +7,10 @@ literals, which Catalyst folds into the projection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +70,7 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str], transform=None) ->
 
     Without nulls this is Spark ML's Pearson correlation: one tree aggregate of
     the mean-centred Gramian, d x d numbers to the driver.  With nulls each
-    pair needs its own pairwise-complete moments, so the rows are unpivoted to
-    (pair, x, y) and grouped by pair with Spark's stable central-moment aggregates.
+    pair needs its own pairwise-complete moments (``pairwise_moments``).
     """
     transform = transform or (lambda c: quoted(c).cast("double"))
     cols = list(columns)
@@ -91,22 +92,48 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str], transform=None) ->
                 r = float(m[i, j])
                 rows.append((cols[i], cols[j], i, j, None if r != r else max(-1.0, min(1.0, r))))
         return spark.createDataFrame(rows, empty)
-    # The pair list is one constant array; each row's values are looked up by
-    # index, so the generated code stays the same size however many pairs there are.
-    idx = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b")) for i in range(len(cols)) for j in range(i + 1, len(cols))])
-    values = F.array(*[F.col(f"_c{i}") for i in range(len(cols))])
-    cells = F.transform(idx, lambda p: F.struct(p["a"].alias("pos_a"), p["b"].alias("pos_b"),
-                                                F.element_at(F.col("_vals"), p["a"] + 1).alias("x"),
-                                                F.element_at(F.col("_vals"), p["b"] + 1).alias("y")))
-    r, _ = pearson(F.col("x"), F.col("y"))
-    agg = vals.select(values.alias("_vals")).select(F.inline(cells)).groupBy("pos_a", "pos_b").agg(r.alias("r"))
+    sums = pairwise_moments(vals)
+    cov = F.col("xy") - F.try_divide(F.col("x_a") * F.col("x_b"), F.col("n"))
+    spread = [F.col(f"xx_{s}") - F.try_divide(F.col(f"x_{s}") ** 2, F.col("n")) for s in "ab"]
+    # What is left of equal values after their mean is taken off is rounding.
+    varies = (spread[0] > 1e-12 * F.col("xx_a")) & (spread[1] > 1e-12 * F.col("xx_b"))
+    r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(spread[0] * spread[1]))))
     names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "pos int, name string")
     return (
-        agg.join(F.broadcast(names.toDF("pos_a", "a")), "pos_a").join(F.broadcast(names.toDF("pos_b", "b")), "pos_b")
-        .select("a", "b", "pos_a", "pos_b", "r")
+        sums.select("pos_a", "pos_b", r.alias("r")).join(F.broadcast(names.toDF("pos_a", "a")), "pos_a")
+        .join(F.broadcast(names.toDF("pos_b", "b")), "pos_b").select("a", "b", "pos_a", "pos_b", "r")
     )
 
 
+def pairwise_moments(vals: DataFrame) -> DataFrame:
+    """Sums over the rows in which both columns of a pair have a value, for each pair (pos_a < pos_b).
+
+    Columns: n, x_a, x_b, xx_a, xx_b, xy, of values scaled to mean 0 and deviation 1.  With X the values,
+    nulls as 0, and M the mask of those present, all sums are products of X, X squared and M.  Every
+    task adds up its batches' products and returns one row per pair.
+    """
+    d = len(vals.columns)
+    moments = column_moments(vals.select(*[F.nanvl(c, F.lit(None)).alias(c) for c in vals.columns]), vals.columns)
+    mean = np.array([moments[c][0] or 0.0 for c in vals.columns])
+    scale = np.array([moments[c][1] or 1.0 for c in vals.columns])
+    first, second = np.triu_indices(d, 1)
+    names = ["pos_a", "pos_b", "n", "x_a", "x_b", "xx_a", "xx_b", "xy"]
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, d, d))
+        for batch in batches:
+            x = (np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - mean) / scale
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(float)
+            total += [there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x]
+        n, s, ss, xy = total
+        rows = [first, second, n[first, second], s[first, second], s[second, first], ss[first, second], ss[second, first], xy[first, second]]
+        yield pa.RecordBatch.from_arrays([pa.array(r, pa.int32() if i < 2 else pa.float64()) for i, r in enumerate(rows)], names)
+
+    sums = vals.mapInArrow(products, "pos_a int, pos_b int, " + ", ".join(f"{c} double" for c in names[2:]))
+    return sums.groupBy("pos_a", "pos_b").agg(*[F.sum(c).alias(c) for c in names[2:]])
+
+
 def collinear_flags(pairs: DataFrame, columns: Sequence[str], threshold: float = 0.6) -> DataFrame:
     """dropped when a later column correlates above the threshold; partner is the earliest such column."""
     spark = pairs.sparkSession

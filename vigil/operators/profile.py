@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import is_fractional, numeric_columns, plain_number_text, quoted
 from vigil.functions.json_features import explode_features, key_profile
+from vigil.operators.quantiles import exact_quantiles, grid
 
 
 def per_column_rows(df: DataFrame, columns: Sequence[str], build: Callable[[str], dict[str, Column]]) -> DataFrame:
@@ -38,18 +39,23 @@ def long_numeric(df: DataFrame, columns: Sequence[str], extra: dict[str, Column]
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample sd, min, quartiles, max of numeric columns.
 
-    ``exact`` quartiles interpolate linearly between order statistics
-    (``percentile``); otherwise ``percentile_approx`` keeps a bounded sketch per
-    column, which is the choice for tables too large to hold a column's values.
+    ``exact`` quartiles interpolate linearly between order statistics, found by selection
+    (``exact_quantiles``), which reads the table twice or more; otherwise ``percentile_approx``
+    estimates them in one pass.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     x = F.col("x")
-    qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-    out = long_numeric(df, columns).groupBy("column", "pos").agg(
+    cells = long_numeric(df, columns)
+    stats = cells.groupBy("column", "pos").agg(
         F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"), F.min(x).alias("min"),
-        qs.cast("array<double>").alias("q"), F.max(x).alias("max"),
-    )
-    return out.orderBy("pos").select(
+        (grid(x) if exact else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)).alias("q"), F.max(x).alias("max"))
+    if exact:
+        rows = stats.withColumnRenamed("q", "grid").collect()
+        quartiles = exact_quantiles(cells, rows, (0.25, 0.5, 0.75))
+        stats = df.sparkSession.createDataFrame(
+            [(r["column"], r["pos"], r["n"], r["mean"], r["sd"], r["min"], quartiles[r["column"]], r["max"]) for r in rows],
+            "column string, pos int, n bigint, mean double, sd double, min double, q array<double>, max double")
+    return stats.orderBy("pos").select(
         "column", "n", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
     )
