@@ -152,17 +152,17 @@ class Learner:
         self.known, self.p, self.steps = known, {n: w.copy() for n, w in p.items()}, 0
         self.first, self.second = ({n: np.zeros_like(w) for n, w in p.items()} for _ in range(2))
 
-    def read(self, texts: list[np.ndarray], end: int, rate: float) -> int:
-        """Learn once from every id of ``texts`` and their ends, in windows of a fixed random order; returns how many there were."""
+    def read(self, texts: list[np.ndarray], end: int, rate: float, together: int = LEARNED) -> int:
+        """Learn once from every id of ``texts`` and their ends, ``together`` windows at a time in a fixed random order; returns how many ids there were."""
         ids = np.concatenate([np.append(t, end) for t in texts]).astype(np.int64)
         windows = -(-len(ids) // WINDOW)
         # the last window is filled up from the beginning
         x = np.resize(self.known.slot[np.append(end, ids[:-1])], (windows, WINDOW))
         y = np.resize(self.known.kind[ids], (windows, WINDOW))
         order = np.random.default_rng(self.steps).permutation(windows)
-        for at in range(0, windows, LEARNED):
-            part = order[at : at + LEARNED]
-            self.step(x[part], y[part].reshape(-1), rate * len(part) / LEARNED)
+        for at in range(0, windows, together):
+            part = order[at : at + together]
+            self.step(x[part], y[part].reshape(-1), rate * len(part) / together)
         return len(ids)
 
     def step(self, s: np.ndarray, target: np.ndarray, rate: float) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import attention
-from vigil.llm.subwords import REMEMBERED, ByteTokenizer, loaded
+from vigil.llm.subwords import REMEMBERED, ByteTokenizer, byte_characters, loaded
 from vigil.llm.tables import saved, text_or_empty
 from vigil.llm.words import word_parts
 from vigil.session import ship_package
@@ -23,7 +24,9 @@ HELD = 150_000
 #: Whole training documents from which the attention model starts, before it learns from all of them.
 START = 1_500
 #: How far the model moves at each step when it learns from all documents.
-RATE = 0.002
+RATE = 0.005
+#: Windows that it then learns from in one step.
+TOGETHER = 160
 #: Distinct words, or pairs of ids, that a task gathers before it hands them on.
 GATHERED = 300_000
 #: What each word's count gives up to unseen spellings.
@@ -60,14 +63,39 @@ def ids_of(word: bytes, tokenizer: ByteTokenizer) -> np.ndarray:
     return tokenizer.encode(" " + word.decode("utf-8", "replace"))
 
 
+@cache
+def begins_with_space(path: str) -> np.ndarray:
+    """Whether each id of the tokenizer at ``path`` stands for text that begins with a space."""
+    tokenizer, space = loaded(ByteTokenizer, path).tokenizer, byte_characters()[ord(" ")]
+    found = np.zeros(tokenizer.get_vocab_size(), bool)
+    found[[i for token, i in tokenizer.get_vocab().items() if token.startswith(space)]] = True
+    return found
+
+
+def ids_of_all(words: list[bytes], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``words``, as ``ids_of`` gives them, and where each word's begin.
+
+    They are encoded together unless white space of other scripts blurs where words begin.
+    """
+    tokenizer, text = loaded(ByteTokenizer, path), "".join(" " + w.decode("utf-8", "replace") for w in words)
+    if words and len(text.split()) == len(words):
+        ids = tokenizer.encode(text)
+        starts = np.flatnonzero(begins_with_space(path)[ids])
+        if len(starts) == len(words):
+            return ids, starts
+    single = [ids_of(w, tokenizer) for w in words]
+    lengths = np.array([len(ids) for ids in single], np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *single]), np.cumsum(lengths) - lengths
+
+
 def spelled(counts: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each distinct word's subword ids, and the first of them."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = loaded(ByteTokenizer, tokenizer_path)
         for batch in batches:
-            ids = [ids_of(bytes(w), tokenizer).astype(np.int32) for w in batch["word"]]
-            yield batch.assign(first=[i[0] for i in ids], ids=ids)
+            ids, starts = ids_of_all([bytes(w) for w in batch["word"]], tokenizer_path)
+            ids, ends = ids.astype(np.int32), [*starts[1:].tolist(), len(ids)]
+            yield batch.assign(first=ids[starts], ids=[ids[a:b] for a, b in zip(starts.tolist(), ends)])
 
     return counts.where("word <> X''").mapInPandas(encode, "word binary, c long, first int, ids array<int>")
 
@@ -117,12 +145,13 @@ class Reader:
         self.path = tokenizer_path
         self.firsts: dict[bytes, int] = {}
 
-    def first_of(self, word: bytes) -> int:
-        if word not in self.firsts:
-            if len(self.firsts) >= REMEMBERED:
-                self.firsts = {}
-            self.firsts[word] = int(ids_of(word, loaded(ByteTokenizer, self.path))[0])
-        return self.firsts[word]
+    def firsts_of(self, words: list[bytes]) -> list[int]:
+        if len(self.firsts) >= REMEMBERED:
+            self.firsts = {}
+        new = [w for w in dict.fromkeys(words) if w not in self.firsts]
+        ids, starts = ids_of_all(new, self.path)
+        self.firsts.update(zip(new, ids[starts].tolist()))
+        return [self.firsts[w] for w in words]
 
     def read(self, text: str) -> dict:
         """Ids, what the held words add to the scores, and how often the text has each other word.
@@ -134,9 +163,11 @@ class Reader:
         for words in word_parts(text):
             found = np.array([self.code.get(w, -1) for w in words], np.int64)
             unit = self.first[found]
-            for i in np.flatnonzero(found < 0):
-                unit[i] = self.first_of(words[i])
-                others[words[i]] += 1
+            unknown = np.flatnonzero(found < 0)
+            if len(unknown):
+                rare = [words[i] for i in unknown.tolist()]
+                unit[unknown] = self.firsts_of(rare)
+                others.update(rare)
             units.append(unit)
             codes.append(found[found >= 0])
         ids = np.concatenate(units)
@@ -195,12 +226,13 @@ def learned(spark: SparkSession, texts: DataFrame, counts: np.ndarray, end: int)
         learner, n = attention.Learner(*sent.value), 0
         for batch in batches:
             if len(batch):
-                n += learner.read(list(batch["units"]), end, RATE)
+                n += learner.read(list(batch["units"]), end, RATE, TOGETHER)
         if n:
             values = attention.flat(learner.p).astype(np.float64)
-            yield pd.DataFrame({"place": np.arange(len(values)), "value": values * n, "n": n})
+            yield pd.DataFrame({"values": [values * n], "n": [n]})
 
-    sums = texts.select("units").mapInPandas(learn, "place int, value double, n long").groupBy("place").agg(
+    parts = texts.select("units").mapInPandas(learn, "values array<double>, n long")
+    sums = parts.select(F.posexplode("values").alias("place", "value"), "n").groupBy("place").agg(
         (F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place")
     return attention.model(known, attention.unflat(sums["value"].to_numpy()) if len(sums) else start)
 
