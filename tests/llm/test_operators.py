@@ -2,8 +2,10 @@
 
 import os
 import random
+import struct
 import zlib
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -169,11 +171,35 @@ def test_contained_items_equal_brute_force(spark, docs, texts, empty):
 def test_fingerprints_follow_edits(spark, docs):
     base = " ".join(f"w{i * 7919 % 1000}" for i in range(300))
     rows = [(base, base), (base, base.replace("w7919 ", "")), (base, base[: len(base) // 2]), (base, "quite another text with words of its own"), ("", ""), (None, "x")]
-    marks = spark.createDataFrame(rows, "a string, b string").select(syncmers.fingerprint("a").alias("a"), syncmers.fingerprint("b").alias("b"))
+    marks = spark.createDataFrame(rows, "a string, b string").select(syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b"))
     near = [r[0] for r in marks.select(syncmers.likeness(marks.a, marks.b)).collect()]
     assert near[0] == 1 and near[1] > 0.9 and 0.3 < near[2] < 0.7 and near[3:] == [0, 1, 0]
 
 
+def brute_anchors(text):
+    """(place, upper half of the hash) of every closed syncmer."""
+    chain = lambda *values: reduce(lambda seed, v: xxhash.xxh64_intdigest(struct.pack("<Q", v), seed), values, 42)
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    words = [xxhash.xxh64_intdigest(w.encode(), 42) for w in (text or "").lower().split()]
+    pieces = [chain(a, b) for a, b in zip(words, words[1:])]
+    runs = [pieces[i : i + 4] for i in range(len(pieces) - 3)]
+    return [(i, chain(r[0], r[2], r[3]) >> 32) for i, r in enumerate(runs) if min(map(signed, r)) in (signed(r[0]), signed(r[3]))]
+
+
+def test_anchors_equal_brute_force_and_none_is_dropped(spark, texts, empty):
+    long = " ".join(f"w{i * 7919 % 100_003}" for i in range(3000))
+    rows = [(i, t) for i, t in enumerate([*texts, long, long.replace("w7919 ", "")]) if t is None or "\x0b" not in t]
+    found = {r.i: r for r in spark.createDataFrame(rows, "i int, t string").select("i", "t", syncmers.anchors(F.col("t")).alias("a"), syncmers.fingerprint(syncmers.anchors(F.col("t"))).alias("f")).collect()}
+    for i, text in rows:
+        places = np.cumsum([a & 15 for a in found[i].a]) - 1
+        if len((text or "").split()) >= 5:
+            assert list(zip(places, (a >> 4 for a in found[i].a))) == brute_anchors(text)
+        else:
+            assert len(found[i].a) == bool((text or "").split())
+    assert found[len(texts)].f != found[len(texts) + 1].f and len(found[len(texts)].f) == 9 * len(found[len(texts)].a) > 9 * 1000
+    assert empty.select(syncmers.anchors(F.col("text"))).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, sf01, empty):
     docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     scores = quality.classify(spark, docs, labels.where("doc_id % 3 <> 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")
