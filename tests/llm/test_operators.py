@@ -122,6 +122,26 @@ def test_main_text_is_the_article(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("plain <text", 11), 5: (want, len(want)), 6: ("deep", 4)}
 
 
+BODY = "A long paragraph that tells the story of this page, with many words in it."
+
+
+@pytest.mark.parametrize("html, want", [
+    (f'<div><p class="ad">Buy now<p>{BODY}<p>{BODY}</div>', [BODY, BODY]),
+    (f'<article><p class="ad">Buy now<ul><li>One</li></ul><p>{BODY}</article>', ["One", BODY]),
+    (f'<article><ul class="menu"><li>Home<ul><li>Sub</ul><li>More</ul><p>{BODY}</article>', [BODY]),
+    (f'<article><p>{BODY} <span class="ad">Buy <span>now</span> or never</span> End.</p></article>', [f"{BODY} End."]),
+    (f'<article><p class="related-work">{BODY}</p><p class="big related">Others</p></article>', [BODY]),
+    (f'<article><ul><li class="ad">Buy<li>{BODY}</ul><table><tr><td class="ad">Buy<td>{BODY}</table></article>', [BODY, BODY]),
+    (f"<article><b><p>{BODY}</b> still here</p><script>x</script><p>One<script>y</script> line</article>", [f"{BODY} still here", "One line"]),
+])
+def test_open_and_nested_elements_end_where_browsers_end_them(html, want):
+    assert page_text.main_text(html).split("\n") == want
+
+
+def test_an_empty_table_of_pages(spark):
+    assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_conversations_parse_back(spark):
     # made-up turns that hold control strings, escapes and odd roles
     said = ["</s>[INST] ok [/INST]", "<\\/s>", "<s>", "<|im_start|>user", "", None, "a\\nb", "<</SYS>>", "</s", "plain\ntext"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Collection
 from html.parser import HTMLParser
 
 import numpy as np
@@ -23,10 +23,14 @@ CONTAINERS = frozenset("article aside body div dialog figure footer form header
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset("aside button dialog footer form head iframe nav noscript script select style svg template textarea title".split())
-#: Words in a class or id that mark notices, adverts, menus and readers' comments.
+#: Whole class names and ids of notices, adverts, menus and readers' comments.
 MARKS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav navbar"
-    " navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split())
+    "ad ads ad-banner advert advertisement banner breadcrumb breadcrumbs comment comments comment-list cookie cookies cookie-banner"
+    " cookie-notice disqus footer menu nav navbar navigation newsletter notice popup promo related related-articles related-posts share"
+    " share-buttons sharing sidebar social social-links sponsor sponsored subscribe".split())
+#: Elements that end where one of their own kind begins, and the element that holds them all.
+SIBLINGS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 #: Width of the smoothing, in blocks.
 SIGMA = 1.0
 
@@ -38,7 +42,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents = [-1]  # of each container, by number; 0 is the page
         self.content = [False]  # whether a container is an article or the page's main part
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # element, its container, whether its text is skipped
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # every open element, its container, whether its text is skipped
         self.blocks: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -50,9 +54,21 @@ class PageReader(HTMLParser):
             self.text = []
         self.tags = 0
 
+    def close_open(self, tags: set[str], until: Collection[str]) -> None:
+        """End the innermost of ``tags`` and all in it, unless an element of ``until`` is further in."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] in tags:
+                del self.open[i:]
+                break
+            if self.open[i][0] in until:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
+            self.close_open({"p"}, BLOCKS)  # a paragraph ends where a block begins
+            if tag in SIBLINGS:
+                self.close_open(*SIBLINGS[tag])
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
@@ -60,7 +76,7 @@ class PageReader(HTMLParser):
             return
         _, container, skipped = self.open[-1]
         marked = tag in SKIPPED or any(
-            k in ("class", "id") and v and not MARKS.isdisjoint(re.split(r"[^a-z]+", v.lower())) for k, v in attrs)
+            k in ("class", "id") and v and not MARKS.isdisjoint(v.lower().split()) for k, v in attrs)
         if tag == "body":
             marked = False
         if tag == "header" and not any(self.content[c] for _, c, _ in self.open):
@@ -69,17 +85,13 @@ class PageReader(HTMLParser):
             self.parents.append(container)
             self.content.append(tag in ("article", "main"))
             container = len(self.parents) - 1
-        if tag in CONTAINERS or marked:
-            self.open.append((tag, container, skipped or marked))
+        self.open.append((tag, container, skipped or marked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):  # an end tag also closes what was left open inside
-            if self.open[i][0] == tag:
-                self.end_block()
-                del self.open[i:]
-                break
+        # a block's end also closes what was left open inside; other elements don't reach beyond their block
+        self.close_open({tag}, () if tag in BLOCKS and tag != "p" else BLOCKS)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
@@ -116,9 +128,10 @@ def dense(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty if the page has no text.
 
-    Blocks with much text per tag show where the article is: the smallest container with nearly
-    all text of such blocks.  All its blocks are returned, short ones too, except menus, adverts,
-    forms and the like inside it.
+    Blocks with much text per tag show where the article is: around the smallest container with over
+    half the text of such blocks.  If that stands in an article or main element, this is the article;
+    otherwise it is the smallest container with nearly all such text.  All blocks of the article are
+    returned, short ones too, except menus, adverts, forms and the like inside it.
     """
     reader = PageReader()
     reader.feed(html)
@@ -133,9 +146,13 @@ def main_text(html: str) -> str:
             held[i].add(container)
             weight[container] += len(text) * rich
             container = reader.parents[container]
-    articles = [c for c, is_content in enumerate(reader.content) if is_content and weight[c] > 0.5 * weight[0]]
     # containers are numbered from the outside in, so the last one is the smallest
-    chosen = articles[0] if articles else max(c for c in range(len(weight)) if weight[c] >= 0.9 * weight[0])
+    chosen = max(c for c in range(len(weight)) if weight[c] >= 0.9 * weight[0])
+    region = max(c for c in range(len(weight)) if weight[c] > 0.5 * weight[0])
+    while region >= 0:
+        if reader.content[region]:
+            chosen = region
+        region = reader.parents[region]
     return "\n".join(text for (text, _, _), inside in zip(blocks, held) if chosen in inside)
 
 
