@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -131,7 +132,9 @@ def drawn(weight: np.ndarray, times: np.ndarray) -> np.ndarray:
         y = x + 8
         return (y - 0.5) * np.log(y) - y + 1 / (12 * y) - 1 / (360 * y**3) - sum(np.log(x + i) for i in range(8))
 
-    return (log_gamma(weight + times) - log_gamma(weight)) / np.log(10)
+    found, more = np.log10(weight), times > 1
+    found[more] = (log_gamma(weight[more] + times[more]) - log_gamma(weight[more])) / np.log(10)
+    return found
 
 
 class Reader:
@@ -153,30 +156,41 @@ class Reader:
         self.firsts.update(zip(new, ids[starts].tolist()))
         return [self.firsts[w] for w in words]
 
-    def read(self, text: str) -> dict:
-        """Ids, what the held words add to the scores, and how often the text has each other word.
+    def read(self, texts: list[str]) -> pd.DataFrame:
+        """Per text: ids, what the held words add to the scores, and how often it has each other word.
 
         A text draws each word from its own words with the same first id or from the corpus; the
         more of them it had, the rather from its own.  The order of the draws doesn't matter.
         """
-        units, codes, others = [], [], Counter()
-        for words in word_parts(text):
-            found = np.array([self.code.get(w, -1) for w in words], np.int64)
-            unit = self.first[found]
-            unknown = np.flatnonzero(found < 0)
-            if len(unknown):
-                rare = [words[i] for i in unknown.tolist()]
-                unit[unknown] = self.firsts_of(rare)
-                others.update(rare)
-            units.append(unit)
-            codes.append(found[found >= 0])
-        ids = np.concatenate(units)
-        held, times = np.unique(np.concatenate(codes), return_counts=True)
-        same = np.unique(ids, return_counts=True)[1]
-        return {
-            "n_tokens": len(ids) + 1, "n_known": int(times[self.c[held] > 0].sum()), "base": float((times * np.log10(self.c[held] + 0.1)).sum()),
-            "inner": float(drawn(RECALL * self.chance[held], times).sum() - drawn(np.full(len(same), float(RECALL)), same).sum()),
-            "units": ids.astype(np.int32), "others": list(others), "times": list(others.values())}
+        codes, lengths, rare, others = [], [], [], []
+        for text in texts:
+            own: list[bytes] = []
+            n = 0
+            for words in word_parts(text):
+                found = np.fromiter(map(self.code.get, words, repeat(-1)), np.int64, len(words))
+                own += [words[i] for i in np.flatnonzero(found < 0).tolist()]
+                codes.append(found)
+                n += len(words)
+            lengths.append(n)
+            rare += own
+            others.append(Counter(own))
+        code, lengths = np.concatenate([np.zeros(0, np.int64), *codes]), np.array(lengths, np.int64)
+        ids, known, text = self.first[code], code >= 0, np.repeat(np.arange(len(texts)), lengths)
+        if rare:
+            ids[~known] = self.firsts_of(rare)
+
+        def counted(values: np.ndarray, texts_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            size = int(values.max(initial=0)) + 1
+            pairs, times = np.unique(texts_of * size + values, return_counts=True)
+            return pairs // size, pairs % size, times
+
+        total = lambda of, weights: np.bincount(of, weights, len(texts))
+        of, held, times = counted(code[known], text[known])
+        of_id, _, same = counted(ids, text)
+        return pd.DataFrame({
+            "n_tokens": lengths + 1, "n_known": total(of, times * (self.c[held] > 0)).astype(np.int64), "base": total(of, times * np.log10(self.c[held] + 0.1)),
+            "inner": total(of, drawn(RECALL * self.chance[held], times)) - total(of_id, drawn(np.full(len(same), float(RECALL)), same)),
+            "units": np.split(ids.astype(np.int32), np.cumsum(lengths)[:-1]), "others": [list(o) for o in others], "times": [list(o.values()) for o in others]})
 
 
 READ = "n_tokens long, n_known long, base double, inner double, units array<int>, others array<binary>, times array<long>"
@@ -272,8 +286,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, h
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in (batch[i : i + 200] for i in range(0, len(batch), 200)):
-                found = pd.DataFrame([reader.value.read(t) for t in part["text"]], index=part.index)
-                yield pd.concat([part[["doc_id", "held_out"]], found], axis=1)
+                found = reader.value.read(part["text"].tolist())
+                yield pd.concat([part[["doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
 
     texts = saved(spark, docs.mapInPandas(read, f"doc_id string, held_out boolean, {READ}").withColumn("row", F.monotonically_increasing_id()), "read-texts")
     model = spark.sparkContext.broadcast(learned(spark, texts.where("NOT held_out").select("doc_id", "units"), counts, end))
