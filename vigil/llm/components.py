@@ -13,16 +13,21 @@ from vigil.llm.tables import saved
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Return (node, root) for every node of ``edges`` (columns a, b of type long).
 
-    Each pass points every node at its smallest neighbour (or itself) and contracts the edges
-    accordingly, so the graph shrinks by a constant factor until no edge is left.  Nothing but
-    the question whether edges remain reaches the driver.  An empty edge table gives no rows.
+    Each pass puts the nodes in a new random order, points every node at the first of itself and its
+    neighbours, and contracts the edges accordingly.  In a random order about half the nodes are
+    first nowhere, whatever the graph's shape, so passes grow with the logarithm of its size.  The
+    order is a hash, so a repeated task gives the same result.  ``root`` is the smallest node of the
+    component.  Nothing but the question whether edges remain reaches the driver.  An empty edge
+    table gives no rows.
     """
     edges = saved(spark, edges.select("a", "b").where("a <> b").distinct(), "edges")
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        step = both.groupBy("a").agg(F.min("b").alias("b")).select(
-            F.col("a").alias("from_node"), F.least("a", "b").alias("to_node"))
+        turn = F.lit(len(steps))
+        placed = {end: F.struct(F.xxhash64(turn, end).alias("place"), F.col(end).alias("node")) for end in ("a", "b")}
+        step = both.groupBy("a").agg(F.min(placed["b"]).alias("first")).select(
+            F.col("a").alias("from_node"), F.least("first", placed["a"])["node"].alias("to_node"))
         steps.append(step := saved(spark, step, "contraction"))
         for end in ("a", "b"):
             edges = edges.join(step, F.col(end) == F.col("from_node")).drop(end, "from_node").withColumnRenamed("to_node", end)
@@ -32,7 +37,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
     def follow(found: DataFrame, step: DataFrame) -> DataFrame:
-        moved = found.join(step, found.root == step.from_node, "left")
-        return moved.select("node", F.coalesce("to_node", "root").alias("root"))
+        moved = found.join(step, found["last"] == step["from_node"], "left")
+        return moved.select("node", F.coalesce("to_node", "last").alias("last"))
 
-    return reduce(follow, steps[1:], steps[0].toDF("node", "root"))
+    found = saved(spark, reduce(follow, steps[1:], steps[0].toDF("node", "last")), "components")
+    return found.join(found.groupBy("last").agg(F.min("node").alias("root")), "last").select("node", "root")
