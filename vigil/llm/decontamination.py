@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,45 +21,49 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _shingle_hashes(hashes: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words, given the words' hashes; a shorter text is one run."""
-
-    def runs(h: Column) -> Column:
-        each = F.transform(F.slice(h, 1, F.size(h) - (size - 1)), lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, size))))
-        return F.when(F.size(h) >= size, each).when(F.size(h) > 0, F.array(F.xxhash64(F.array_join(h.cast("array<string>"), " ")))).otherwise(F.lit([]).cast("array<bigint>"))
-
-    return bound(hashes, runs)
+def run_hashes(text: Column, sizes: Sequence[int]) -> Column:
+    """Distinct hashes of all runs of as many words as each of ``sizes`` says; a text with fewer words has none."""
 
+    def runs(h: Column, size: int) -> Column:
+        each = F.transform(F.slice(h, 1, F.greatest(F.size(h) - (size - 1), F.lit(0))), lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, size))))
+        return F.when(F.size(h) >= size, each).otherwise(F.lit([]).cast("array<bigint>"))
 
-def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
-    return _shingle_hashes(F.transform(words(text), lambda w: F.xxhash64(w)), size)
+    hashes = F.transform(words(text), lambda w: F.xxhash64(w))
+    return F.array_distinct(bound(hashes, lambda h: F.concat(*(runs(h, size) for size in sizes))))
 
 
 def item_signatures(items: DataFrame, containment: float) -> DataFrame:
-    """(item_id, hash): the smallest shingle hashes of each benchmark item, as many as its size needs.
+    """(item_id, size, hash): the rarest shingle hashes of each benchmark item, as many as its size needs.
 
     Items are partitioned by size: of n shingles a document may lack at most (1 - containment) n,
-    so one more than that makes sure that a containing document has at least one of them.
+    so one more than that makes sure that a containing document has at least one of them.  Rare
+    are shingles that few items hold, so a phrase that many items share is looked up for none of
+    them that has enough others.  ``size`` is the number of words in a shingle: five, or all of a shorter item.
     """
-    hashed = items.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(text_or_empty()))).alias("hashes"))
+    n_words = F.size(words(text_or_empty()))
+    by_size = F.coalesce(*(F.when(n_words == n, run_hashes(text_or_empty(), [n])) for n in range(1, SHINGLE)), run_hashes(text_or_empty(), [SHINGLE]))
+    hashed = items.select("item_id", F.xxhash64(text_or_empty()).alias("version"), F.least(n_words, F.lit(SHINGLE)).alias("size"), F.explode(by_size).alias("hash")).distinct()
+    shared = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
+    ranked = hashed.join(shared, "hash").groupBy("item_id", "version", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "hash"))).alias("hashes"))
     # the small constant keeps rounding from cutting a signature short
     missing = F.floor((1 - containment) * F.size("hashes") + 1e-6).cast("int")
-    return hashed.select("item_id", F.explode(F.slice("hashes", 1, missing + 1)).alias("hash"))
+    return ranked.select("item_id", "size", F.explode(F.slice("hashes", 1, missing + 1)["hash"]).alias("hash")).distinct()
 
 
 def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Return (doc_id, item_id, containment) for each benchmark item that a document holds.
 
     An item is held if at least ``containment`` of its distinct five-word shingles stand in the
-    document.  Candidates come from the items' MinHash signatures, looked up among all shingles
-    of the documents; each is then verified on the words themselves.  Case and punctuation don't
-    count.  An item of one to four words is one shingle, and an item or document without words
-    matches nothing.  Repeated documents or items give one row per pair of ids.
+    document.  Candidates come from the items' signatures, looked up among all shingles of the
+    documents; each is then verified on the words themselves.  Case and punctuation don't count.
+    An item of one to four words is one shingle, looked up among the documents' runs of as many
+    words.  An item or document without words matches nothing.  Repeated documents or items give one row per pair of ids.
     """
     signatures = saved(spark, item_signatures(items, containment), "signatures")
-    if signatures.count() <= BROADCAST_ROWS:
+    rows = {r["size"]: r["count"] for r in signatures.groupBy("size").count().collect()}  # five sizes at most
+    if sum(rows.values()) <= BROADCAST_ROWS:
         signatures = F.broadcast(signatures)
-    hashed = docs.select("doc_id", F.explode(F.array_distinct(shingle_hashes(text_or_empty()))).alias("hash"))
+    hashed = docs.select("doc_id", F.explode(run_hashes(text_or_empty(), sorted(rows) or [SHINGLE])).alias("hash"))
     pairs = saved(spark, hashed.join(signatures, "hash").select("doc_id", "item_id").distinct(), "candidates")
     spaced = F.concat(F.lit(" "), F.array_join(words(text_or_empty()), " "), F.lit(" "))
     of_item = items.select("item_id", words(text_or_empty()).alias("words")).withColumn("shingles", _word_runs(F.col("words")))
