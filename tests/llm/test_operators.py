@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vigil.llm import attention, chat_format, decontamination, line_dedup, packing, page_text, quality, scoring, simhash, syncmers, token_counts
+from vigil.llm.tables import saved
 from vigil.sources.tables import read_table
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -41,10 +42,12 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_token_counts_equal_the_library(docs, texts, empty):
+def test_token_counts_equal_the_library(spark, docs, texts, empty):
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=PIECES)
+    texts = texts + ["a \u2581b", "\u2581", "x\u2581 y z"]  # the model's own sign for a space
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(i, t) for i, t in enumerate(texts)][-3:], "doc_id long, text string"))
     for row in token_counts.count_tokens(docs, PIECES).collect():
         text = texts[row.doc_id] or ""
         assert (row.n_tokens, row.n_bytes) == (len(model.encode(text)), len(text.encode())), text[:40]
@@ -80,6 +83,17 @@ def test_chains_of_close_fingerprints_are_one_component(spark):
     assert {r.root for r in connected_components(spark, pairs).collect()} == {0}
 
 
+def test_passes_grow_with_the_logarithm_of_a_chain(spark, monkeypatch):
+    from vigil.llm import components
+
+    written = []
+    monkeypatch.setattr(components, "saved", lambda s, df, label: written.append(label) or saved(s, df, label))
+    links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b").union(spark.range(2000, 2003).selectExpr("id AS a", "2003L AS b"))
+    found = components.connected_components(spark, links).collect()
+    assert sorted((r.node, r.root) for r in found) == [(i, 0) for i in range(1001)] + [(i, 2000) for i in range(2000, 2004)]
+    assert written.count("contraction") <= 20
+
+
 def test_packed_pieces_hold_every_id_once(spark, docs, texts, empty):
     from tokenizers import Tokenizer
 
@@ -178,16 +192,24 @@ def test_short_pages_lose_their_boilerplate_too(spark):
 
 def test_contained_items_equal_brute_force(spark, docs, texts, empty):
     items = [(i, " ".join((texts[i] or "").split()[:n]).upper()) for i, n in enumerate([30, 12, 7, 4, 1, 60])] + [(90, None), (91, "?!")]
-    runs = lambda t: {" ".join(w[i : i + 5]) for w in [[x for x in "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()]] if w for i in range(max(1, len(w) - 4))}
-    # a short item is one run and may stand within a document's longer ones
-    held = lambda q, t: sum(f" {r} " in f" {' '.join((t or '').lower().split())} " for r in q) / len(q) if q else 0
-    want = {(d, i) for i, q in items if len(runs(q)) > 1 for d, t in enumerate(texts) if held(runs(q), t) >= 0.8}
+    plain = lambda t: [x for x in "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()]
+    runs = lambda w: {" ".join(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    held = lambda q, t: sum(f" {r} " in f" {' '.join(plain(t))} " for r in q) / len(q) if q else 0
+    want = {(d, i) for i, q in items for d, t in enumerate(texts) if held(runs(plain(q)), t) >= 0.8}
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(spark, docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    long_items = {i for i, q in items if len(runs(q)) > 1}
-    assert {g for g in got if g[1] in long_items} == want and want
+    assert got == want and {i for _, i in want} >= {0, 1, 2, 3, 4, 5}
     assert decontamination.contaminated(spark, empty, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_signatures_avoid_a_phrase_that_items_share(spark):
+    phrase = "choose the best answer below"
+    items = spark.createDataFrame([(i, f"{phrase} {' '.join(f'w{i}x{k}' for k in range(20))}") for i in range(30)], "item_id long, text string")
+    common = spark.createDataFrame([(phrase,)], "t string").select(F.explode(decontamination.run_hashes(F.col("t"), [5]))).first()[0]
+    signatures = decontamination.item_signatures(items, 0.8)
+    assert signatures.where(F.col("hash") == common).count() == 0
+    assert {r["count"] for r in signatures.groupBy("item_id").count().collect()} == {5}
+
+
 def test_fingerprints_follow_edits(spark, docs):
     base = " ".join(f"w{i * 7919 % 1000}" for i in range(300))
     rows = [(base, base), (base, base.replace("w7919 ", "")), (base, base[: len(base) // 2]), (base, "quite another text with words of its own"), ("", ""), (None, "x")]

@@ -107,7 +107,8 @@ def shrunk_rates(scored: DataFrame) -> DataFrame:
 def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, fitted: int = FITTED) -> DataFrame:
     """Return (doc_id, document_score, site_rate, score, keep) for every row of ``docs``.
 
-    Good documents have quality 1 and are not toxic in ``labels`` (doc_id, quality, toxic).  A
+    Good documents have quality 1 and are not toxic in ``labels`` (doc_id, quality, toxic); of labels
+    that contradict each other, the bad one counts.  A
     logistic regression on words and shape, fitted on at most ``fitted`` labelled documents, gives
     each document's own evidence.  Its sums per site and per path (language within the site) over
     all documents give shrunken site rates, whose odds shift the document's.  ``keep`` is true from
@@ -121,10 +122,12 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, fitted: in
         return pd.DataFrame([(w.tolist(), s) for w, s in map(features, texts)], columns=["words", "shape"])
 
     known = labels.where("quality IS NOT NULL").select(
-        "doc_id", F.expr("int(quality = 1 AND coalesce(toxic, 0) = 0)").alias("good")).dropDuplicates(["doc_id"])
+        "doc_id", F.expr("int(quality = 1 AND coalesce(toxic, 0) = 0)").alias("good")).groupBy("doc_id").agg(F.min("good").alias("good"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted)
-    rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(picked), "doc_id").select("good", described("text").alias("d")).select("good", "d.*")
-    weights = fit_documents([(np.array(r.words, np.int64), np.array(r["shape"]), r.good) for r in rows.toLocalIterator()])
+    known_texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(picked), "doc_id")
+    rows = known_texts.select("doc_id", F.xxhash64("text").alias("version"), "good", described("text").alias("d")).select("doc_id", "version", "good", "d.*")
+    rows = sorted(rows.toLocalIterator(), key=lambda r: (r.doc_id, r.version))  # as the fit follows their order
+    weights = fit_documents([(np.array(r.words, np.int64), np.array(r["shape"]), r.good) for r in rows])
     sent = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")

@@ -85,7 +85,8 @@ class PieceCounter:
     """Token counts by a sentencepiece model, without begin or end tokens.
 
     Each distinct word is counted once and looked up afterwards.  Texts with other white space
-    than single spaces and line breaks between words are encoded as a whole.
+    than single spaces and line breaks between words are encoded as a whole, as are those that hold
+    the model's own sign for a space.
     """
 
     def __init__(self, path: str):
@@ -100,7 +101,7 @@ class PieceCounter:
         """The number of pieces of a text."""
         if not text:
             return 0
-        if not self.separable:
+        if not self.separable or "▁" in text:
             return len(self.model.encode(text))
         if len(self.counts) > REMEMBERED:
             self.counts = {}
