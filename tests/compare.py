@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -22,6 +23,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         v = v.item()
         return _norm(v)

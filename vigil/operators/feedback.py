@@ -79,12 +79,33 @@ def apply_reviews(store: DataFrame, predictions: DataFrame, verdicts: DataFrame)
     ).dropDuplicates(KEY)
 
 
+def retracted_labels(store: DataFrame, predictions: DataFrame, verdicts: DataFrame, reviewer: str, members: DataFrame) -> DataFrame:
+    """Records whose label under all ``verdicts`` differs from the one without those of ``reviewer``.
+
+    ``versions`` are the dataset versions whose training split holds the record, ascending.  Only
+    records that the reviewer judged are looked at.
+    """
+    judged = verdicts.where(F.col("reviewer") == reviewer).select(*KEY).distinct()
+    keys = store.select(*KEY, "outcome").join(judged, KEY, "left_semi")
+    mine = verdicts.join(judged, KEY, "left_semi")
+    seen = predictions.join(judged, KEY, "left_semi")
+    old, new = (apply_reviews(keys, seen, v).select(*KEY, F.col("new_outcome").alias(name))
+                for v, name in ((mine, "old_label"), (mine.where(~F.col("reviewer").eqNullSafe(reviewer)), "new_label")))
+    unlabelled = F.when(F.col("use_case") != "multiclass", 2)
+    both = old.join(new, KEY, "full").select(*KEY, *[F.coalesce(c, unlabelled).cast("int").alias(c) for c in ("old_label", "new_label")])
+    changed = both.where("NOT old_label <=> new_label")
+    trained = members.where("split = 'train'").join(judged, KEY, "left_semi").groupBy(*KEY).agg(F.sort_array(F.collect_set("version")).alias("versions"))
+    return changed.join(trained, KEY, "left").withColumn("versions", F.coalesce("versions", F.lit([]).cast("array<bigint>")))
+
+
 def upsert_labels(store: DataFrame, changes: DataFrame) -> DataFrame:
-    """The store with reviewed labels written over the old outcomes; applying it twice changes nothing more."""
-    ch = changes.select(*KEY, "new_outcome")
-    return store.join(ch, KEY, "left").select(
-        "uid", "features", F.coalesce("new_outcome", "outcome").cast("int").alias("outcome"), "timestamp", "use_case"
-    )
+    """The store with reviewed labels written over the old outcomes; applying it twice changes nothing more.
+
+    A new label of null makes the record unlabelled.
+    """
+    ch = changes.select(*KEY, "new_outcome", F.lit(True).alias("_changed"))
+    outcome = F.when(F.col("_changed"), F.col("new_outcome")).otherwise(F.col("outcome"))
+    return store.join(ch, KEY, "left").select("uid", "features", outcome.cast("int").alias("outcome"), "timestamp", "use_case")
 
 
 def review_tally(verdicts: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Review, feedback, trigger, registry and evaluation jobs over the stored tables."""
+"""Review, feedback, trigger, registry and evaluation jobs over the stored tables.
+
+The jobs that change something take ``state_dir``, the folder that holds the retraining loop's state:
+what they write there counts for later jobs and cycles that are given the same folder.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,15 @@ from pyspark.sql import functions as F
 from vigil.operators import feedback as fb
 from vigil.operators import metrics as mt
 from vigil.operators import registry as rg
+from vigil.plans.lifecycle import LABELS_SCHEMA, PROMOTIONS_SCHEMA
+from vigil.plans.training import loop_of
 from vigil.plans.usecases import USE_CASES
 from vigil.sources.tables import read_table
 
 
+RETRACTIONS_SCHEMA = "use_case string, uid string, old_label int, new_label int, versions array<bigint>"
+
+
 def _tables(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
@@ -51,8 +60,47 @@ def review_queue(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     return fb.review_queue(*_tables(spark, root, "feature_rows", "predictions", "verdicts"), n=n)
 
 
-def apply_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return fb.apply_reviews(*_tables(spark, root, "feature_rows", "predictions", "verdicts"))
+def apply_reviews(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Write the labels that reviewers' verdicts give into the feature store; returns those changed or confirmed.
+
+    With the same verdicts a second run confirms all labels and changes none.  Verdicts of retracted
+    reviewers don't count.
+    """
+    life = loop_of(spark, root, "reviews", state_dir)
+    predictions, verdicts = _tables(spark, root, "predictions", "verdicts")
+    life.state.append("reviews", fb.apply_reviews(life.store, predictions, life.trusted(verdicts)))
+    found = life.state.read("reviews", LABELS_SCHEMA).where(F.col("run") == life.state.run).drop("run")
+    life.state.append("labels", found.where("NOT old_outcome <=> new_outcome"))
+    life.state.finish("apply reviews")
+    return found
+
+
+def retract_reviewer(spark: SparkSession, root: str, reviewer: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Undo the verdicts of a reviewer who proved unreliable; by default the one with the most verdicts.
+
+    Returns the records whose label changes without them: old_label, new_label (unlabelled again: 2, for
+    multiclass null) and the dataset versions that learned from the old one.  Writes the new labels into
+    the feature store, keeps the reviewer's verdicts out of later reviews and lists the registered models
+    of the affected versions in the table ``affected_models``.  A second run changes nothing and returns
+    the same records.
+    """
+    life = loop_of(spark, root, "retraction", state_dir)
+    predictions, verdicts, members = _tables(spark, root, "predictions", "verdicts", "version_rows")
+    if reviewer is None:
+        usual = verdicts.where("reviewer IS NOT NULL").groupBy("reviewer").count().orderBy(F.desc("count"), "reviewer").first()
+        reviewer = usual["reviewer"] if usual else ""
+    step = f"retract {reviewer}"
+    done = life.state.results().get(step)
+    if done is None:
+        run = life.state.run
+        life.state.append("retractions", fb.retracted_labels(life.base_store, predictions, life.trusted(verdicts), reviewer, members))
+        found = life.state.read("retractions", RETRACTIONS_SCHEMA).where(F.col("run") == run)
+        life.state.append("labels", found.select(*fb.KEY, F.col("old_label").alias("old_outcome"), F.col("new_label").alias("new_outcome")))
+        affected = found.select("use_case", F.explode("versions").alias("version")).distinct()
+        life.state.append("affected_models", life.registry_view().join(affected, ["use_case", "version"], "left_semi").select("use_case", "name", "version", "uri"))
+        life.state.append("retracted", spark.createDataFrame([(reviewer,)], "reviewer string"))
+        life.state.finish(step, done := {"run": run})
+    return life.state.read("retractions", RETRACTIONS_SCHEMA).where(F.col("run") == done["run"]).drop("run")
 
 
 def review_tally(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +119,16 @@ def retrain_on_feedback(spark: SparkSession, root: str, n: int = 10) -> DataFram
     return fb.retrain_on_feedback(spark, *_tables(spark, root, "feature_rows", "predictions", "model_registry"), n=n)
 
 
-def purge_consumed(spark: SparkSession, root: str) -> DataFrame:
-    return fb.purge_consumed(*_tables(spark, root, "feature_rows", "predictions"))
+def purge_consumed(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Log the predictions whose record has a label as consumed; returns those left.
+
+    To be run once the models trained on that feedback are registered, as the retraining cycles do.
+    """
+    life = loop_of(spark, root, "purge", state_dir)
+    predictions = read_table(spark, root, "predictions")
+    life.purge(life.unconsumed(predictions))
+    life.state.finish("purge")
+    return life.unconsumed(predictions)
 
 
 def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +144,21 @@ def best_model(spark: SparkSession, root: str) -> DataFrame:
     return rg.best_models(read_table(spark, root, "model_registry"))
 
 
-def promote_model(spark: SparkSession, root: str) -> DataFrame:
-    return rg.promote(read_table(spark, root, "model_registry"))
+def promote_model(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Promote each use case's best candidate if it passes its gate; returns the models in use afterwards.
+
+    Decisions that differ from a use case's last one are appended to the promotion log.
+    """
+    life = loop_of(spark, root, "promotion", state_dir)
+    decisions = rg.promote(life.registry_view()).collect()  # one row per use case
+    log = life.state.read("promotions", PROMOTIONS_SCHEMA).groupBy("use_case").agg(
+        F.max_by(F.struct("name", "version", "promoted"), "run").alias("last"))
+    last = {r["use_case"]: tuple(r["last"]) for r in log.collect()}
+    new = [d for d in decisions if last.get(d["use_case"]) != (d["name"], d["version"], d["promoted"])]
+    if new:
+        life.log_promotions(new)
+        life.state.finish("promote")
+    return spark.createDataFrame(decisions, "use_case string, name string, version bigint, promoted boolean")
 
 
 def active_model(spark: SparkSession, root: str) -> DataFrame:
@@ -232,6 +301,37 @@ SELECT *, reviewed >= 10 OR wrong > 2 OR NOT has_version AS triggered,
 FROM t
 """
 
+RETRACT_REVIEWER_SQL = """
+WITH who AS (SELECT reviewer FROM verdicts WHERE reviewer IS NOT NULL GROUP BY reviewer ORDER BY count(*) DESC, reviewer LIMIT 1),
+decisive AS (SELECT *, lower(trim(verdict)) AS said FROM verdicts WHERE lower(trim(verdict)) IN ('correct', 'incorrect') AND use_case <> 'image'),
+sets AS (
+    SELECT 'old' AS part, * FROM decisive
+    UNION ALL SELECT 'new', * FROM decisive WHERE reviewer IS DISTINCT FROM (SELECT reviewer FROM who)
+),
+v AS (
+    SELECT part, use_case, uid, said, corrected_label FROM sets
+    QUALIFY row_number() OVER (PARTITION BY part, use_case, uid ORDER BY reviewed_at DESC, verdict_id DESC) = 1
+),
+latest AS (
+    SELECT use_case, uid, arg_max(outcome, (scored_at, coalesce(model_version, -9223372036854775808), outcome)) AS prediction
+    FROM predictions GROUP BY use_case, uid
+),
+labels AS (
+    SELECT v.part, v.use_case, v.uid,
+           CASE WHEN v.said = 'correct' THEN l.prediction WHEN v.use_case = 'multiclass' THEN v.corrected_label ELSE 1 - l.prediction END AS label
+    FROM v JOIN latest l USING (use_case, uid)
+),
+both_labels AS (
+    SELECT s.use_case, s.uid, coalesce(o.label, s.none) AS old_label, coalesce(n.label, s.none) AS new_label
+    FROM (SELECT DISTINCT use_case, uid, CASE WHEN use_case <> 'multiclass' THEN 2 END AS none FROM feature_rows) s
+    LEFT JOIN labels o ON o.part = 'old' AND o.use_case = s.use_case AND o.uid = s.uid
+    LEFT JOIN labels n ON n.part = 'new' AND n.use_case = s.use_case AND n.uid = s.uid
+)
+SELECT b.*, coalesce((SELECT list_sort(list(DISTINCT r.version)) FROM version_rows r
+                      WHERE r.split = 'train' AND r.use_case = b.use_case AND r.uid = b.uid), []) AS versions
+FROM both_labels b WHERE old_label IS DISTINCT FROM new_label
+"""
+
 PURGE_CONSUMED_SQL = "WITH" + _LABELS + """
 SELECT p.uid, p.use_case, p.outcome, p.model_name, p.model_version, p.scored_at FROM predictions p
 WHERE NOT EXISTS (SELECT 1 FROM lab l WHERE l.use_case = p.use_case AND l.uid = p.uid)

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import unit_hash
 from vigil.operators import models as md
 from vigil.operators import metrics as mt
 from vigil.operators.neighbours import approx_neighbours, vote
-from vigil.operators.feedback import upsert_labels
+from vigil.operators.feedback import KEY, labelled_store_keys, upsert_labels
 from vigil.operators.registry import next_versions, promote, register_candidates
 from vigil.operators.transform import FeatureState, fit_state, model_input
 from vigil.plans.state import RunState
@@ -34,7 +34,7 @@ REGISTRY_SCHEMA = (
     "precision double, recall double, map50_95 double, map50 double, map75 double, train_time double, "
     "test_time double, created_at timestamp_ntz"
 )
-PROMOTIONS_SCHEMA = "use_case string, name string, version bigint, promoted_at timestamp_ntz"
+PROMOTIONS_SCHEMA = "use_case string, name string, version bigint, promoted boolean, promoted_at timestamp_ntz"
 LABELS_SCHEMA = "use_case string, uid string, old_outcome int, new_outcome int"
 SNAPSHOT_SCHEMA = "uid string, label int, features array<double>, use_case string, version bigint, split string"
 
@@ -89,13 +89,24 @@ class Lifecycle:
         """Base registry plus registered candidates, with in_use derived from the promotion log."""
         added = self.state.read("registry", REGISTRY_SCHEMA).drop("run")
         reg = self.base_registry.select(added.columns).unionByName(added)
-        promos = self.state.read("promotions", PROMOTIONS_SCHEMA)
+        promos = self.state.read("promotions", PROMOTIONS_SCHEMA).where("name IS NOT NULL")
         latest = promos.groupBy("use_case").agg(F.max_by(F.struct("name", "version"), "run").alias("_p"))
         latest = latest.select("use_case", F.col("_p.name").alias("_pn"), F.col("_p.version").alias("_pv"))
         joined = reg.join(latest, "use_case", "left")
         in_use = F.when(F.col("_pn").isNull(), F.col("in_use")).otherwise((F.col("name") == F.col("_pn")) & (F.col("version") == F.col("_pv")))
         return joined.withColumn("in_use", in_use).drop("_pn", "_pv")
 
+    def trusted(self, verdicts: DataFrame) -> DataFrame:
+        """The verdicts of reviewers who were not retracted."""
+        return verdicts.join(self.state.read("retracted", "reviewer string").select("reviewer").distinct(), "reviewer", "left_anti")
+
+    def purge(self, predictions: DataFrame) -> int:
+        """Record the predictions whose record has a label as consumed; returns how many rows they are."""
+        used = predictions.join(labelled_store_keys(self.store).select(*KEY), KEY, "left_semi").select(predictions.columns)
+        count = used.count()
+        self.state.append("purged", used)
+        return count
+
     def next_version(self, use_case: str) -> int:
         row = next_versions(self.spark, self.registry_view(), [use_case]).first()
         return int(row["next_version"])
@@ -190,12 +201,14 @@ class Lifecycle:
         return rows
 
     def promote(self, use_case: str) -> tuple[str | None, int | None, bool]:
-        """Promote the best candidate of the use case if it passes the gate; log the decision."""
+        """Promote the best candidate of the use case if it passes the gate; log the decision either way."""
         dec = promote(self.registry_view().where(F.col("use_case") == use_case)).first()
         if dec is None:
             return None, None, False
-        if dec["promoted"]:
-            self.state.append("promotions", self.spark.range(1).select(
-                F.lit(use_case).alias("use_case"), F.lit(dec["name"]).alias("name"), F.lit(dec["version"]).cast("bigint").alias("version"),
-                F.localtimestamp().alias("promoted_at")))
+        self.log_promotions([dec])
         return dec["name"], dec["version"], bool(dec["promoted"])
+
+    def log_promotions(self, decisions: list[Row]) -> None:
+        """Append decisions (use_case, name, version, promoted): the model named is the one in use from now on."""
+        rows = self.spark.createDataFrame(decisions, "use_case string, name string, version bigint, promoted boolean")
+        self.state.append("promotions", rows.withColumn("promoted_at", F.localtimestamp()))

@@ -19,13 +19,13 @@ PHISHING_STATUS = {"legitimate": 0, "phishing": 1}
 FLOW_FILE_ORDER = ("training", "testing")
 
 
-def load_intrusion_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
+def intrusion_rows(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     df = read_table(spark, root, "connections")
     features = [c for c in df.columns if c != "outcome"]
     return load_feature_store(df, "intrusion", binarize_label("outcome", "normal."), features, uid_start)
 
 
-def load_multiclass_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
+def multiclass_rows(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     """Training-file rows get the first uids, testing-file rows continue after them."""
     df = read_table(spark, root, "flows")
     features = [c for c in df.columns if c not in ("source_file", "attack_cat")]
@@ -34,22 +34,66 @@ def load_multiclass_store(spark: SparkSession, root: str, uid_start: int = 1) ->
     return load_feature_store(df, "multiclass", map_label("attack_cat", codes), features, uid_start, order=[file_rank.alias("_file")])
 
 
-def load_malware_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
+def malware_rows(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     df = read_table(spark, root, "binaries")
     features = [c for c in df.columns if c != "legitimate"]
     return load_feature_store(df, "malware", F.col("legitimate").cast("int"), features, uid_start)
 
 
-def load_phishing_store(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
+def phishing_rows(spark: SparkSession, root: str, uid_start: int = 1) -> DataFrame:
     df = read_table(spark, root, "webpages")
     features = [c for c in df.columns if c != "status"]
     return load_feature_store(df, "phishing", map_label("status", PHISHING_STATUS), features, uid_start)
 
 
-LOADERS = {"intrusion": load_intrusion_store, "multiclass": load_multiclass_store, "malware": load_malware_store, "phishing": load_phishing_store}
+LOADERS = {"intrusion": intrusion_rows, "multiclass": multiclass_rows, "malware": malware_rows, "phishing": phishing_rows}
 STORE_SCHEMA = "uid string, features string, outcome int, timestamp timestamp_ntz, use_case string"
 
 
+def _append_delivery(spark: SparkSession, root: str, use_case: str, state: RunState, delivery: str, base: DataFrame | None = None) -> DataFrame:
+    """Append a use case's raw table to the store in ``state``, once per ``delivery``; returns the rows of that delivery.
+
+    Uids continue after the highest decimal one in ``base`` and the store.
+    """
+    step = f"load {delivery} {use_case}"
+    done = state.results().get(step)
+    if done is None:
+        stored = state.read("store", STORE_SCHEMA).drop("run")
+        stored = (stored if base is None else base.unionByName(stored)).where(F.col("use_case") == use_case)
+        number = F.when(F.col("uid").rlike("^[0-9]+$"), F.expr("try_cast(uid AS decimal(38, 0))"))
+        state.append("store", LOADERS[use_case](spark, root, int(stored.agg(F.max(number)).first()[0] or 0) + 1))
+        done = {"run": state.run}
+        state.finish(step, done)
+    return state.read("store", STORE_SCHEMA).where(F.col("run") == done["run"]).drop("run")
+
+
+def _load(spark: SparkSession, root: str, use_case: str, state_dir: str | None, delivery: str) -> DataFrame:
+    return _append_delivery(spark, root, use_case, RunState(spark, state_dir or new_run_dir(spark, "store-load")), delivery)
+
+
+def load_intrusion_store(spark: SparkSession, root: str, state_dir: str | None = None, delivery: str = "first") -> DataFrame:
+    """Append the raw connections to the feature store in ``state_dir``, numbered on from the rows it holds.
+
+    Returns the appended rows.  A ``delivery`` that the store already holds is not loaded again.
+    """
+    return _load(spark, root, "intrusion", state_dir, delivery)
+
+
+def load_multiclass_store(spark: SparkSession, root: str, state_dir: str | None = None, delivery: str = "first") -> DataFrame:
+    """Append the raw flows, as ``load_intrusion_store`` does with connections."""
+    return _load(spark, root, "multiclass", state_dir, delivery)
+
+
+def load_malware_store(spark: SparkSession, root: str, state_dir: str | None = None, delivery: str = "first") -> DataFrame:
+    """Append the raw binaries, as ``load_intrusion_store`` does with connections."""
+    return _load(spark, root, "malware", state_dir, delivery)
+
+
+def load_phishing_store(spark: SparkSession, root: str, state_dir: str | None = None, delivery: str = "first") -> DataFrame:
+    """Append the raw web pages, as ``load_intrusion_store`` does with connections."""
+    return _load(spark, root, "phishing", state_dir, delivery)
+
+
 def incremental_store_load(spark: SparkSession, root: str, state_dir: str | None = None, delivery: str = "first") -> DataFrame:
     """Append the delivered raw tables to the feature store; returns the whole store.
 
@@ -58,15 +102,8 @@ def incremental_store_load(spark: SparkSession, root: str, state_dir: str | None
     """
     state = RunState(spark, state_dir or new_run_dir(spark, "store-load"))
     base = read_table(spark, root, "feature_rows").select(*STORE_COLUMNS)
-    for use_case, load in LOADERS.items():
-        step = f"load {delivery} {use_case}"
-        if step in state.results():
-            continue
-        number = F.when(F.col("uid").rlike("^[0-9]+$"), F.expr("try_cast(uid AS decimal(38, 0))"))
-        stored = base.unionByName(state.read("store", STORE_SCHEMA).drop("run")).where(F.col("use_case") == use_case)
-        highest = stored.agg(F.max(number)).first()[0]
-        state.append("store", load(spark, root, int(highest or 0) + 1))
-        state.finish(step)
+    for use_case in LOADERS:
+        _append_delivery(spark, root, use_case, state, delivery, base)
     return base.unionByName(state.read("store", STORE_SCHEMA).drop("run"))
 
 
