@@ -31,8 +31,8 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; of repeated rows, one."""
     groups = simhash.near_duplicates(spark, docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
