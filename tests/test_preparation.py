@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from vigil.operators.transform import fit_state
 from vigil.plans import training
 
 JOBS = {"intrusion": training.prepare_intrusion_version, "multiclass": training.prepare_multiclass_version,
@@ -70,3 +71,15 @@ def test_fitted_state_matches_pandas(spark, sf01, use_case):
             assert row["categories"] == categories
         if mean is not None and reason is None:
             assert (row["mean"], row["sd"]) == pytest.approx((mean, sd), rel=1e-9)
+
+
+def test_a_key_with_one_value_and_gaps_costs_only_the_rows_without_it(spark):
+    """Records made up for the test: ``reserve`` is 1024 wherever it is known."""
+    records = [{"name": f"file{i}", "size": (i * 37) % 101, "reserve": None if i == 7 else 1024} for i in range(60)]
+    rows = spark.createDataFrame([(str(i), i % 2, json.dumps(r)) for i, r in enumerate(records)], "uid string, outcome int, features string")
+    state = fit_state(rows, "malware", "malware")
+    assert state.kept_names == ["size", "reserve"]
+    assert state.rows_kept == 59
+    prepared = state.transform(rows).collect()
+    assert "7" not in {r["uid"] for r in prepared}
+    assert {r["features"][1] for r in prepared} == {0.0}
