@@ -83,3 +83,12 @@ def test_a_key_with_one_value_and_gaps_costs_only_the_rows_without_it(spark):
     prepared = state.transform(rows).collect()
     assert "7" not in {r["uid"] for r in prepared}
     assert {r["features"][1] for r in prepared} == {0.0}
+
+
+def test_importances_of_records_with_a_single_valued_key(spark, tmp_path):
+    """Records made up for the test: every one lacks ``reserve`` or has the same value there."""
+    records = [{"name": f"file{i}", "size": (i * 37) % 101, "reserve": None if i % 9 == 0 else 1024} for i in range(60)]
+    rows = [(str(i), int(r["size"] > 50), json.dumps(r), "malware") for i, r in enumerate(records)]
+    spark.createDataFrame(rows, "uid string, outcome int, features string, use_case string").write.parquet(f"{tmp_path}/feature_rows.parquet")
+    found = {r["feature"]: r["importance"] for r in training.feature_importances(spark, str(tmp_path)).collect()}
+    assert found == pytest.approx({"size": 1.0, "reserve": 0.0})
