@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from vigil.operators.models import right_sized
 from vigil.operators.transform import fit_state
 from vigil.plans import training
 
@@ -92,3 +93,7 @@ def test_importances_of_records_with_a_single_valued_key(spark, tmp_path):
     spark.createDataFrame(rows, "uid string, outcome int, features string, use_case string").write.parquet(f"{tmp_path}/feature_rows.parquet")
     found = {r["feature"]: r["importance"] for r in training.feature_importances(spark, str(tmp_path)).collect()}
     assert found == pytest.approx({"size": 1.0, "reserve": 0.0})
+
+
+def test_training_rows_spread_over_more_partitions_as_they_grow(spark):
+    assert [right_sized(spark.range(0, n, 1, 2), n).rdd.getNumPartitions() for n in (100, 9_000, 40_000)] == [1, 2, 8]
