@@ -183,6 +183,37 @@ def test_detection_map_hand_case(spark):
     assert all(abs(x - 0.5) < 1e-12 for x in out[2])
 
 
+def test_boxes_are_matched_as_one_by_one(spark):
+    """Random boxes, crowded so that they compete, against a plain loop over pairs."""
+    import random
+
+    from vigil.operators.annotations import IOU_THRESHOLDS, match_boxes
+
+    def overlap(a, b):
+        sides = [max(0.0, min(a[i] + a[i + 2] / 2, b[i] + b[i + 2] / 2) - max(a[i] - a[i + 2] / 2, b[i] - b[i + 2] / 2)) for i in (0, 1)]
+        inter = sides[0] * sides[1]
+        return inter / (a[2] * a[3] + b[2] * b[3] - inter)
+
+    rng = random.Random(3)
+    box = lambda: tuple(rng.uniform(0.4, 0.6) for _ in range(2)) + tuple(rng.uniform(0.2, 0.4) for _ in range(2))
+    true = [(f"i{k % 3}", k % 2, *box()) for k in range(40)]
+    found = [(f"i{k % 4}", k % 3, k % 2, *box(), k / 100) for k in range(90)]
+    expected = {}
+    for t, threshold in enumerate(IOU_THRESHOLDS):
+        taken = set()
+        for d in sorted(found, key=lambda d: -d[-1]):
+            free = [(overlap(d[3:7], g[2:]), -j) for j, g in enumerate(true) if g[:2] == (d[0], d[2]) and (d[1], j) not in taken]
+            best = max(free, default=(0.0, 0))
+            expected[t, d[-1]] = int(best[0] >= threshold)
+            if best[0] >= threshold:
+                taken.add((d[1], -best[1]))
+    sides = "x_center double, y_center double, width double, height double"
+    got = match_boxes(spark.createDataFrame(found, f"image string, model_version bigint, class int, {sides}, confidence double"),
+                      spark.createDataFrame(true, f"image string, class int, {sides}")).collect()
+    assert len(got) == len(expected) and {(r["t"], r["confidence"]): r["tp"] for r in got} == expected
+    assert 0 < sum(expected.values()) < len(expected)
+
+
 def test_null_counts_match_pandas(spark, odd):
     import os
 

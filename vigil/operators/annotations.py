@@ -7,7 +7,10 @@ as Spark's ``binaryFile`` source produces.  Label files hold one line per box,
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,57 +131,95 @@ def detections_to_outcome(files: DataFrame, detections: DataFrame, version) -> D
 
 # ------------------------------------------------------------------ mAP ---
 
-def _iou(a, b) -> float:
-    ax1, ay1, ax2, ay2 = a[0] - a[2] / 2, a[1] - a[3] / 2, a[0] + a[2] / 2, a[1] + a[3] / 2
-    bx1, by1, bx2, by2 = b[0] - b[2] / 2, b[1] - b[3] / 2, b[0] + b[2] / 2, b[1] + b[3] / 2
-    iw, ih = max(0.0, min(ax2, bx2) - max(ax1, bx1)), max(0.0, min(ay2, by2) - max(ay1, by1))
-    inter = iw * ih
-    union = a[2] * a[3] + b[2] * b[3] - inter
-    return inter / union if union > 0 else 0.0
-
-
+BOX = ("x_center", "y_center", "width", "height")
 MATCH_SCHEMA = "model_version bigint, class int, t int, image string, confidence double, x_center double, y_center double, tp int"
 
 
-def _match_image(dets: pd.DataFrame, truth: pd.DataFrame) -> pd.DataFrame:
-    """Greedy matching within one image for every version, class and threshold."""
-    out = []
-    if dets.empty:
-        return pd.DataFrame({c: [] for c in ("model_version", "class", "t", "image", "confidence", "x_center", "y_center", "tp")})
-    for (ver, cls), d in dets.groupby(["model_version", "class"]):
-        d = d.sort_values(["confidence", "x_center", "y_center"], ascending=[False, True, True], kind="stable")
-        gt = truth[truth["class"] == cls][["x_center", "y_center", "width", "height"]].to_numpy() if not truth.empty else []
-        for ti, t in enumerate(IOU_THRESHOLDS):
-            used = [False] * len(gt)
-            for _, r in d.iterrows():
-                best, bj = -1.0, -1
-                for j, g in enumerate(gt):
-                    if not used[j]:
-                        v = _iou((r["x_center"], r["y_center"], r["width"], r["height"]), g)
-                        if v > best:
-                            best, bj = v, j
-                tp = 1 if bj >= 0 and best >= t - 1e-12 else 0
-                if tp:
-                    used[bj] = True
-                out.append((int(ver), int(cls), ti, r["image"], float(r["confidence"]), float(r["x_center"]), float(r["y_center"]), tp))
-    return pd.DataFrame(out, columns=["model_version", "class", "t", "image", "confidence", "x_center", "y_center", "tp"])
+def _overlaps(boxes: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Intersection over union of every box with every true one."""
+    a, b = boxes[:, None, :], truth[None, :, :]
+    low = np.maximum(a[..., :2] - a[..., 2:] / 2, b[..., :2] - b[..., 2:] / 2)
+    high = np.minimum(a[..., :2] + a[..., 2:] / 2, b[..., :2] + b[..., 2:] / 2)
+    sides = np.maximum(0.0, high - low)
+    inter = sides[..., 0] * sides[..., 1]
+    union = a[..., 2] * a[..., 3] + b[..., 2] * b[..., 3] - inter
+    return np.divide(inter, union, out=np.zeros_like(inter), where=union > 0)
+
+
+def _hits(boxes: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Per threshold and box, in the order given: 1 if the free true box of highest overlap reaches the threshold.
+
+    A box that overlaps no true one enough can't match whatever is free, so only the others are gone through."""
+    hits = np.zeros((len(IOU_THRESHOLDS), len(boxes)), dtype=np.int32)
+    if not len(truth):
+        return hits
+    near: list[tuple[int, np.ndarray]] = []
+    for start in range(0, len(boxes), 1_000):  # bounds the memory of an image with very many boxes
+        overlaps = _overlaps(boxes[start:start + 1_000], truth)
+        near += [(start + i, overlaps[i].copy()) for i in np.flatnonzero(overlaps.max(axis=1) >= IOU_THRESHOLDS[0] - 1e-12)]
+    for t, threshold in enumerate(IOU_THRESHOLDS):
+        free = np.ones(len(truth), dtype=bool)
+        for i, overlap in near:
+            j = int(np.where(free, overlap, -1.0).argmax())
+            if free[j] and overlap[j] >= threshold - 1e-12:
+                hits[t, i], free[j] = 1, False
+    return hits
+
+
+def _boxes(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list's boxes as a matrix with one row a box."""
+    numbers = np.column_stack([f.to_numpy(zero_copy_only=False) for f in lists.values.flatten()])
+    ends = lists.offsets.to_numpy()
+    return [numbers[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per detection and threshold, from rows that hold an image's detections and true boxes of one class."""
+    schema = pa.schema([("model_version", pa.int64()), ("class", pa.int32()), ("t", pa.int32()), ("image", pa.string()),
+                        ("confidence", pa.float64()), ("x_center", pa.float64()), ("y_center", pa.float64()), ("tp", pa.int32())])
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        found, hits = [], []
+        for detected, truth in zip(_boxes(batch.column("detected")), _boxes(batch.column("truth"))):
+            detected = detected[np.lexsort((detected[:, 2], detected[:, 1], -detected[:, 0]))]
+            found.append(detected)
+            hits.append(_hits(detected[:, 1:], truth))
+        group = pa.array(np.repeat(np.arange(batch.num_rows), [len(d) for d in found]))
+        keys = [batch.column(c).take(group) for c in ("model_version", "class", "image")]
+        numbers, tp = np.concatenate(found), np.concatenate(hits, axis=1)
+        for t in range(len(IOU_THRESHOLDS)):
+            yield pa.RecordBatch.from_arrays(
+                [keys[0], keys[1], pa.array(np.full(len(numbers), t, dtype=np.int32)), keys[2], *[pa.array(numbers[:, i]) for i in range(3)], pa.array(tp[t])],
+                schema=schema)
+
+
+def match_boxes(detections: DataFrame, truth: DataFrame) -> DataFrame:
+    """Greedy matching by confidence within each image, version, class and threshold; tp is 1 for a detection that found a box."""
+    ship_package(truth.sparkSession)
+    number = {c: F.col(c).cast("double").alias(c) for c in ("confidence", *BOX)}
+    found = detections.where("model_version IS NOT NULL AND class IS NOT NULL").groupBy(
+        "image", F.col("model_version").cast("bigint").alias("model_version"), F.col("class").cast("int").alias("class")
+    ).agg(F.collect_list(F.struct(*number.values())).alias("detected"))
+    boxes = truth.groupBy("image", "class").agg(F.collect_list(F.struct(*[number[c] for c in BOX])).alias("truth"))
+    none = F.array().cast(boxes.schema["truth"].dataType)
+    both = found.join(boxes, ["image", "class"], "left").withColumn("truth", F.coalesce("truth", none))
+    return both.select("image", "model_version", "class", "detected", "truth").mapInArrow(_matched, MATCH_SCHEMA)
 
 
 def detection_map(truth: DataFrame, detections: DataFrame) -> DataFrame:
     """mAP at IoU 0.5, 0.75 and 0.5:0.95 per detector version (101-point interpolated AP per class).
 
-    Matching is per image (grouped by image, so each task sees one image's
-    boxes); precision/recall come from running counts in confidence order per
+    Matching is per image, version and class (one row holds its boxes); precision/recall come from running counts in confidence order per
     (version, class, threshold), computed over range partitions so no curve
     sits in one task; the interpolated envelope needs only the best precision
     per recall percentile, 101 rows per curve.
     """
-    ship_package(truth.sparkSession)
     gt = truth.where(~((F.col("class") == 1) & (F.col("x_center") == 0) & (F.col("y_center") == 0) & (F.col("width") == 0) & (F.col("height") == 0)))
     gt = gt.select(F.col("stem").alias("image"), "class", "x_center", "y_center", "width", "height")
     images = truth.select(F.col("stem").alias("image")).distinct()
     dets = detections.join(images, "image", "left_semi").select("image", "model_version", "class", "x_center", "y_center", "width", "height", "confidence")
-    matched = dets.groupBy("image").cogroup(gt.groupBy("image")).applyInPandas(_match_image, MATCH_SCHEMA)
+    matched = match_boxes(dets, gt)
     n_gt = gt.groupBy("class").agg(F.count(F.lit(1)).alias("n_gt"))
     from vigil.operators.store import prefix_sums
 
