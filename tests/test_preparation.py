@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from vigil.operators.models import right_sized
-from vigil.operators.transform import fit_state
+from vigil.operators.transform import fit_state, model_input
 from vigil.plans import training
 
 JOBS = {"intrusion": training.prepare_intrusion_version, "multiclass": training.prepare_multiclass_version,
@@ -97,3 +97,23 @@ def test_importances_of_records_with_a_single_valued_key(spark, tmp_path):
 
 def test_training_rows_spread_over_more_partitions_as_they_grow(spark):
     assert [right_sized(spark.range(0, n, 1, 2), n).rdd.getNumPartitions() for n in (100, 9_000, 40_000)] == [1, 2, 8]
+
+
+def test_small_training_sets_are_cached_in_few_partitions(spark):
+    grouped = spark.range(100).groupBy("id").count()
+    assert right_sized(grouped, 100).cache().rdd.getNumPartitions() == 1
+
+
+def test_trees_are_fitted_on_one_partition_a_core(spark, monkeypatch):
+    from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+
+    from vigil.operators.models import FitContext, fit_timed, make_candidate
+
+    seen = []
+    for kind in (DecisionTreeClassifier, LogisticRegression):
+        monkeypatch.setattr(kind, "_fit", lambda self, df, fit=kind._fit: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 200, 1, 4 * cores).selectExpr("cast(id % 2 as double) AS label_d", "array(double(id % 2), double(id)) AS features")
+    for name in ("dtc", "lrc"):
+        fit_timed(make_candidate(name, FitContext(n_train=200, dim=2, num_classes=2)), model_input(rows))
+    assert seen == [cores, 4 * cores]
