@@ -269,6 +269,13 @@ def test_base_scores_equal_the_formula_and_all_texts_are_scored(spark, docs, tex
     assert scoring.score_documents(spark, empty, BPE).count() == 0
 
 
+def test_attention_weighs_only_the_places_so_far():
+    scores = np.random.default_rng(0).normal(0, 3, (2, attention.WINDOW, attention.WINDOW)).astype(np.float32)
+    plain = np.tril(np.exp(scores))
+    weights = attention._attend(scores.copy(), attention._mask(np.zeros(attention.WINDOW, np.float32)))
+    assert np.allclose(weights, plain / plain.sum(axis=2, keepdims=True), atol=1e-6)
+
+
 def test_attention_learns_from_every_text(spark, monkeypatch):
     monkeypatch.setattr(scoring, "START", 1)
     size = 600

@@ -47,10 +47,11 @@ def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _attend(scores: np.ndarray, recency: np.ndarray) -> np.ndarray:
-    """Attention weights; places after the current one are masked."""
-    weights = np.exp(np.minimum(scores + recency, 60))
-    weights /= weights.sum(axis=2, keepdims=True)
-    return weights
+    """Attention weights, in the memory of ``scores``; places after the current one are masked."""
+    scores += recency
+    np.exp(np.minimum(scores, 60, out=scores), out=scores)
+    scores /= np.einsum("ijk->ij", scores)[:, :, None]
+    return scores
 
 
 def _mask(recency: np.ndarray) -> np.ndarray:
@@ -81,7 +82,7 @@ def log_probabilities(model: Model, texts: list[np.ndarray], end: int) -> np.nda
         scores = np.matmul(weights, model.value[s]).reshape(-1, WIDTH) @ model.output
         scores += model.direct[s.reshape(-1)]
         chosen = scores[np.arange(len(scores)), kinds[where].reshape(-1)]
-        found = (chosen - np.log(np.exp(scores).sum(axis=1))).reshape(s.shape) + inside[where]
+        found = (chosen - np.log(np.einsum("ij->i", np.exp(scores, out=scores)))).reshape(s.shape) + inside[where]
         found[~(known & (place >= fresh[part, None]))] = 0
         total += np.bincount(text[part], found.sum(axis=1, dtype=np.float64), len(texts))
     return total / np.log(10)
@@ -173,20 +174,21 @@ class Learner:
         q *= scale
         a = _attend(q @ k.transpose(0, 2, 1), _mask(p["r"]))
         c = rows(a @ v)
-        z = np.exp(c @ p["o"] + self.known.direct[s.reshape(-1)])
-        z /= z.sum(axis=1, keepdims=True)
-        z[np.arange(len(z)), target] -= 1
-        z /= len(z)
+        z = c @ p["o"]
+        z += self.known.direct[s.reshape(-1)]
+        np.exp(z, out=z)
+        z /= np.einsum("ij->i", z)[:, None] * len(z)
+        z[np.arange(len(z)), target] -= 1 / len(z)
         dc = (z @ p["o"].T).reshape(e.shape)
-        da = dc @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+        ds = dc @ v.transpose(0, 2, 1)
+        ds -= np.einsum("ijk,ijk->ij", ds, a)[:, :, None]
+        ds *= a
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
         g = {"o": c.T @ z, "q": rows(e).T @ rows(dq), "k": rows(e).T @ rows(dk), "v": rows(e).T @ rows(dv)}
         by_place = ds.sum(axis=0)
         g["r"] = np.array([np.trace(by_place, -d) for d in range(WINDOW)], np.float32)
         de = rows(dq) @ p["q"].T + rows(dk) @ p["k"].T + rows(dv) @ p["v"].T
-        at = (s.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).reshape(-1)
-        g["e"] = np.bincount(at, de.reshape(-1), SLOTS * WIDTH).reshape(SLOTS, WIDTH).astype(np.float32)
+        g["e"] = np.stack([np.bincount(s.reshape(-1), column, SLOTS) for column in de.T], axis=1, dtype=np.float32, casting="same_kind")
         self.steps += 1
         for n in p:  # Adam
             self.first[n] += 0.1 * (g[n] - self.first[n])

@@ -181,7 +181,8 @@ class Reader:
 
         def counted(values: np.ndarray, texts_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             size = int(values.max(initial=0)) + 1
-            pairs, times = np.unique(texts_of * size + values, return_counts=True)
+            small = np.int32 if len(texts) * size < 1 << 31 else np.int64  # half as wide, they sort faster
+            pairs, times = np.unique((texts_of * size + values).astype(small), return_counts=True)
             return pairs // size, pairs % size, times
 
         total = lambda of, weights: np.bincount(of, weights, len(texts))
