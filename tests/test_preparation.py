@@ -117,3 +117,17 @@ def test_trees_are_fitted_on_one_partition_a_core(spark, monkeypatch):
     for name in ("dtc", "lrc"):
         fit_timed(make_candidate(name, FitContext(n_train=200, dim=2, num_classes=2)), model_input(rows))
     assert seen == [cores, 4 * cores]
+
+
+def test_jobs_run_side_by_side_and_keep_their_order(spark):
+    from threading import Barrier
+
+    from vigil.session import side_by_side
+
+    together = Barrier(3)  # lets no job go on before all three have begun
+
+    def job(n):
+        together.wait(timeout=30)
+        return spark.range(n).count()
+
+    assert side_by_side(spark, job, [3, 1, 2]) == [3, 1, 2]
