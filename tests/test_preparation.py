@@ -131,3 +131,10 @@ def test_jobs_run_side_by_side_and_keep_their_order(spark):
         return spark.range(n).count()
 
     assert side_by_side(spark, job, [3, 1, 2]) == [3, 1, 2]
+
+
+def test_deep_trees_keep_the_node_of_each_row():
+    from vigil.operators.models import FitContext, make_candidate
+
+    trees = [make_candidate(name, FitContext(n_train=9, dim=2, num_classes=2)).getStages()[-1] for name in ("rfc", "dtc")]
+    assert all(tree.getCacheNodeIds() for tree in trees)
