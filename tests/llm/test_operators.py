@@ -297,3 +297,24 @@ def test_scores_do_not_depend_on_the_words_held_in_memory(spark, docs):
     for i, row in many.items():
         assert few[i].score == pytest.approx(row.score, rel=1e-6) and few[i].base_score == pytest.approx(row.base_score)
         assert few[i].n_known == row.n_known
+
+
+def test_memory_to_learn_does_not_grow_with_the_texts(monkeypatch):
+    import tracemalloc
+
+    import numpy as np
+
+    from vigil.llm import attention
+
+    counts, kind = np.ones(50), np.zeros(50, np.int64)
+    slot = attention.slots_of(counts, kind)
+    learner = attention.Learner(attention.tables(counts, kind, slot, np.zeros((attention.SLOTS, attention.CLASSES))), attention.untrained())
+    monkeypatch.setattr(learner, "step", lambda *_: None)  # its memory depends on the windows of one step alone
+    peaks = []
+    for n in (1_500, 12_000):
+        texts = [np.arange(49)] * n
+        tracemalloc.start()
+        assert learner.read(texts, 49, 0.01) == 50 * n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]

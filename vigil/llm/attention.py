@@ -12,6 +12,8 @@ WINDOW, OVERLAP = 32, 8
 WIDTH, CLASSES, SLOTS = 16, 48, 4096
 #: Windows that are scored at once, and that are learned from in one step.
 BATCH, LEARNED = 256, 64
+#: Texts whose windows are laid out and mixed at once when the model learns; more are taken in turn, so memory stays bounded.
+TEXTS = 1_500
 #: The most frequent ids, by which ids are told apart when they are grouped into classes.
 CONTEXTS = 256
 
@@ -155,6 +157,9 @@ class Learner:
 
     def read(self, texts: list[np.ndarray], end: int, rate: float, together: int = LEARNED) -> int:
         """Learn once from every id of ``texts`` and their ends, ``together`` windows at a time in a fixed random order; returns how many ids there were."""
+        return sum(self._read(texts[at : at + TEXTS], end, rate, together) for at in range(0, len(texts), TEXTS))
+
+    def _read(self, texts: list[np.ndarray], end: int, rate: float, together: int) -> int:
         ids = np.concatenate([np.append(t, end) for t in texts]).astype(np.int64)
         windows = -(-len(ids) // WINDOW)
         # the last window is filled up from the beginning
