@@ -138,3 +138,17 @@ def test_deep_trees_keep_the_node_of_each_row():
 
     trees = [make_candidate(name, FitContext(n_train=9, dim=2, num_classes=2)).getStages()[-1] for name in ("rfc", "dtc")]
     assert all(tree.getCacheNodeIds() for tree in trees)
+
+
+def test_months_are_backtested_side_by_side(spark, tmp_path, monkeypatch):
+    from threading import Barrier
+
+    from vigil.plans import cycles
+
+    together = Barrier(2)  # lets neither month go on before both have begun
+    monkeypatch.setattr(cycles, "_served", lambda *_: together.wait(timeout=30) * 0 + 1)
+    rows = [("intrusion", f"r{n}", n % 2, f"2026-0{month}-05") for n, month in enumerate([1, 1, 1, 2, 2, 3])]
+    spark.createDataFrame(rows, "use_case string, uid string, outcome int, day string").selectExpr(
+        "use_case", "uid", "outcome", "'{}' AS features", "cast(day AS timestamp_ntz) AS timestamp").write.parquet(f"{tmp_path}/feature_rows.parquet")
+    found = [(r.month.month, r.train_rows, r.test_rows, r.accuracy, r.baseline) for r in cycles.backtest_by_month(spark, str(tmp_path)).collect()]
+    assert found == [(2, 3, 2, 0.5, 0.5), (3, 5, 1, 1.0, 0.0)]
